@@ -17,3 +17,8 @@ def tumbling(ts: Column, size: str) -> Column:
 def utc_day(ts: Column) -> Column:
     """The UTC calendar day of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / 86_400_000_000).cast("int"))
+
+
+def utc_text(ts: Column, fmt: str) -> Column:
+    """A timestamp formatted as UTC wall-clock text, whatever the session time zone."""
+    return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), fmt)

@@ -53,7 +53,11 @@ def stats_map(typed: DataFrame, size: str = "2 seconds") -> DataFrame:
     seen in the window is present with its count. Entries are in ascending
     key order, so ``to_json`` of the map writes sorted keys.
     """
-    per_type = count_by_window_and_type(typed, size)
+    return maps_from_counts(count_by_window_and_type(typed, size))
+
+
+def maps_from_counts(per_type: DataFrame) -> DataFrame:
+    """window_start, window_end, stats from (window, event_type, count) rows."""
     entries = F.array_sort(F.collect_list(F.struct(F.col("event_type").alias("key"), F.col("count").alias("value"))))
     grouped = per_type.groupBy("window_start", "window_end").agg(entries.alias("entries"))
     seeds = F.filter(

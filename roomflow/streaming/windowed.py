@@ -1,0 +1,112 @@
+"""Tumbling-window counts on a stream, each closed window emitted once.
+
+Every micro-batch adds its records' counts per (window, type) to a delta table
+(one folder per batch id, so a replayed batch rewrites its own folder). A
+window is closed once the newest arrival seen before the batch lies more than
+the allowed lateness past its end; from then on the de-duplicating watermark
+drops any record for it, so its counts are final. Closed windows are summed
+from the deltas (reading only the hours they fall in) and emitted in the batch
+that closes them. When a finite input has been read completely, ``finish``
+emits the windows that are still open.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from roomflow.operators.windows import count_by_window_and_type
+from roomflow.sinks.versioned import BATCH, read_batches, read_latest, write_batch
+
+DELTA_SCHEMA = T.StructType(
+    [
+        T.StructField("window_start", T.TimestampType()),
+        T.StructField("window_end", T.TimestampType()),
+        T.StructField("event_type", T.StringType()),
+        T.StructField("count", T.LongType()),
+        T.StructField("_hour", T.StringType()),
+    ]
+)
+PROGRESS_SCHEMA = T.StructType(
+    [T.StructField("max_seen", T.TimestampType()), T.StructField("until", T.TimestampType())]
+)
+# Batch id under which ``finish`` writes the windows still open at the end.
+FINAL_BATCH = 1 << 62
+
+
+def _hour(col):
+    return F.date_format(F.col(col), "yyyy-MM-dd-HH")
+
+
+class WindowedCounts:
+    """Per-(window, type) counts of a stream, emitted per closed window.
+
+    ``emit(counts, batch_id)`` receives the final ``window_start, window_end,
+    event_type, count`` rows of the windows closed by a batch.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        size: str,
+        lateness_seconds: int,
+        emit: Callable[[DataFrame, int], None],
+    ):
+        self.spark = spark
+        self.path = path
+        self.size = size
+        self.lateness = timedelta(seconds=lateness_seconds)
+        self.emit = emit
+
+    @property
+    def deltas(self) -> str:
+        return f"{self.path}/deltas"
+
+    @property
+    def progress(self) -> str:
+        return f"{self.path}/progress"
+
+    def _previous(self, batch_id: int) -> tuple[datetime | None, datetime | None]:
+        row = read_latest(self.spark, self.progress, PROGRESS_SCHEMA, [], before=batch_id).first()
+        return (row["max_seen"], row["until"]) if row else (None, None)
+
+    def _closed(self, lower: datetime | None, upper: datetime | None) -> DataFrame:
+        df = read_batches(self.spark, self.deltas, DELTA_SCHEMA)
+        if lower is not None:
+            # A window ending after ``lower`` starts at most one window earlier.
+            hour_floor = (lower - timedelta(days=1)).strftime("%Y-%m-%d-%H")
+            df = df.where((F.col("_hour") >= hour_floor) & (F.col("window_end") > F.lit(lower)))
+        if upper is not None:
+            df = df.where((F.col("_hour") <= upper.strftime("%Y-%m-%d-%H")) & (F.col("window_end") <= F.lit(upper)))
+        return df.groupBy("window_start", "window_end", "event_type").agg(F.sum("count").cast("bigint").alias("count"))
+
+    def add(self, typed: DataFrame, batch_max: datetime | None, batch_id: int) -> None:
+        """Record a batch: ``typed`` holds its typed records, ``batch_max`` its newest arrival."""
+        deltas = count_by_window_and_type(typed, self.size).withColumn("_hour", _hour("window_start"))
+        write_batch(deltas, self.deltas, batch_id, ["_hour"])
+        max_seen, until = self._previous(batch_id)
+        new_until = max_seen - self.lateness if max_seen is not None else until
+        if new_until is not None and (until is None or new_until > until):
+            self.emit(self._closed(until, new_until), batch_id)
+        else:
+            new_until = until
+        newest = max([t for t in (max_seen, batch_max) if t is not None], default=None)
+        state = self.spark.createDataFrame([(newest, new_until)], PROGRESS_SCHEMA)
+        write_batch(state, self.progress, batch_id)
+
+    def finish(self) -> None:
+        """Emit every window not yet emitted; call only when the input has ended."""
+        _, until = self._previous(FINAL_BATCH)
+        self.emit(self._closed(until, None), FINAL_BATCH)
+
+
+def batch_max_arrival(batch: DataFrame) -> datetime | None:
+    return batch.agg(F.max("arrival_ts")).first()[0]
+
+
+__all__ = ["BATCH", "FINAL_BATCH", "WindowedCounts", "batch_max_arrival"]
