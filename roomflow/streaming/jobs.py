@@ -314,6 +314,9 @@ def replay(spark: SparkSession, topic: str, state: str, segments_per_batch: int
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         if emit:
             write_batch(batch, out, batch_id)
+        else:
+            # Run the batch so the de-duplication state sees its records.
+            batch.write.format("noop").mode("overwrite").save()
 
     run(_raw_stream(spark, topic, segments_per_batch), f"{state}/checkpoint", on_batch)
     return read_batches(spark, out, RAW_SCHEMA).drop(BATCH)
