@@ -60,3 +60,13 @@ def stream_duration(raw: DataFrame) -> DataFrame:
     span = raw.agg(F.min("arrival_ts").alias("first_arrival"), F.max("arrival_ts").alias("last_arrival"))
     secs = F.floor((F.unix_micros("last_arrival") - F.unix_micros("first_arrival")) / 1_000_000)
     return span.select("first_arrival", "last_arrival", hms(secs).alias("duration"))
+
+
+# Plain SQL statement of the stream span over a table ``live_events``.
+STREAM_DURATION_SQL = """
+WITH s AS (SELECT min(arrival_ts) AS first_arrival, max(arrival_ts) AS last_arrival FROM live_events),
+d AS (SELECT *, CAST(floor((epoch_us(last_arrival) - epoch_us(first_arrival)) / 1000000) AS BIGINT) AS secs FROM s)
+SELECT first_arrival, last_arrival,
+       printf('%02d:%02d:%02d', secs // 3600, (secs % 3600) // 60, secs % 60) AS duration
+FROM d
+"""

@@ -50,7 +50,7 @@ def presence_records(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stats_messages(spark: SparkSession, base: str) -> DataFrame:
-    return one_per_seq(totals.decode_window_stats(tables.agg_messages(spark, base)))
+    return one_per_seq(totals.decode_window_stats(tables.spread(tables.agg_messages(spark, base))))
 
 
 # -- payload rules ----------------------------------------------------------------
@@ -101,7 +101,7 @@ def viewer_feed(spark: SparkSession, base: str, viewer: str = feeds.DEFAULT_VIEW
 
 
 def extract_comment_content(spark: SparkSession, base: str) -> DataFrame:
-    out = codecs.overlay_content(tables.overlay_requests(spark, base))
+    out = codecs.overlay_content(tables.spread(tables.overlay_requests(spark, base)))
     return one_per_seq(out.select("seq", "status", "content"))
 
 

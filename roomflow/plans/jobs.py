@@ -35,7 +35,7 @@ def derby_url(state: str) -> str:
 
 def live_stats_job(spark: SparkSession, base: str) -> DataFrame:
     state = run_dir(spark, "live-stats")
-    topic = load_topic(tables.live_events(spark, base), state, "live-events")
+    topic = load_topic(tables.live_events(spark, base, parallel=False), state, "live-events")
     return stream_jobs.live_stats(spark, topic, state, segments_per_batch=1)
 
 
@@ -47,13 +47,13 @@ def dashboard_totals_job(spark: SparkSession, base: str) -> DataFrame:
 
 def minute_counts_job(spark: SparkSession, base: str) -> DataFrame:
     state = run_dir(spark, "minute-counts")
-    topic = load_topic(tables.live_events(spark, base), state, "live-events")
+    topic = load_topic(tables.live_events(spark, base, parallel=False), state, "live-events")
     return stream_jobs.minute_counts(spark, topic, state, segments_per_batch=1)
 
 
 def forward_type_lines_job(spark: SparkSession, base: str) -> DataFrame:
     state = run_dir(spark, "forward-lines")
-    topic = load_topic(tables.live_events(spark, base), state, "live-events")
+    topic = load_topic(tables.live_events(spark, base, parallel=False), state, "live-events")
     return stream_jobs.forward_type_lines(spark, topic, state, segments_per_batch=1)
 
 
@@ -65,19 +65,19 @@ def counts_to_db_job(spark: SparkSession, base: str) -> DataFrame:
     state = run_dir(spark, "counts-to-db")
     url = derby_url(state)
     _seed_counter_table(spark, base, url, "EVENT_COUNTS")
-    topic = load_topic(tables.live_events(spark, base), state, "live-events")
+    topic = load_topic(tables.live_events(spark, base, parallel=False), state, "live-events")
     return stream_jobs.counts_to_db(spark, topic, state, url, "EVENT_COUNTS", segments_per_batch=1)
 
 
 def tail_topic_job(spark: SparkSession, base: str) -> DataFrame:
     state = run_dir(spark, "tail")
-    topic = load_topic(tables.live_events(spark, base), state, "live-events")
+    topic = load_topic(tables.live_events(spark, base, parallel=False), state, "live-events")
     return stream_jobs.tail(spark, topic, state, segments_per_batch=1)
 
 
 def fan_out_job(spark: SparkSession, base: str) -> DataFrame:
     state = run_dir(spark, "fan-out")
-    topic = load_topic(tables.live_events(spark, base), state, "live-events")
+    topic = load_topic(tables.live_events(spark, base, parallel=False), state, "live-events")
     return stream_jobs.fan_out(spark, topic, state, segments_per_batch=1)
 
 
@@ -90,14 +90,14 @@ def overlay_comment_job(spark: SparkSession, base: str) -> DataFrame:
 def publish_raw_events(spark: SparkSession, base: str) -> DataFrame:
     """Publish each payload once, unchanged, and read the topic back."""
     state = run_dir(spark, "publish")
-    payloads = tables.one_per_seq(tables.live_events(spark, base))
+    payloads = tables.one_per_seq(tables.live_events(spark, base, parallel=False))
     topic = load_topic(payloads, state, "live-events")
     return read_topic_table(spark, topic).select("seq", "value")
 
 
 def source_replay(spark: SparkSession, base: str) -> DataFrame:
     state = run_dir(spark, "replay")
-    topic = load_topic(tables.live_events(spark, base), state, "live-events")
+    topic = load_topic(tables.live_events(spark, base, parallel=False), state, "live-events")
     return stream_jobs.replay(spark, topic, state, segments_per_batch=1)
 
 
@@ -112,7 +112,7 @@ def sink_topic(spark: SparkSession, base: str) -> DataFrame:
 
 def sink_rolling_text(spark: SparkSession, base: str) -> DataFrame:
     state = run_dir(spark, "archive")
-    topic = load_topic(tables.live_events(spark, base), state, "live-events")
+    topic = load_topic(tables.live_events(spark, base, parallel=False), state, "live-events")
     return stream_jobs.archive_text(spark, topic, state, text_archive.STANDARD, segments_per_batch=1)
 
 
@@ -121,7 +121,7 @@ def sink_jdbc_append(spark: SparkSession, base: str) -> DataFrame:
     url = derby_url(state)
     empty = spark.createDataFrame([], "event_type STRING, count BIGINT")
     jdbc.write_table(empty, url, "TEST_EVENT_AGGREGATION")
-    topic = load_topic(tables.live_events(spark, base), state, "live-events")
+    topic = load_topic(tables.live_events(spark, base, parallel=False), state, "live-events")
     return stream_jobs.minute_counts_to_db(
         spark, topic, state, url, "TEST_EVENT_AGGREGATION", "append", segments_per_batch=1
     )
@@ -131,31 +131,31 @@ def sink_jdbc_upsert_add(spark: SparkSession, base: str) -> DataFrame:
     state = run_dir(spark, "jdbc-upsert")
     url = derby_url(state)
     _seed_counter_table(spark, base, url, "EVENT_COUNTS")
-    topic = load_topic(tables.live_events(spark, base), state, "live-events")
+    topic = load_topic(tables.live_events(spark, base, parallel=False), state, "live-events")
     return stream_jobs.minute_counts_to_db(spark, topic, state, url, "EVENT_COUNTS", "upsert_add", segments_per_batch=1)
 
 
 def sink_console(spark: SparkSession, base: str, label: str = "live-events") -> DataFrame:
     """Print the raw stream with a stage label; returns the printed rows."""
     state = run_dir(spark, "console")
-    topic = load_topic(tables.live_events(spark, base), state, "live-events")
+    topic = load_topic(tables.live_events(spark, base, parallel=False), state, "live-events")
     printed = stream_jobs.tail(spark, topic, state, label=label, segments_per_batch=1)
     return printed.select(F.lit(label).alias("label"), "seq", "arrival_ts", "value")
 
 
 def stamp_arrival_time(spark: SparkSession, base: str) -> DataFrame:
     state = run_dir(spark, "stamp")
-    topic = load_topic(tables.live_events(spark, base), state, "live-events")
+    topic = load_topic(tables.live_events(spark, base, parallel=False), state, "live-events")
     return stream_jobs.stamp_arrival_time(spark, topic, state, segments_per_batch=1)
 
 
 def watermarked_minute_counts(spark: SparkSession, base: str) -> DataFrame:
     state = run_dir(spark, "watermarked")
-    topic = load_topic(tables.live_events(spark, base), state, "live-events")
+    topic = load_topic(tables.live_events(spark, base, parallel=False), state, "live-events")
     return stream_jobs.watermarked_minute_counts(spark, topic, state, segments_per_batch=1)
 
 
 def live_stats_wall_clock(spark: SparkSession, base: str) -> DataFrame:
     state = run_dir(spark, "wall-clock")
-    topic = load_topic(tables.live_events(spark, base), state, "live-events")
+    topic = load_topic(tables.live_events(spark, base, parallel=False), state, "live-events")
     return stream_jobs.wall_clock_stats(spark, topic, state, segments_per_batch=1)

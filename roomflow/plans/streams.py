@@ -17,7 +17,7 @@ from roomflow.streaming import jobs as stream_jobs
 
 def stream_distinct_viewers(spark: SparkSession, base: str) -> DataFrame:
     state = run_dir(spark, "stream-viewers")
-    topic = load_topic(tables.live_events(spark, base), state, "live-events")
+    topic = load_topic(tables.live_events(spark, base, parallel=False), state, "live-events")
     return stream_jobs.distinct_viewers(spark, topic, state, segments_per_batch=1)
 
 
@@ -29,7 +29,7 @@ def stream_online_viewers(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_latest_comments(spark: SparkSession, base: str) -> DataFrame:
     state = run_dir(spark, "stream-comments")
-    topic = load_topic(tables.live_events(spark, base), state, "live-events")
+    topic = load_topic(tables.live_events(spark, base, parallel=False), state, "live-events")
     return stream_jobs.latest_comments(spark, topic, state, segments_per_batch=1)
 
 
@@ -41,11 +41,11 @@ def stream_running_totals(spark: SparkSession, base: str) -> DataFrame:
 
 def stream_count_by_user(spark: SparkSession, base: str) -> DataFrame:
     state = run_dir(spark, "stream-users")
-    topic = load_topic(tables.live_events(spark, base), state, "live-events")
+    topic = load_topic(tables.live_events(spark, base, parallel=False), state, "live-events")
     return stream_jobs.count_by_user(spark, topic, state, segments_per_batch=1)
 
 
 def stream_reject_quarantine(spark: SparkSession, base: str) -> DataFrame:
     state = run_dir(spark, "stream-quarantine")
-    topic = load_topic(tables.live_events(spark, base), state, "live-events")
+    topic = load_topic(tables.live_events(spark, base, parallel=False), state, "live-events")
     return stream_jobs.reject_quarantine(spark, topic, state, segments_per_batch=1)

@@ -29,9 +29,29 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(base, name))
 
 
-def live_events(spark: SparkSession, base: str) -> DataFrame:
-    """Raw event topic: seq, arrival_ts, value."""
-    return read_table(spark, base, LIVE_EVENTS).select("seq", "arrival_ts", "value")
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a table stored in fewer splits than there are cores.
+
+    Parsing payloads is CPU-bound. A large table arrives in many splits and
+    is parsed in parallel as it is; a small one stored as one row group would
+    be parsed by a single task, so it is dealt round-robin over the cores
+    first. The check is on the scan's split count, so it never adds a shuffle
+    to a table that is already split wider than the cluster.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def live_events(spark: SparkSession, base: str, parallel: bool = True) -> DataFrame:
+    """Raw event topic: seq, arrival_ts, value.
+
+    With ``parallel`` false the rows keep their file order (for replaying the
+    table as a topic); otherwise a small table is spread over the cores.
+    """
+    df = read_table(spark, base, LIVE_EVENTS).select("seq", "arrival_ts", "value")
+    return spread(df) if parallel else df
 
 
 def presence_log(spark: SparkSession, base: str) -> DataFrame:
