@@ -11,8 +11,11 @@ keys are skewed, and work in two passes:
    by the partition count we choose) is scanned in order and broadcast back to
    correct each partition's start.
 
-The range exchange is shared by both passes (Spark reuses the identical
-exchange), so the input is shuffled once.
+The locally scanned rows, with the partition each came from, are written once
+with a reliable ``checkpoint()`` to the shared checkpoint folder. Both passes
+read that copy, so the summary describes exactly the partitions it corrects
+(two separate range shuffles need not cut the data at the same keys), and
+the lineage is cut, so a lost executor does not rerun the shuffle and scan.
 """
 
 from __future__ import annotations
@@ -22,9 +25,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roomflow.session import shared_dir
+
 _PART = "_part"
 
 
+def _materialize(df: DataFrame) -> DataFrame:
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _partitions(df: DataFrame, partitions: int | None) -> int:
     if partitions:
         return partitions
@@ -68,9 +78,11 @@ def running_sum(
                 pdf[c] = sums[:, i]
             yield pdf
 
-    scanned = ranged.sortWithinPartitions(*order_cols).mapInPandas(local, schema)
+    scanned = _materialize(ranged.sortWithinPartitions(*order_cols).mapInPandas(local, schema))
 
-    totals = ranged.groupBy(_PART).agg(*[F.sum(F.coalesce(F.col(c), F.lit(0))).alias(c) for c in value_cols])
+    # A partition's total is its last local running sum.
+    last = F.max_by(F.struct(*value_cols), F.struct(*order_cols)).alias("_last")
+    totals = scanned.groupBy(_PART).agg(last).select(_PART, *[F.col(f"_last.{c}").alias(c) for c in value_cols])
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         _PART, *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"_off_{c}") for c in value_cols]
@@ -133,11 +145,11 @@ def previous_in_group(
             last_vals = [pdf[c].iloc[-1] for c in value_cols]
             yield pdf
 
-    scanned = ranged.sortWithinPartitions(*sort).mapInPandas(local, schema)
+    scanned = _materialize(ranged.sortWithinPartitions(*sort).mapInPandas(local, schema))
 
     # Last row of every partition, then the last row of the nearest earlier
     # non-empty partition: one row per partition, so safe to broadcast.
-    last = ranged.groupBy(_PART).agg(
+    last = scanned.groupBy(_PART).agg(
         F.max_by(F.struct(F.col(key).alias("k"), *[F.col(c).alias(c) for c in value_cols]), F.struct(*sort)).alias(
             "last"
         )

@@ -24,8 +24,12 @@ SEGMENTS = 4
 
 
 def load_topic(df: DataFrame, state: str, name: str, segments: int = SEGMENTS) -> str:
-    """Publish a stored table, copies included, as a topic in file order."""
-    return publish(df, f"{state}/{name}", segments)
+    """Publish a stored table, copies included, as a topic.
+
+    A broker stamps records as they arrive, so a topic holds them in
+    ``arrival_ts`` order; the stored table's file order only approximates it.
+    """
+    return publish(df, f"{state}/{name}", segments, ["arrival_ts", "seq"])
 
 
 def derby_url(state: str) -> str:

@@ -46,11 +46,11 @@ def _kafka_parts(topic: str) -> tuple[str, str]:
     return servers, name
 
 
-def publish(df: DataFrame, topic: str, segments: int = 1, order_col: str | None = None) -> str:
-    """Append a table's rows to a topic, keeping their order.
+def publish(df: DataFrame, topic: str, segments: int = 1, order_cols: list[str] | None = None) -> str:
+    """Append a table's rows to a topic, in order.
 
     For a folder topic the rows are written as ``segments`` new files in the
-    order of ``order_col`` (file order when not given); for Kafka each row
+    order of ``order_cols`` (file order when not given); for Kafka each row
     becomes one keyless record whose ``seq`` travels in a header.
     """
     if topic.startswith(_KAFKA):
@@ -65,15 +65,16 @@ def publish(df: DataFrame, topic: str, segments: int = 1, order_col: str | None
             .save()
         )
         return topic
-    pos = F.col(order_col) if order_col else F.monotonically_increasing_id()
-    ranged = df.withColumn("_pos", pos).repartitionByRange(segments, "_pos")
+    order = order_cols or ["_pos"]
+    positioned = df if order_cols else df.withColumn("_pos", F.monotonically_increasing_id())
+    ranged = positioned.repartitionByRange(segments, *order)
     staged = ranged.withColumn("_segment", F.spark_partition_id()).persist()
     try:
         # Segments are appended one after another: a folder topic is read in
         # the order its files were written.
         for segment in range(segments):
-            part = staged.where(F.col("_segment") == segment).sortWithinPartitions("_pos")
-            part.drop("_pos", "_segment", *([order_col] if order_col else [])).write.mode("append").parquet(topic)
+            part = staged.where(F.col("_segment") == segment).sortWithinPartitions(*order)
+            part.select(*df.columns).write.mode("append").parquet(topic)
     finally:
         staged.unpersist()
     return topic

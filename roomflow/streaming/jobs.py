@@ -528,7 +528,12 @@ COMMENT_SCHEMA = T.StructType(
 def latest_comments(
     spark: SparkSession, topic: str, state: str, n: int = feeds.LATEST_COMMENTS, segments_per_batch: int | None = None
 ) -> DataFrame:
-    """The latest-comments feed, written as a snapshot of at most ``n`` rows after every batch."""
+    """The latest-comments feed, written as a snapshot of at most ``n`` rows after every batch.
+
+    Each batch merges its comments with the previous snapshot and keeps the
+    latest ``n`` by (arrival_ts, seq); copies are dropped within that merge,
+    so a comment arriving late, or twice, lands in its place.
+    """
     path = f"{state}/feed"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -536,9 +541,10 @@ def latest_comments(
         previous = read_batches(spark, path, COMMENT_SCHEMA, before=batch_id)
         last_id = previous.agg(F.max(BATCH)).first()[0]
         kept = previous.where(F.col(BATCH) == F.lit(last_id)).select("seq", "arrival_ts", "user_id", "text")
-        write_batch(feeds.latest_comments(fresh.unionByName(kept), n), path, batch_id)
+        candidates = fresh.unionByName(kept).dropDuplicates()
+        write_batch(feeds.latest_comments(candidates, n), path, batch_id)
 
-    run(_raw_stream(spark, topic, segments_per_batch), f"{state}/checkpoint", on_batch)
+    run(read_topic(spark, topic, RAW_SCHEMA, segments_per_batch), f"{state}/checkpoint", on_batch)
     snapshots = read_batches(spark, path, COMMENT_SCHEMA)
     last_id = snapshots.agg(F.max(BATCH)).first()[0]
     return snapshots.where(F.col(BATCH) == F.lit(last_id)).drop(BATCH)
