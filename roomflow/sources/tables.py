@@ -37,10 +37,13 @@ def spread(df: DataFrame) -> DataFrame:
     be parsed by a single task, so it is dealt round-robin over the cores
     first. The check is on the scan's split count, so it never adds a shuffle
     to a table that is already split wider than the cluster.
+
+    Rows are dealt by ``seq`` when the table has one: copies of a record then
+    share a task, and dropping them later needs no second shuffle.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        return df.repartition(cores, "seq") if "seq" in df.columns else df.repartition(cores)
     return df
 
 
