@@ -7,13 +7,13 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from roomflow.session import build_session  # noqa: E402
-
 EPOCH = datetime(2024, 1, 1, tzinfo=timezone.utc)
 
 
 @pytest.fixture(scope="session")
 def spark():
+    from roomflow.session import build_session
+
     scratch = tempfile.mkdtemp(prefix="roomflow-test-")
     session = build_session("local[4]", shuffle_partitions=4, **{"spark.checkpoint.dir": scratch})
     session.sparkContext.setLogLevel("ERROR")

@@ -19,7 +19,10 @@ def test_counters_read_leniently(spark):
         '{"like":1,"like":6}',
     ]
     rows = {r["seq"]: r for r in totals.decode_window_stats(raw_rows(spark, payloads)).collect()}
-    four = lambda r: (r["user_join"], r["like"], r["comment"], r["send_gift"])
+
+    def four(r):
+        return (r["user_join"], r["like"], r["comment"], r["send_gift"])
+
     assert rows[1]["status"] == "ok" and four(rows[1]) == (3, 3, 3, 3)
     assert four(rows[2]) == (0, 1, 0, 0)
     assert rows[3]["status"] == "rejected" and four(rows[3]) == (0, 0, 0, 0)
