@@ -45,6 +45,26 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType, before: i
     return df
 
 
+def batch_ids(spark: SparkSession, path: str) -> list[int]:
+    """Ids of the batches written under ``path``, ascending (a folder listing)."""
+    if not _exists(spark, path):
+        return []
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    prefix = f"{BATCH}="
+    names = [st.getPath().getName() for st in fs.listStatus(hpath) if st.isDirectory()]
+    return sorted(int(n[len(prefix) :]) for n in names if n.startswith(prefix))
+
+
+def read_last_batch(spark: SparkSession, path: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """The rows of the newest batch (older than ``before``), without reading earlier ones."""
+    ids = [i for i in batch_ids(spark, path) if before is None or i < before]
+    if not ids:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{path}/{BATCH}={ids[-1]}")
+
+
 def read_latest(
     spark: SparkSession,
     path: str,
@@ -52,7 +72,12 @@ def read_latest(
     keys: list[str],
     before: int | None = None,
 ) -> DataFrame:
-    """The row of the latest batch for each key (one row overall when no keys)."""
+    """The row of the latest batch for each key (one row overall when no keys).
+
+    Without keys only the newest batch folder is read.
+    """
+    if not keys:
+        return read_last_batch(spark, path, schema, before)
     df = read_batches(spark, path, schema, before)
     values = [f.name for f in schema.fields if f.name not in keys]
     latest = F.max_by(F.struct(*values), F.col(BATCH)).alias("_v")

@@ -19,7 +19,7 @@ from roomflow.operators import codecs, events, feeds, totals
 from roomflow.operators.ordered import running_sum
 from roomflow.operators.windows import maps_from_counts
 from roomflow.sinks import console, jdbc, text_archive
-from roomflow.sinks.versioned import BATCH, read_batches, read_latest, write_batch
+from roomflow.sinks.versioned import BATCH, read_batches, read_last_batch, read_latest, write_batch
 from roomflow.sources.topics import OVERLAY_SCHEMA, PRESENCE_SCHEMA, RAW_SCHEMA, read_topic
 from roomflow.streaming.runtime import LATENESS, LATENESS_SECONDS, one_per_seq_stream, run
 from roomflow.streaming.windowed import WindowedCounts, batch_max_arrival
@@ -538,16 +538,12 @@ def latest_comments(
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         fresh = feeds.clean_comments(events.browser_events(batch))
-        previous = read_batches(spark, path, COMMENT_SCHEMA, before=batch_id)
-        last_id = previous.agg(F.max(BATCH)).first()[0]
-        kept = previous.where(F.col(BATCH) == F.lit(last_id)).select("seq", "arrival_ts", "user_id", "text")
+        kept = read_last_batch(spark, path, COMMENT_SCHEMA, before=batch_id).select("seq", "arrival_ts", "user_id", "text")
         candidates = fresh.unionByName(kept).dropDuplicates()
         write_batch(feeds.latest_comments(candidates, n), path, batch_id)
 
     run(read_topic(spark, topic, RAW_SCHEMA, segments_per_batch), f"{state}/checkpoint", on_batch)
-    snapshots = read_batches(spark, path, COMMENT_SCHEMA)
-    last_id = snapshots.agg(F.max(BATCH)).first()[0]
-    return snapshots.where(F.col(BATCH) == F.lit(last_id)).drop(BATCH)
+    return read_last_batch(spark, path, COMMENT_SCHEMA)
 
 
 def reject_quarantine(
