@@ -75,3 +75,22 @@ def heavy_hitter_users(decoded: DataFrame, share: float = HEAVY_HITTER_SHARE) ->
     total = users.select(F.count(F.lit(1))).scalar()
     counts = users.groupBy("user_id").agg(F.count(F.lit(1)).cast("bigint").alias("events_estimate"))
     return counts.where(F.col("events_estimate") >= F.lit(share) * total)
+
+
+def gift_value_by_window(gifts: DataFrame, size: str = "1 minute") -> DataFrame:
+    """window_start, window_end, gifts, value_sum, givers per arrival window.
+
+    ``gifts`` counts gift records (what the dashboard's gift tile shows) and
+    ``value_sum`` adds their declared values (0 when none is declared), so the
+    two can be compared side by side.
+    """
+    w = F.window("arrival_ts", size)
+    return (
+        gifts.groupBy(w.alias("w"))
+        .agg(
+            F.count(F.lit(1)).cast("bigint").alias("gifts"),
+            F.coalesce(F.sum("amount"), F.lit(0)).cast("bigint").alias("value_sum"),
+            F.count_distinct("user_id").cast("bigint").alias("givers"),
+        )
+        .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "gifts", "value_sum", "givers")
+    )

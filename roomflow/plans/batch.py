@@ -217,6 +217,11 @@ def gift_totals_by_gift(spark: SparkSession, base: str) -> DataFrame:
     return rankings.gift_totals_by_gift(_browser_gifts(spark, base))
 
 
+def gift_value_by_minute(spark: SparkSession, base: str, size: str = MINUTE_WINDOW) -> DataFrame:
+    """Per-minute browser gift count next to the summed declared gift value."""
+    return rankings.gift_value_by_window(_browser_gifts(spark, base), size)
+
+
 def top_active_users(spark: SparkSession, base: str, k: int = rankings.TOP_K) -> DataFrame:
     return rankings.top_active_users(decoded_records(spark, base), k)
 

@@ -41,8 +41,13 @@ def spread(df: DataFrame) -> DataFrame:
     Rows are dealt by ``seq`` when the table has one: copies of a record then
     share a task, and dropping them later needs no second shuffle.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (remote clients) keep the scan as it is.
+        return df
+    if splits < cores:
         return df.repartition(cores, "seq") if "seq" in df.columns else df.repartition(cores)
     return df
 

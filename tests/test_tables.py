@@ -110,3 +110,9 @@ def test_reject_rates(spark, base):
     hours = batch.reject_rate_by_hour(spark, base).collect()
     assert sum(r["ok"] + r["blank"] + r["malformed"] + r["missing_type"] for r in hours) == _records(spark, base)
     assert all(0 <= r["reject_share"] <= 1 for r in hours)
+
+
+def test_gift_value_by_minute(spark, base):
+    per_minute = batch.gift_value_by_minute(spark, base).agg(F.sum("gifts"), F.sum("value_sum")).first()
+    per_gift = batch.gift_totals_by_gift(spark, base).agg(F.sum("gifts"), F.coalesce(F.sum("value_sum"), F.lit(0))).first()
+    assert tuple(per_minute) == tuple(per_gift)
