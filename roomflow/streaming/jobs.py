@@ -96,7 +96,7 @@ def live_stats(
         rejects = labelled.where(F.col("status") != "ok").select("seq", "arrival_ts", "status", "value")
         write_batch(rejects, f"{state}/rejects", batch_id)
         typed = labelled.where(F.col("status") == "ok").select("seq", "arrival_ts", "event_type")
-        windows.add(typed, batch_max_arrival(batch), batch_id)
+        windows.add(typed, batch_max_arrival(labelled), batch_id)
         labelled.unpersist()
 
     run(_raw_stream(spark, topic, segments_per_batch, lateness), f"{state}/checkpoint", on_batch)
@@ -218,10 +218,12 @@ def wall_clock_stats(
 ):
     """Statistics on processing time: records are stamped as read and windowed on that clock.
 
-    All records of a micro-batch share one stamp, so each batch is counted on
-    its own without state; the trigger interval equals the window size.
+    All records of a micro-batch share one stamp, so each batch adds its
+    counts to the window of its stamp without keeping state; the trigger
+    interval equals the window size, and batches sharing a window are summed
+    when the messages are read.
     """
-    messages = f"{state}/stats-topic"
+    deltas = f"{state}/deltas"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         typed = events.split_rejects(batch).where(F.col("status") == "ok")
@@ -231,14 +233,20 @@ def wall_clock_stats(
         per_type = per_type.select(
             F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "event_type", "count"
         )
-        msgs = maps_from_counts(per_type).select("window_start", "window_end", F.to_json("stats").alias("message"))
-        write_batch(msgs, messages, batch_id)
+        write_batch(per_type, deltas, batch_id)
 
     stream = one_per_seq_stream(read_topic(spark, topic, RAW_SCHEMA, segments_per_batch))
     query = run(stream, f"{state}/checkpoint", on_batch, available_now=available_now, processing_time=size)
     if not available_now:
         return query
-    return read_batches(spark, messages, MESSAGE_SCHEMA).drop(BATCH)
+    return wall_clock_messages(spark, state)
+
+
+def wall_clock_messages(spark: SparkSession, state: str) -> DataFrame:
+    """The processing-time statistics messages written so far, one per window."""
+    counts = read_batches(spark, f"{state}/deltas", COUNT_ROW_SCHEMA).groupBy("window_start", "window_end", "event_type")
+    summed = counts.agg(F.sum("count").cast("bigint").alias("count"))
+    return maps_from_counts(summed).select("window_start", "window_end", F.to_json("stats").alias("message"))
 
 
 def watermarked_minute_counts(
@@ -560,7 +568,7 @@ def reject_quarantine(
             labelled.where(F.col("status") != "ok").select("seq", "arrival_ts", "status", "value"), path, batch_id
         )
         good = labelled.where(F.col("status") == "ok").select("seq", "arrival_ts", "event_type")
-        windows.add(good, batch_max_arrival(batch), batch_id)
+        windows.add(good, batch_max_arrival(labelled), batch_id)
         labelled.unpersist()
 
     run(_raw_stream(spark, topic, segments_per_batch), f"{state}/checkpoint", on_batch)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roomflow.operators.windows import count_by_window_and_type
-from roomflow.sinks.versioned import BATCH, read_batches, read_latest, write_batch
+from roomflow.sinks.versioned import BATCH, read_batches, write_batch
 
 DELTA_SCHEMA = T.StructType(
     [
@@ -31,9 +31,16 @@ DELTA_SCHEMA = T.StructType(
         T.StructField("_hour", T.StringType()),
     ]
 )
-PROGRESS_SCHEMA = T.StructType(
-    [T.StructField("max_seen", T.TimestampType()), T.StructField("until", T.TimestampType())]
-)
+_EPOCH = datetime(1970, 1, 1)
+
+
+def _to_micros(t: datetime | None) -> str:
+    return "" if t is None else str((t - _EPOCH) // timedelta(microseconds=1))
+
+
+def _from_micros(v: str) -> datetime | None:
+    return None if v == "" else _EPOCH + timedelta(microseconds=int(v))
+
 # Batch id under which ``finish`` writes the windows still open at the end.
 FINAL_BATCH = 1 << 62
 
@@ -62,6 +69,9 @@ class WindowedCounts:
         self.size = size
         self.lateness = timedelta(seconds=lateness_seconds)
         self.emit = emit
+        # Progress of the last batch this object recorded; after a restart
+        # it is read back from the progress table instead.
+        self._last: tuple[int, datetime | None, datetime | None] | None = None
 
     @property
     def deltas(self) -> str:
@@ -71,9 +81,38 @@ class WindowedCounts:
     def progress(self) -> str:
         return f"{self.path}/progress"
 
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(self.progress)
+        return jvm, folder, folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
     def _previous(self, batch_id: int) -> tuple[datetime | None, datetime | None]:
-        row = read_latest(self.spark, self.progress, PROGRESS_SCHEMA, [], before=batch_id).first()
-        return (row["max_seen"], row["until"]) if row else (None, None)
+        """Newest arrival seen and the closing bound, as of the batches before ``batch_id``."""
+        if self._last is not None and self._last[0] == batch_id - 1:
+            return self._last[1], self._last[2]
+        jvm, folder, fs = self._fs()
+        if not fs.exists(folder):
+            return None, None
+        ids = [int(st.getPath().getName()) for st in fs.listStatus(folder) if st.getPath().getName().isdigit()]
+        ids = [i for i in ids if i < batch_id]
+        if not ids:
+            return None, None
+        stream = fs.open(jvm.org.apache.hadoop.fs.Path(f"{self.progress}/{max(ids)}"))
+        try:
+            text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return tuple(_from_micros(v) for v in text.split(","))
+
+    def _record(self, batch_id: int, newest: datetime | None, until: datetime | None) -> None:
+        """Store a batch's progress: a two-value file, rewritten whole if the batch is replayed."""
+        jvm, _, fs = self._fs()
+        out = fs.create(jvm.org.apache.hadoop.fs.Path(f"{self.progress}/{batch_id}"), True)
+        try:
+            out.write(f"{_to_micros(newest)},{_to_micros(until)}".encode())
+        finally:
+            out.close()
+        self._last = (batch_id, newest, until)
 
     def _closed(self, lower: datetime | None, upper: datetime | None) -> DataFrame:
         df = read_batches(self.spark, self.deltas, DELTA_SCHEMA)
@@ -96,8 +135,7 @@ class WindowedCounts:
         else:
             new_until = until
         newest = max([t for t in (max_seen, batch_max) if t is not None], default=None)
-        state = self.spark.createDataFrame([(newest, new_until)], PROGRESS_SCHEMA)
-        write_batch(state, self.progress, batch_id)
+        self._record(batch_id, newest, new_until)
 
     def finish(self) -> None:
         """Emit every window not yet emitted; call only when the input has ended."""
