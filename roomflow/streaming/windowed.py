@@ -1,7 +1,7 @@
 """Tumbling-window counts on a stream, each closed window emitted once.
 
 Every micro-batch adds its records' counts per (window, type) to a delta table
-(one folder per batch id, so a replayed batch rewrites its own folder). A
+in folders by hour and batch id, so a replayed batch rewrites its own folders. A
 window is closed once the newest arrival seen before the batch lies more than
 the allowed lateness past its end; from then on the de-duplicating watermark
 drops any record for it, so its counts are final. Closed windows are summed
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roomflow.operators.windows import count_by_window_and_type
-from roomflow.sinks.versioned import BATCH, read_batches, write_batch
+from roomflow.sinks.versioned import BATCH
 
 DELTA_SCHEMA = T.StructType(
     [
@@ -29,6 +29,7 @@ DELTA_SCHEMA = T.StructType(
         T.StructField("event_type", T.StringType()),
         T.StructField("count", T.LongType()),
         T.StructField("_hour", T.StringType()),
+        T.StructField(BATCH, T.LongType()),
     ]
 )
 _EPOCH = datetime(1970, 1, 1)
@@ -114,20 +115,51 @@ class WindowedCounts:
             out.close()
         self._last = (batch_id, newest, until)
 
+    def _hours(self, lower: datetime | None, upper: datetime | None) -> list[str]:
+        """Hour folders of the delta table that may hold windows ending in (lower, upper]."""
+        jvm = self.spark.sparkContext._jvm
+        folder = jvm.org.apache.hadoop.fs.Path(self.deltas)
+        fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(folder):
+            return []
+        # A window ending after ``lower`` starts at most one window (up to a day) earlier.
+        low = (lower - timedelta(days=1)).strftime("%Y-%m-%d-%H") if lower is not None else None
+        high = upper.strftime("%Y-%m-%d-%H") if upper is not None else None
+        hours = []
+        for st in fs.listStatus(folder):
+            name = st.getPath().getName()
+            if not name.startswith("_hour="):
+                continue
+            hour = name[len("_hour=") :]
+            if (low is None or hour >= low) and (high is None or hour <= high):
+                hours.append(f"{self.deltas}/{name}")
+        return hours
+
     def _closed(self, lower: datetime | None, upper: datetime | None) -> DataFrame:
-        df = read_batches(self.spark, self.deltas, DELTA_SCHEMA)
+        paths = self._hours(lower, upper)
+        if not paths:
+            df = self.spark.createDataFrame([], DELTA_SCHEMA)
+        else:
+            df = self.spark.read.schema(DELTA_SCHEMA).option("basePath", self.deltas).parquet(*paths)
         if lower is not None:
-            # A window ending after ``lower`` starts at most one window earlier.
-            hour_floor = (lower - timedelta(days=1)).strftime("%Y-%m-%d-%H")
-            df = df.where((F.col("_hour") >= hour_floor) & (F.col("window_end") > F.lit(lower)))
+            df = df.where(F.col("window_end") > F.lit(lower))
         if upper is not None:
-            df = df.where((F.col("_hour") <= upper.strftime("%Y-%m-%d-%H")) & (F.col("window_end") <= F.lit(upper)))
+            df = df.where(F.col("window_end") <= F.lit(upper))
         return df.groupBy("window_start", "window_end", "event_type").agg(F.sum("count").cast("bigint").alias("count"))
 
     def add(self, typed: DataFrame, batch_max: datetime | None, batch_id: int) -> None:
         """Record a batch: ``typed`` holds its typed records, ``batch_max`` its newest arrival."""
-        deltas = count_by_window_and_type(typed, self.size).withColumn("_hour", _hour("window_start"))
-        write_batch(deltas, self.deltas, batch_id, ["_hour"])
+        deltas = count_by_window_and_type(typed, self.size).select(
+            "*", _hour("window_start").alias("_hour"), F.lit(batch_id).cast("bigint").alias(BATCH)
+        )
+        # Hour-first folders, replaced per (hour, batch): a replayed batch
+        # rewrites its own folders, and closing windows reads only their hours.
+        (
+            deltas.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("_hour", BATCH)
+            .parquet(self.deltas)
+        )
         max_seen, until = self._previous(batch_id)
         new_until = max_seen - self.lateness if max_seen is not None else until
         if new_until is not None and (until is None or new_until > until):
