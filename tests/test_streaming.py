@@ -61,3 +61,15 @@ def test_lines_and_branches(spark, base):
     fan = jobs.fan_out_job(spark, base)
     assert fan.where("branch = 'type'").count() == lines.count()
     assert fan.where("branch = 'user'").count() == batch.extract_user_id(spark, base).count()
+
+
+def test_wall_clock_and_watermarked_counts(spark, base):
+    typed = batch.typed_records(spark, base).count()
+    messages = jobs.live_stats_wall_clock(spark, base).collect()
+    import json
+
+    assert sum(sum(json.loads(m["message"]).values()) for m in messages) == typed
+    assert len({m["window_start"] for m in messages}) == len(messages)
+    exact = {(r[0], r[2]): r[3] for r in batch.tumbling_count_by_type(spark, base).collect()}
+    for r in jobs.watermarked_minute_counts(spark, base).collect():
+        assert r["count"] <= exact[(r["window_start"], r["event_type"])]
