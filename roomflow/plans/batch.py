@@ -292,8 +292,9 @@ def latest_comments(spark: SparkSession, base: str, n: int = feeds.LATEST_COMMEN
 
 
 def stream_duration(spark: SparkSession, base: str) -> DataFrame:
-    # min and max are unchanged by exact copies.
-    return quality.stream_duration(raw_events(spark, base))
+    # min and max are unchanged by exact copies, and need no parsing: read the
+    # table as stored.
+    return quality.stream_duration(tables.live_events(spark, base, parallel=False))
 
 
 def reject_rate_by_hour(spark: SparkSession, base: str) -> DataFrame:
