@@ -22,3 +22,12 @@ def utc_day(ts: Column) -> Column:
 def utc_text(ts: Column, fmt: str) -> Column:
     """A timestamp formatted as UTC wall-clock text, whatever the session time zone."""
     return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), fmt)
+
+
+_UNIT_SECONDS = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}
+
+
+def duration_seconds(text: str) -> int:
+    """Seconds in a window length such as ``"2 seconds"`` or ``"1 hour"``."""
+    number, unit = text.split()
+    return int(number) * _UNIT_SECONDS[unit.lower().rstrip("s")]

@@ -22,21 +22,21 @@ RECOMMENDED_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Per-user stream state (viewers, counts, latest action) grows with the
-    # audience: keep it in RocksDB on local disk rather than on the JVM heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 # Starting points for a large cluster (pass to build_session or the cluster
 # config): many initial shuffle partitions that AQE coalesces to ~256 MiB,
-# and 256 MiB input splits.
+# 256 MiB input splits, and stream state (per-user viewers, counts, latest
+# action, which grow with the audience) in RocksDB on local disk rather than
+# on the JVM heap.
 CLUSTER_CONF = {
     "spark.sql.shuffle.partitions": "20000",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

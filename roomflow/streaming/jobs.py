@@ -22,7 +22,8 @@ from roomflow.sinks import console, jdbc, text_archive
 from roomflow.sinks.versioned import BATCH, read_batches, read_last_batch, read_latest, write_batch
 from roomflow.sources.topics import OVERLAY_SCHEMA, PRESENCE_SCHEMA, RAW_SCHEMA, read_topic
 from roomflow.streaming.runtime import LATENESS, LATENESS_SECONDS, one_per_seq_stream, run
-from roomflow.streaming.windowed import WindowedCounts, batch_max_arrival
+from roomflow.functions.time import duration_seconds
+from roomflow.streaming.windowed import WindowedCounts, batch_arrivals
 
 STATS_WINDOW = "2 seconds"
 MINUTE_WINDOW = "1 minute"
@@ -58,11 +59,7 @@ def _raw_stream(spark: SparkSession, topic: str, segments_per_batch: int | None,
 
 
 def _seconds(lateness: str) -> int:
-    if lateness == LATENESS:
-        return LATENESS_SECONDS
-    number, unit = lateness.split()
-    scale = {"second": 1, "minute": 60, "hour": 3600, "day": 86400}[unit.rstrip("s")]
-    return int(number) * scale
+    return duration_seconds(lateness)
 
 
 # -- statistics -------------------------------------------------------------------
@@ -96,7 +93,7 @@ def live_stats(
         rejects = labelled.where(F.col("status") != "ok").select("seq", "arrival_ts", "status", "value")
         write_batch(rejects, f"{state}/rejects", batch_id)
         typed = labelled.where(F.col("status") == "ok").select("seq", "arrival_ts", "event_type")
-        windows.add(typed, batch_max_arrival(labelled), batch_id)
+        windows.add(typed, batch_arrivals(labelled), batch_id)
         labelled.unpersist()
 
     run(_raw_stream(spark, topic, segments_per_batch, lateness), f"{state}/checkpoint", on_batch)
@@ -141,7 +138,7 @@ def minute_counts(
         typed = parsed.select("seq", "arrival_ts", events.null_text_type().alias("event_type")).where(
             F.col("event_type").isNotNull()
         )
-        windows.add(typed, batch_max_arrival(batch), batch_id)
+        windows.add(typed, batch_arrivals(batch), batch_id)
 
     run(_raw_stream(spark, topic, segments_per_batch, lateness), f"{state}/checkpoint", on_batch)
     if finish:
@@ -467,7 +464,7 @@ def minute_counts_to_db(
         typed = parsed.select("seq", "arrival_ts", events.null_text_type().alias("event_type")).where(
             F.col("event_type").isNotNull()
         )
-        windows.add(typed, batch_max_arrival(batch), batch_id)
+        windows.add(typed, batch_arrivals(batch), batch_id)
 
     run(_raw_stream(spark, topic, segments_per_batch), f"{state}/checkpoint", on_batch)
     windows.finish()
@@ -568,7 +565,7 @@ def reject_quarantine(
             labelled.where(F.col("status") != "ok").select("seq", "arrival_ts", "status", "value"), path, batch_id
         )
         good = labelled.where(F.col("status") == "ok").select("seq", "arrival_ts", "event_type")
-        windows.add(good, batch_max_arrival(labelled), batch_id)
+        windows.add(good, batch_arrivals(labelled), batch_id)
         labelled.unpersist()
 
     run(_raw_stream(spark, topic, segments_per_batch), f"{state}/checkpoint", on_batch)

@@ -1,13 +1,15 @@
 """Tumbling-window counts on a stream, each closed window emitted once.
 
-Every micro-batch adds its records' counts per (window, type) to a delta table
-in folders by hour and batch id, so a replayed batch rewrites its own folders. A
-window is closed once the newest arrival seen before the batch lies more than
-the allowed lateness past its end; from then on the de-duplicating watermark
-drops any record for it, so its counts are final. Closed windows are summed
-from the deltas (reading only the hours they fall in) and emitted in the batch
-that closes them. When a finite input has been read completely, ``finish``
-emits the windows that are still open.
+Every micro-batch writes its records' counts per (window, type) to a delta
+table, one folder per batch id split by hour of the window, so a replayed
+batch rewrites its own folder. A window is closed once the newest arrival seen
+before the batch lies more than the allowed lateness past its end; from then
+on the de-duplicating watermark drops any record for it, so its counts are
+final. Closed windows are summed from the deltas and emitted in the batch that
+closes them. A small progress file per batch records the newest arrival, the
+closing bound and the hours the batch touched, so closing a window reads only
+the batch folders and hours that can hold it. When a finite input has been
+read completely, ``finish`` emits the windows that are still open.
 """
 
 from __future__ import annotations
@@ -19,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roomflow.functions.time import duration_seconds
 from roomflow.operators.windows import count_by_window_and_type
 from roomflow.sinks.versioned import BATCH
 
@@ -28,10 +31,11 @@ DELTA_SCHEMA = T.StructType(
         T.StructField("window_end", T.TimestampType()),
         T.StructField("event_type", T.StringType()),
         T.StructField("count", T.LongType()),
-        T.StructField("_hour", T.StringType()),
-        T.StructField(BATCH, T.LongType()),
+        T.StructField("_hour", T.LongType()),
     ]
 )
+# Batch id under which ``finish`` writes the windows still open at the end.
+FINAL_BATCH = 1 << 62
 _EPOCH = datetime(1970, 1, 1)
 
 
@@ -42,12 +46,10 @@ def _to_micros(t: datetime | None) -> str:
 def _from_micros(v: str) -> datetime | None:
     return None if v == "" else _EPOCH + timedelta(microseconds=int(v))
 
-# Batch id under which ``finish`` writes the windows still open at the end.
-FINAL_BATCH = 1 << 62
-
 
-def _hour(col):
-    return F.date_format(F.col(col), "yyyy-MM-dd-HH")
+def _hour_of(t: datetime) -> int:
+    """Hours since the epoch of a timestamp as Spark hands it to Python."""
+    return int(t.timestamp() // 3600)
 
 
 class WindowedCounts:
@@ -68,11 +70,12 @@ class WindowedCounts:
         self.spark = spark
         self.path = path
         self.size = size
+        self.size_delta = timedelta(seconds=duration_seconds(size))
         self.lateness = timedelta(seconds=lateness_seconds)
         self.emit = emit
-        # Progress of the last batch this object recorded; after a restart
-        # it is read back from the progress table instead.
-        self._last: tuple[int, datetime | None, datetime | None] | None = None
+        # batch id -> (newest arrival, closing bound, first hour, last hour);
+        # read back from the progress files after a restart.
+        self._progress: dict[int, tuple] | None = None
 
     @property
     def deltas(self) -> str:
@@ -87,79 +90,77 @@ class WindowedCounts:
         folder = jvm.org.apache.hadoop.fs.Path(self.progress)
         return jvm, folder, folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
 
+    def _load(self) -> dict[int, tuple]:
+        if self._progress is None:
+            self._progress = {}
+            jvm, folder, fs = self._fs()
+            if fs.exists(folder):
+                for st in fs.listStatus(folder):
+                    name = st.getPath().getName()
+                    if not name.isdigit():
+                        continue
+                    stream = fs.open(st.getPath())
+                    try:
+                        text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+                    finally:
+                        stream.close()
+                    newest, until, lo, hi = text.split(",")
+                    self._progress[int(name)] = (
+                        _from_micros(newest),
+                        _from_micros(until),
+                        int(lo) if lo else None,
+                        int(hi) if hi else None,
+                    )
+        return self._progress
+
     def _previous(self, batch_id: int) -> tuple[datetime | None, datetime | None]:
         """Newest arrival seen and the closing bound, as of the batches before ``batch_id``."""
-        if self._last is not None and self._last[0] == batch_id - 1:
-            return self._last[1], self._last[2]
-        jvm, folder, fs = self._fs()
-        if not fs.exists(folder):
+        earlier = [i for i in self._load() if i < batch_id]
+        if not earlier:
             return None, None
-        ids = [int(st.getPath().getName()) for st in fs.listStatus(folder) if st.getPath().getName().isdigit()]
-        ids = [i for i in ids if i < batch_id]
-        if not ids:
-            return None, None
-        stream = fs.open(jvm.org.apache.hadoop.fs.Path(f"{self.progress}/{max(ids)}"))
-        try:
-            text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        finally:
-            stream.close()
-        return tuple(_from_micros(v) for v in text.split(","))
+        newest, until, _, _ = self._progress[max(earlier)]
+        return newest, until
 
-    def _record(self, batch_id: int, newest: datetime | None, until: datetime | None) -> None:
-        """Store a batch's progress: a two-value file, rewritten whole if the batch is replayed."""
+    def _record(self, batch_id: int, newest, until, lo: int | None, hi: int | None) -> None:
+        """Store a batch's progress: a small file, rewritten whole if the batch is replayed."""
         jvm, _, fs = self._fs()
         out = fs.create(jvm.org.apache.hadoop.fs.Path(f"{self.progress}/{batch_id}"), True)
         try:
-            out.write(f"{_to_micros(newest)},{_to_micros(until)}".encode())
+            text = f"{_to_micros(newest)},{_to_micros(until)},{'' if lo is None else lo},{'' if hi is None else hi}"
+            out.write(text.encode())
         finally:
             out.close()
-        self._last = (batch_id, newest, until)
-
-    def _hours(self, lower: datetime | None, upper: datetime | None) -> list[str]:
-        """Hour folders of the delta table that may hold windows ending in (lower, upper]."""
-        jvm = self.spark.sparkContext._jvm
-        folder = jvm.org.apache.hadoop.fs.Path(self.deltas)
-        fs = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(folder):
-            return []
-        # A window ending after ``lower`` starts at most one window (up to a day) earlier.
-        low = (lower - timedelta(days=1)).strftime("%Y-%m-%d-%H") if lower is not None else None
-        high = upper.strftime("%Y-%m-%d-%H") if upper is not None else None
-        hours = []
-        for st in fs.listStatus(folder):
-            name = st.getPath().getName()
-            if not name.startswith("_hour="):
-                continue
-            hour = name[len("_hour=") :]
-            if (low is None or hour >= low) and (high is None or hour <= high):
-                hours.append(f"{self.deltas}/{name}")
-        return hours
+        self._load()[batch_id] = (newest, until, lo, hi)
 
     def _closed(self, lower: datetime | None, upper: datetime | None) -> DataFrame:
-        paths = self._hours(lower, upper)
-        if not paths:
+        """Summed counts of the windows ending in (lower, upper]."""
+        low = _hour_of(lower - self.size_delta) if lower is not None else None
+        high = _hour_of(upper) if upper is not None else None
+        folders = [
+            f"{self.deltas}/{BATCH}={b}"
+            for b, (_, _, lo, hi) in sorted(self._load().items())
+            if lo is not None and (low is None or hi >= low) and (high is None or lo <= high)
+        ]
+        if not folders:
             df = self.spark.createDataFrame([], DELTA_SCHEMA)
         else:
-            df = self.spark.read.schema(DELTA_SCHEMA).option("basePath", self.deltas).parquet(*paths)
-        if lower is not None:
-            df = df.where(F.col("window_end") > F.lit(lower))
-        if upper is not None:
-            df = df.where(F.col("window_end") <= F.lit(upper))
+            schema = T.StructType(DELTA_SCHEMA.fields + [T.StructField(BATCH, T.LongType())])
+            df = self.spark.read.schema(schema).option("basePath", self.deltas).parquet(*folders)
+        if low is not None:
+            df = df.where((F.col("_hour") >= low) & (F.col("window_end") > F.lit(lower)))
+        if high is not None:
+            df = df.where((F.col("_hour") <= high) & (F.col("window_end") <= F.lit(upper)))
         return df.groupBy("window_start", "window_end", "event_type").agg(F.sum("count").cast("bigint").alias("count"))
 
-    def add(self, typed: DataFrame, batch_max: datetime | None, batch_id: int) -> None:
-        """Record a batch: ``typed`` holds its typed records, ``batch_max`` its newest arrival."""
-        deltas = count_by_window_and_type(typed, self.size).select(
-            "*", _hour("window_start").alias("_hour"), F.lit(batch_id).cast("bigint").alias(BATCH)
-        )
-        # Hour-first folders, replaced per (hour, batch): a replayed batch
-        # rewrites its own folders, and closing windows reads only their hours.
-        (
-            deltas.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_hour", BATCH)
-            .parquet(self.deltas)
+    def add(self, typed: DataFrame, arrivals: tuple[datetime | None, datetime | None], batch_id: int) -> None:
+        """Record a batch: ``typed`` holds its typed records, ``arrivals`` its oldest and newest arrival."""
+        deltas = count_by_window_and_type(typed, self.size).withColumn(
+            "_hour", F.floor(F.unix_seconds("window_start") / 3600).cast("bigint")
         )
+        deltas.write.mode("overwrite").partitionBy("_hour").parquet(f"{self.deltas}/{BATCH}={batch_id}")
+        oldest, batch_max = arrivals
+        lo = _hour_of(oldest - self.size_delta) if oldest is not None else None
+        hi = _hour_of(batch_max) if batch_max is not None else None
         max_seen, until = self._previous(batch_id)
         new_until = max_seen - self.lateness if max_seen is not None else until
         if new_until is not None and (until is None or new_until > until):
@@ -167,7 +168,7 @@ class WindowedCounts:
         else:
             new_until = until
         newest = max([t for t in (max_seen, batch_max) if t is not None], default=None)
-        self._record(batch_id, newest, new_until)
+        self._record(batch_id, newest, new_until, lo, hi)
 
     def finish(self) -> None:
         """Emit every window not yet emitted; call only when the input has ended."""
@@ -175,8 +176,10 @@ class WindowedCounts:
         self.emit(self._closed(until, None), FINAL_BATCH)
 
 
-def batch_max_arrival(batch: DataFrame) -> datetime | None:
-    return batch.agg(F.max("arrival_ts")).first()[0]
+def batch_arrivals(batch: DataFrame) -> tuple[datetime | None, datetime | None]:
+    """Oldest and newest arrival of a micro-batch, in one pass."""
+    row = batch.agg(F.min("arrival_ts"), F.max("arrival_ts")).first()
+    return row[0], row[1]
 
 
-__all__ = ["BATCH", "FINAL_BATCH", "WindowedCounts", "batch_max_arrival"]
+__all__ = ["BATCH", "FINAL_BATCH", "WindowedCounts", "batch_arrivals"]
