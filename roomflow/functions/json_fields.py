@@ -83,8 +83,10 @@ def as_string(v: Column) -> Column:
 def as_id_text(v: Column) -> Column:
     """A user id: JSON strings exactly, JSON integers as digits, else NULL."""
     k = kind(v)
+    # Integers beyond 64 bits parse as decimals of scale 0.
+    whole_decimal = k.startswith("DECIMAL(") & k.endswith(",0)")
     return F.when(k == "STRING", v.cast("string")).when(
-        k.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | (k == "DECIMAL(20,0)"), v.cast("string")
+        k.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | whole_decimal, v.cast("string")
     )
 
 

@@ -93,6 +93,8 @@ def test_decode_both_shapes(spark):
         '{"userId":7,"eventType":"like","timestamp":"1704067203000"}',
         '{"user_id":"u2","event_type":"like","value":3000000000,"ts":1.5}',
         '{"eventType":"send_gift","data":{"giftId":5,"value":"10"}}',
+        '{"userId":1234567890123456789012345,"eventType":"like"}',
+        '{"userId":7.5,"eventType":"like"}',
     ]
     rows = {r["seq"]: r for r in events.decode(raw_rows(spark, payloads)).collect()}
     assert rows[1]["shape"] == "browser" and rows[1]["text"] == "hi é"
@@ -103,3 +105,5 @@ def test_decode_both_shapes(spark):
     assert rows[4]["user_id"] == "7" and rows[4]["event_ts"] is None
     assert rows[5]["amount"] is None and rows[5]["event_ts"] is None
     assert rows[6]["gift_id"] is None and rows[6]["amount"] is None and rows[6]["user_id"] is None
+    assert rows[7]["user_id"] == "1234567890123456789012345"
+    assert rows[8]["user_id"] is None
