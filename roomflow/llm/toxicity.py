@@ -28,11 +28,13 @@ from roomflow.llm.workspace import Workspace
 MAX_LABELLED = 20_000
 PREFIXES = range(3, 9)
 PRIOR_DOCUMENTS = 20.0
-MIN_TOXIC_DOCUMENTS = 3
+MIN_TOXIC_DOCUMENTS = 5
 MIN_LOG_ODDS = 1.0
 CONFIDENCE = 1.0
-OTHER_WORD = -0.25
+OTHER_WORD = -0.05
 SIGNIFICANT = 0.01
+# A word says nothing new when it was used at most this many words before.
+REPEAT_WORDS = 50
 
 _LETTERS = re.compile(r"[^\W\d_]+")
 _TERMS_AT_ONCE = 1_000_000
@@ -81,21 +83,20 @@ def _log_chance(expected: float) -> float:
     return math.log(max(-math.expm1(-expected), 1e-300))
 
 
-def segments(scores: Iterator[float], other: float = OTHER_WORD) -> tuple[list[tuple[int, int, float]], int]:
-    """All maximal scoring segments (first word, end, score) and the number of words.
+def segments(scores: np.ndarray, other: float = OTHER_WORD) -> list[tuple[int, int, float]]:
+    """All maximal scoring segments: first word, end, score.
 
     ``scores`` has a positive number per telling word and 0 for any other,
     which then counts ``other``. Linear in the number of words.
     """
-    values = np.fromiter(scores, float)
     # Candidates: first word, end, total before, total after, and the nearest
     # earlier candidate that starts from a lower total.
     found: list[tuple[int, int, float, float, int]] = []
     total, last = 0.0, 0
-    for at in np.flatnonzero(values).tolist():
+    for at in np.flatnonzero(scores).tolist():
         total += other * (at - last)
         first, before, last = at, total, at + 1
-        total += values[at]
+        total += scores[at]
         lower = len(found) - 1
         while True:
             while lower >= 0 and found[lower][2] >= before:
@@ -107,7 +108,7 @@ def segments(scores: Iterator[float], other: float = OTHER_WORD) -> tuple[list[t
             del found[lower:]
             lower = earlier
         found.append((first, last, before, total, lower))
-    return [(a, b, after - before) for a, b, before, after, _ in found], len(values)
+    return [(a, b, after - before) for a, b, before, after, _ in found]
 
 
 def _scored(model: ToxicityModel, texts: Iterator[str | None]) -> Iterator[tuple[list[tuple[int, int, float]], int]]:
@@ -118,7 +119,13 @@ def _scored(model: ToxicityModel, texts: Iterator[str | None]) -> Iterator[tuple
             known.clear()
         for word in set(words).difference(known):
             known[word] = model.word_score(word)
-        yield segments(map(known.__getitem__, words))
+        scores = np.fromiter(map(known.__getitem__, words), float, len(words))
+        used: dict[str, int] = {}
+        for at in np.flatnonzero(scores).tolist():
+            if at - used.get(words[at], -REPEAT_WORDS - 1) <= REPEAT_WORDS:
+                scores[at] = 0.0
+            used[words[at]] = at
+        yield segments(scores), len(words)
 
 
 def toxic_passages(text: Column, model: ToxicityModel) -> Column:
@@ -208,7 +215,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     for term, (clean, toxic) in rows.items():
         prior = PRIOR_DOCUMENTS * held.get(term, 0) / all_n
         a, b = toxic + prior, clean + prior
-        odds = math.log(a / (toxic_n + PRIOR_DOCUMENTS - a)) - math.log(b / (clean_n + PRIOR_DOCUMENTS - b))
+        odds = math.log(a / (toxic_n + PRIOR_DOCUMENTS)) - math.log(b / (clean_n + PRIOR_DOCUMENTS))
         low = odds - CONFIDENCE * math.sqrt(1 / a + 1 / b)
         if low > MIN_LOG_ODDS:
             log_odds[term] = low
