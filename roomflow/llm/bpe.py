@@ -1,8 +1,8 @@
 """Byte-pair encoding of whole texts, long ones in parallel pieces.
 
-Text before white space never shares a token with it, so a text is encoded
-chunk by chunk and frequent chunks are looked up. A long text is cut into
-pieces that Spark encodes in parallel. Where a stretch without any boundary is
+Text before white space never shares a token with it, so a long text is cut
+there into pieces that Spark encodes in parallel. Where a stretch without any
+boundary is
 itself long, it is halved until it fits; neighbouring halves are then joined in
 a tree, re-encoding a growing window around each join until its tokens fit the
 tokens on both sides exactly.
@@ -10,6 +10,7 @@ tokens on both sides exactly.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from collections.abc import Iterator
@@ -22,70 +23,90 @@ from pyspark.sql import functions as F
 
 # Texts of more characters are cut into pieces of at most this many.
 PIECE_CHARS = 1 << 15
-_CHUNKS_KEPT = 200_000
 _ID = np.dtype("<u4")
 # Unicode white space; a chunk is some of it and what follows up to the next.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+# How byte-level BPE splits text before it merges bytes.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _CHUNK = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
 
+def _symbols() -> dict[str, int]:
+    """The bytes that the characters of a byte-level vocabulary stand for.
+
+    Visible Latin-1 characters stand for themselves; the other bytes, in
+    order, for the characters from U+0100 on.
+    """
+    visible = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = [b for b in range(256) if b not in visible]
+    return {chr(b): b for b in visible} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
 class Encoder:
     """A byte-level BPE tokenizer given as the tokenizers library's JSON.
 
-    Token ids are bytes: little-endian unsigned 32-bit integers.
+    The ids are those of that library; tiktoken finds them faster. Its merges
+    go by token id, so ids must follow the order of merges. Token ids are bytes: little-endian unsigned 32-bit integers.
     """
 
     def __init__(self, tokenizer_json: str, piece_chars: int = PIECE_CHARS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs the tasks in parallel
+        import tiktoken
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.added = re.compile(f"({'|'.join(sorted(added, key=len, reverse=True))})") if added else None
+        model, added = json.loads(tokenizer_json)["model"], {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
+        merged = [model["vocab"]["".join(m if isinstance(m, list) else m.split(" "))] for m in model["merges"]]
+        if merged != sorted(merged):
+            raise ValueError("the tokenizer's ids do not follow its merges")
+        symbols = _symbols()
+        ranks = {bytes(symbols[c] for c in token): i for token, i in model["vocab"].items() if token not in added}
+        self.fast = tiktoken.Encoding("byte-level", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens=added)
+        self.added = re.compile(f"({'|'.join(sorted(map(re.escape, added), key=len, reverse=True))})") if added else None
         self.piece_chars = piece_chars
-        self.known: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
-        chunks = _CHUNK.findall(text)
-        if len(self.known) > _CHUNKS_KEPT:
-            self.known.clear()
-        new = list(set(chunks).difference(self.known))
-        for chunk, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.known[chunk] = np.array(found.ids, _ID).tobytes()
-        return b"".join(map(self.known.__getitem__, chunks))
+        return self.fast.encode_to_numpy(text, allowed_special="all").astype(_ID, copy=False).tobytes()
 
     def decode(self, ids: bytes) -> str:
-        return self.tokenizer.decode(np.frombuffer(ids, _ID).tolist(), skip_special_tokens=False)
+        return self.fast.decode(np.frombuffer(ids, _ID).tolist(), errors="replace")
 
     def pieces(self, text: str) -> list[tuple[str, bool]]:
         """The text in pieces, each with whether it continues an unsplit stretch of the one before."""
         found: list[tuple[str, bool]] = []
         gathered: list[str] = []
         size = 0
-        for part in self._unsplit(text):
-            if size + len(part) > self.piece_chars and gathered:
+
+        def end_piece() -> None:
+            nonlocal size
+            if gathered:
                 found.append(("".join(gathered), False))
-                gathered, size = [], 0
-            if len(part) > self.piece_chars:
-                found += [(half, i > 0) for i, half in enumerate(self._halves(part))]
-            else:
-                gathered.append(part)
-                size += len(part)
-        return found + ([("".join(gathered), False)] if gathered else [])
+            gathered.clear()
+            size = 0
 
-    def _unsplit(self, text: str) -> Iterator[str]:
-        """Parts that the tokenizer encodes independently; only long chunks are looked into."""
         for chunk in _CHUNK.findall(text):
-            if len(chunk) <= self.piece_chars:
-                yield chunk
-                continue
-            for part in self.added.split(chunk) if self.added else [chunk]:
-                if self.added and self.added.fullmatch(part):
-                    yield part
-                elif part:
-                    yield from (part[a:b] for _, (a, b) in self.tokenizer.pre_tokenizer.pre_tokenize_str(part))
+            for part, alone in [(chunk, False)] if len(chunk) <= self.piece_chars else self._parts(chunk):
+                if alone or size + len(part) > self.piece_chars:
+                    end_piece()
+                if alone:
+                    found += [(half, i > 0) for i, half in enumerate(self._halves(part))]
+                else:
+                    gathered.append(part)
+                    size += len(part)
+        end_piece()
+        return found
+
+    def _parts(self, chunk: str) -> Iterator[tuple[str, bool]]:
+        """A long chunk in the parts within which bytes are merged, and whether each must be a piece of its own.
+
+        White space is: next to other white space it would be split elsewhere.
+        """
+        for section in self.added.split(chunk) if self.added else [chunk]:
+            if self.added and self.added.fullmatch(section):
+                yield section, False
+            elif section:
+                for _, (a, b) in self.tokenizer.pre_tokenizer.pre_tokenize_str(section):
+                    yield section[a:b], b - a > self.piece_chars or section[a:b].isspace()
 
     def _halves(self, stretch: str) -> list[str]:
         if len(stretch) <= self.piece_chars:
