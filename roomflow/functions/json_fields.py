@@ -83,8 +83,8 @@ def as_string(v: Column) -> Column:
 def as_id_text(v: Column) -> Column:
     """A user id: JSON strings exactly, JSON integers as digits, else NULL."""
     k = kind(v)
-    # Integers beyond 64 bits parse as decimals of scale 0.
-    whole_decimal = k.startswith("DECIMAL(") & k.endswith(",0)")
+    # Integers beyond 64 bits parse as decimals of scale 0 with 19 digits or more.
+    whole_decimal = k.rlike(r"^DECIMAL\((19|[23][0-9]),0\)$")
     return F.when(k == "STRING", v.cast("string")).when(
         k.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | whole_decimal, v.cast("string")
     )
@@ -113,7 +113,7 @@ def _truncated(text: Column) -> Column:
     return F.coalesce(
         text.try_cast("bigint"),
         F.when(plain, F.regexp_extract(text, r"[-+]?[0-9]+", 0).try_cast("bigint")),
-        text.try_cast("double").try_cast("bigint"),
+        F.when(text.rlike(r"^\s*[-+]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][-+]?[0-9]+)?\s*$"), text.try_cast("double").try_cast("bigint")),
     )
 
 

@@ -16,7 +16,7 @@ JS_TRIM_CHARS = (
     r"\t\n\x{0B}\f\r \x{00A0}\x{1680}\x{2000}-\x{200A}"
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}\x{FEFF}"
 )
-_JS_TRIM = rf"^[{JS_TRIM_CHARS}]+|[{JS_TRIM_CHARS}]+$"
+_JS_TRIM = rf"^[{JS_TRIM_CHARS}]+|[{JS_TRIM_CHARS}]+\z"
 
 
 def is_blank(value: Column) -> Column:

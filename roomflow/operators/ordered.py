@@ -21,6 +21,7 @@ the lineage is cut, so a lost executor does not rerun the shuffle and scan.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -132,7 +133,9 @@ def previous_in_group(
             same = keys.eq(keys.shift(1))
             pdf = pdf.copy()
             for p, c in zip(prev_names, value_cols):
-                pdf[p] = pdf[c].shift(1).where(same, None)
+                # Nullable integers keep all 64 bits where there is no previous row.
+                values = pdf[c].astype("Int64") if pd.api.types.is_integer_dtype(pdf[c]) else pdf[c]
+                pdf[p] = values.shift(1).where(same, None)
             if last_key is not None and keys.iloc[0] == last_key:
                 for p, v in zip(prev_names, last_vals):
                     pdf.loc[pdf.index[0], p] = v

@@ -1,8 +1,8 @@
 """Batch jobs over the stored tables, one function per report.
 
 Every function takes ``(spark, base)``, where ``base`` is the folder holding
-the room's parquet tables, and returns a lazy DataFrame. They read whole
-tables; copies of a record (same ``seq``) are dropped after each job has
+the room's parquet tables, and returns a DataFrame; the ordered reports and
+``split_rejects`` run jobs while they build it. They read whole tables; copies of a record (same ``seq``) are dropped after each job has
 narrowed the rows to the columns it needs, so the de-duplicating shuffle moves
 a few small columns rather than raw payloads.
 """
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from roomflow.functions import KNOWN_TYPES
 from roomflow.operators import audience, codecs, events, feeds, quality, rankings, totals, windows
+from roomflow.session import run_dir
 from roomflow.sources import tables
 from roomflow.sources.tables import one_per_seq
 
@@ -33,8 +34,10 @@ def typed_records(spark: SparkSession, base: str, rule: str = "main") -> DataFra
     return one_per_seq(events.extract_types(raw_events(spark, base), rule))
 
 
-def decoded_records(spark: SparkSession, base: str) -> DataFrame:
-    return one_per_seq(events.decode(raw_events(spark, base)))
+def decoded_records(spark: SparkSession, base: str, *columns: str) -> DataFrame:
+    """Decoded events, one per record; with ``columns``, only these and ``seq``."""
+    decoded = events.decode(raw_events(spark, base))
+    return one_per_seq(decoded.select("seq", *columns) if columns else decoded)
 
 
 def browser_records(spark: SparkSession, base: str) -> DataFrame:
@@ -50,7 +53,7 @@ def presence_records(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stats_messages(spark: SparkSession, base: str) -> DataFrame:
-    return one_per_seq(totals.decode_window_stats(tables.spread(tables.agg_messages(spark, base))))
+    return one_per_seq(totals.decode_window_stats(tables.agg_messages(spark, base)))
 
 
 # -- payload rules ----------------------------------------------------------------
@@ -61,7 +64,10 @@ def drop_blank(spark: SparkSession, base: str) -> DataFrame:
 
 
 def split_rejects(spark: SparkSession, base: str) -> DataFrame:
-    return one_per_seq(events.split_rejects(raw_events(spark, base))).select("seq", "status", "event_type", "value")
+    """Every record with its status; those that are not ok are also written to a reject table."""
+    labelled = one_per_seq(events.split_rejects(raw_events(spark, base))).select("seq", "status", "event_type", "value")
+    labelled.where(F.col("status") != "ok").select("seq", "status", "value").write.parquet(f"{run_dir(spark, 'rejects')}/rejects")
+    return labelled
 
 
 def _pairs(df: DataFrame, key: str) -> DataFrame:
@@ -101,7 +107,7 @@ def viewer_feed(spark: SparkSession, base: str, viewer: str = feeds.DEFAULT_VIEW
 
 
 def extract_comment_content(spark: SparkSession, base: str) -> DataFrame:
-    out = codecs.overlay_content(tables.spread(tables.overlay_requests(spark, base)))
+    out = codecs.overlay_content(tables.overlay_requests(spark, base))
     return one_per_seq(out.select("seq", "status", "content"))
 
 
@@ -125,7 +131,7 @@ def hourly_stats(spark: SparkSession, base: str) -> DataFrame:
 
 
 def event_time_minute_counts(spark: SparkSession, base: str, size: str = MINUTE_WINDOW) -> DataFrame:
-    decoded = decoded_records(spark, base).where(F.col("event_ts").isNotNull())
+    decoded = decoded_records(spark, base, "event_ts", "event_type").where(F.col("event_ts").isNotNull())
     return windows.count_by_window_and_type(decoded, size, time_col="event_ts")
 
 
@@ -192,7 +198,7 @@ def count_by_user(spark: SparkSession, base: str) -> DataFrame:
 
 
 def count_by_user_and_type(spark: SparkSession, base: str) -> DataFrame:
-    decoded = decoded_records(spark, base).where(F.col("user_id").isNotNull())
+    decoded = decoded_records(spark, base, "user_id", "event_type").where(F.col("user_id").isNotNull())
     return rankings.count_by(decoded, "user_id", "event_type")
 
 
@@ -223,11 +229,11 @@ def gift_value_by_minute(spark: SparkSession, base: str, size: str = MINUTE_WIND
 
 
 def top_active_users(spark: SparkSession, base: str, k: int = rankings.TOP_K) -> DataFrame:
-    return rankings.top_active_users(decoded_records(spark, base), k)
+    return rankings.top_active_users(decoded_records(spark, base, "user_id"), k)
 
 
 def heavy_hitter_users(spark: SparkSession, base: str) -> DataFrame:
-    return rankings.heavy_hitter_users(decoded_records(spark, base))
+    return rankings.heavy_hitter_users(decoded_records(spark, base, "user_id"))
 
 
 # -- audience ---------------------------------------------------------------------
@@ -259,7 +265,7 @@ def _browser_active(decoded: DataFrame) -> DataFrame:
 
 
 def viewers_per_minute(spark: SparkSession, base: str) -> DataFrame:
-    return audience.viewers_per_minute(_browser_active(decoded_records(spark, base)))
+    return audience.viewers_per_minute(_browser_active(decoded_records(spark, base, "arrival_ts", "shape", "user_id")))
 
 
 def approx_viewers_per_minute(spark: SparkSession, base: str) -> DataFrame:
@@ -294,7 +300,7 @@ def latest_comments(spark: SparkSession, base: str, n: int = feeds.LATEST_COMMEN
 def stream_duration(spark: SparkSession, base: str) -> DataFrame:
     # min and max are unchanged by exact copies, and need no parsing: read the
     # table as stored.
-    return quality.stream_duration(tables.live_events(spark, base, parallel=False))
+    return quality.stream_duration(tables.live_events(spark, base))
 
 
 def reject_rate_by_hour(spark: SparkSession, base: str) -> DataFrame:
@@ -307,7 +313,7 @@ def sample_raw_events(spark: SparkSession, base: str, fraction: float = 0.01, se
 
 
 def arrival_lag_quantiles(spark: SparkSession, base: str) -> DataFrame:
-    return quality.arrival_lag_quantiles(decoded_records(spark, base))
+    return quality.arrival_lag_quantiles(decoded_records(spark, base, "shape", "arrival_ts", "event_ts"))
 
 
 def encode_events(spark: SparkSession, base: str) -> DataFrame:

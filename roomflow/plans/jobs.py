@@ -15,21 +15,16 @@ from roomflow.plans import batch
 from roomflow.session import run_dir
 from roomflow.sinks import jdbc, text_archive
 from roomflow.sources import tables
-from roomflow.sources.topics import publish, read_topic_table
+from roomflow.sources.topics import files_for, publish, read_topic_table
 from roomflow.streaming import jobs as stream_jobs
 
-# Segments a stored table is published in, and read one per micro-batch, so
-# every job runs over several batches.
-SEGMENTS = 4
+# Micro-batches that a stored table is read in, about.
+BATCHES = 4
 
 
-def load_topic(df: DataFrame, state: str, name: str, segments: int = SEGMENTS) -> str:
-    """Publish a stored table, copies included, as a topic.
-
-    A broker stamps records as they arrive, so a topic holds them in
-    ``arrival_ts`` order; the stored table's file order only approximates it.
-    """
-    return publish(df, f"{state}/{name}", segments, ["arrival_ts", "seq"])
+def load_topic(df: DataFrame, state: str, name: str) -> str:
+    """Publish a stored table, copies included, as a topic, in the order of its files."""
+    return publish(df, f"{state}/{name}", BATCHES)
 
 
 def derby_url(state: str) -> str:
@@ -39,26 +34,26 @@ def derby_url(state: str) -> str:
 
 def live_stats_job(spark: SparkSession, base: str) -> DataFrame:
     state = run_dir(spark, "live-stats")
-    topic = load_topic(tables.live_events(spark, base, parallel=False), state, "live-events")
-    return stream_jobs.live_stats(spark, topic, state, segments_per_batch=1)
+    topic = load_topic(tables.live_events(spark, base), state, "live-events")
+    return stream_jobs.live_stats(spark, topic, state, files_per_batch=files_for(spark, topic, BATCHES))
 
 
 def dashboard_totals_job(spark: SparkSession, base: str) -> DataFrame:
     state = run_dir(spark, "dashboard-totals")
     topic = load_topic(tables.agg_messages(spark, base), state, "live-events-agg")
-    return stream_jobs.dashboard_totals(spark, topic, state, segments_per_batch=1)
+    return stream_jobs.dashboard_totals(spark, topic, state, files_per_batch=files_for(spark, topic, BATCHES))
 
 
 def minute_counts_job(spark: SparkSession, base: str) -> DataFrame:
     state = run_dir(spark, "minute-counts")
-    topic = load_topic(tables.live_events(spark, base, parallel=False), state, "live-events")
-    return stream_jobs.minute_counts(spark, topic, state, segments_per_batch=1)
+    topic = load_topic(tables.live_events(spark, base), state, "live-events")
+    return stream_jobs.minute_counts(spark, topic, state, files_per_batch=files_for(spark, topic, BATCHES))
 
 
 def forward_type_lines_job(spark: SparkSession, base: str) -> DataFrame:
     state = run_dir(spark, "forward-lines")
-    topic = load_topic(tables.live_events(spark, base, parallel=False), state, "live-events")
-    return stream_jobs.forward_type_lines(spark, topic, state, segments_per_batch=1)
+    topic = load_topic(tables.live_events(spark, base), state, "live-events")
+    return stream_jobs.forward_type_lines(spark, topic, state, files_per_batch=files_for(spark, topic, BATCHES))
 
 
 def _seed_counter_table(spark: SparkSession, base: str, url: str, table: str) -> None:
@@ -69,40 +64,40 @@ def counts_to_db_job(spark: SparkSession, base: str) -> DataFrame:
     state = run_dir(spark, "counts-to-db")
     url = derby_url(state)
     _seed_counter_table(spark, base, url, "EVENT_COUNTS")
-    topic = load_topic(tables.live_events(spark, base, parallel=False), state, "live-events")
-    return stream_jobs.counts_to_db(spark, topic, state, url, "EVENT_COUNTS", segments_per_batch=1)
+    topic = load_topic(tables.live_events(spark, base), state, "live-events")
+    return stream_jobs.counts_to_db(spark, topic, state, url, "EVENT_COUNTS", files_per_batch=files_for(spark, topic, BATCHES))
 
 
 def tail_topic_job(spark: SparkSession, base: str) -> DataFrame:
     state = run_dir(spark, "tail")
-    topic = load_topic(tables.live_events(spark, base, parallel=False), state, "live-events")
-    return stream_jobs.tail(spark, topic, state, segments_per_batch=1)
+    topic = load_topic(tables.live_events(spark, base), state, "live-events")
+    return stream_jobs.tail(spark, topic, state, files_per_batch=files_for(spark, topic, BATCHES))
 
 
 def fan_out_job(spark: SparkSession, base: str) -> DataFrame:
     state = run_dir(spark, "fan-out")
-    topic = load_topic(tables.live_events(spark, base, parallel=False), state, "live-events")
-    return stream_jobs.fan_out(spark, topic, state, segments_per_batch=1)
+    topic = load_topic(tables.live_events(spark, base), state, "live-events")
+    return stream_jobs.fan_out(spark, topic, state, files_per_batch=files_for(spark, topic, BATCHES))
 
 
 def overlay_comment_job(spark: SparkSession, base: str) -> DataFrame:
     state = run_dir(spark, "overlay")
     topic = load_topic(tables.overlay_requests(spark, base), state, "overlay-requests")
-    return stream_jobs.overlay_comments(spark, topic, state, segments_per_batch=1)
+    return stream_jobs.overlay_comments(spark, topic, state, files_per_batch=files_for(spark, topic, BATCHES))
 
 
 def publish_raw_events(spark: SparkSession, base: str) -> DataFrame:
     """Publish each payload once, unchanged, and read the topic back."""
     state = run_dir(spark, "publish")
-    payloads = tables.one_per_seq(tables.live_events(spark, base, parallel=False))
+    payloads = tables.one_per_seq(tables.live_events(spark, base))
     topic = load_topic(payloads, state, "live-events")
-    return read_topic_table(spark, topic).select("seq", "value")
+    return read_topic_table(spark, topic).dropDuplicates(["seq"]).select("seq", "value")
 
 
 def source_replay(spark: SparkSession, base: str) -> DataFrame:
     state = run_dir(spark, "replay")
-    topic = load_topic(tables.live_events(spark, base, parallel=False), state, "live-events")
-    return stream_jobs.replay(spark, topic, state, segments_per_batch=1)
+    topic = load_topic(tables.live_events(spark, base), state, "live-events")
+    return stream_jobs.replay(spark, topic, state, files_per_batch=files_for(spark, topic, BATCHES))
 
 
 def sink_topic(spark: SparkSession, base: str) -> DataFrame:
@@ -116,8 +111,8 @@ def sink_topic(spark: SparkSession, base: str) -> DataFrame:
 
 def sink_rolling_text(spark: SparkSession, base: str) -> DataFrame:
     state = run_dir(spark, "archive")
-    topic = load_topic(tables.live_events(spark, base, parallel=False), state, "live-events")
-    return stream_jobs.archive_text(spark, topic, state, text_archive.STANDARD, segments_per_batch=1)
+    topic = load_topic(tables.live_events(spark, base), state, "live-events")
+    return stream_jobs.archive_text(spark, topic, state, text_archive.STANDARD, files_per_batch=files_for(spark, topic, BATCHES))
 
 
 def sink_jdbc_append(spark: SparkSession, base: str) -> DataFrame:
@@ -125,41 +120,39 @@ def sink_jdbc_append(spark: SparkSession, base: str) -> DataFrame:
     url = derby_url(state)
     empty = spark.createDataFrame([], "event_type STRING, count BIGINT")
     jdbc.write_table(empty, url, "TEST_EVENT_AGGREGATION")
-    topic = load_topic(tables.live_events(spark, base, parallel=False), state, "live-events")
-    return stream_jobs.minute_counts_to_db(
-        spark, topic, state, url, "TEST_EVENT_AGGREGATION", "append", segments_per_batch=1
-    )
+    topic = load_topic(tables.live_events(spark, base), state, "live-events")
+    return stream_jobs.minute_counts_to_table(spark, topic, state, url, "TEST_EVENT_AGGREGATION", files_per_batch=files_for(spark, topic, BATCHES))
 
 
 def sink_jdbc_upsert_add(spark: SparkSession, base: str) -> DataFrame:
     state = run_dir(spark, "jdbc-upsert")
     url = derby_url(state)
     _seed_counter_table(spark, base, url, "EVENT_COUNTS")
-    topic = load_topic(tables.live_events(spark, base, parallel=False), state, "live-events")
-    return stream_jobs.minute_counts_to_db(spark, topic, state, url, "EVENT_COUNTS", "upsert_add", segments_per_batch=1)
+    topic = load_topic(tables.live_events(spark, base), state, "live-events")
+    return stream_jobs.minute_counts_added(spark, topic, state, url, "EVENT_COUNTS", files_per_batch=files_for(spark, topic, BATCHES))
 
 
 def sink_console(spark: SparkSession, base: str, label: str = "live-events") -> DataFrame:
     """Print the raw stream with a stage label; returns the printed rows."""
     state = run_dir(spark, "console")
-    topic = load_topic(tables.live_events(spark, base, parallel=False), state, "live-events")
-    printed = stream_jobs.tail(spark, topic, state, label=label, segments_per_batch=1)
+    topic = load_topic(tables.live_events(spark, base), state, "live-events")
+    printed = stream_jobs.tail(spark, topic, state, label=label, files_per_batch=files_for(spark, topic, BATCHES))
     return printed.select(F.lit(label).alias("label"), "seq", "arrival_ts", "value")
 
 
 def stamp_arrival_time(spark: SparkSession, base: str) -> DataFrame:
     state = run_dir(spark, "stamp")
-    topic = load_topic(tables.live_events(spark, base, parallel=False), state, "live-events")
-    return stream_jobs.stamp_arrival_time(spark, topic, state, segments_per_batch=1)
+    topic = load_topic(tables.live_events(spark, base), state, "live-events")
+    return stream_jobs.stamp_arrival_time(spark, topic, state, files_per_batch=files_for(spark, topic, BATCHES))
 
 
 def watermarked_minute_counts(spark: SparkSession, base: str) -> DataFrame:
     state = run_dir(spark, "watermarked")
-    topic = load_topic(tables.live_events(spark, base, parallel=False), state, "live-events")
-    return stream_jobs.watermarked_minute_counts(spark, topic, state, segments_per_batch=1)
+    topic = load_topic(tables.live_events(spark, base), state, "live-events")
+    return stream_jobs.watermarked_minute_counts(spark, topic, state, files_per_batch=files_for(spark, topic, BATCHES))
 
 
 def live_stats_wall_clock(spark: SparkSession, base: str) -> DataFrame:
     state = run_dir(spark, "wall-clock")
-    topic = load_topic(tables.live_events(spark, base, parallel=False), state, "live-events")
-    return stream_jobs.wall_clock_stats(spark, topic, state, segments_per_batch=1)
+    topic = load_topic(tables.live_events(spark, base), state, "live-events")
+    return stream_jobs.wall_clock_stats(spark, topic, state, files_per_batch=files_for(spark, topic, BATCHES))

@@ -1,7 +1,7 @@
 """Topics: append-only record logs read as streams.
 
 A topic is either a Kafka topic (``kafka://host:port/topic``) or a folder of
-parquet files in the shared file system, each file one appended segment. Both
+parquet files in the shared file system, appended by every write. Both
 carry the record id ``seq`` with every record, so a consumer can recognise a
 re-delivered record, and both are read as Structured Streaming sources whose
 position is stored in the query's checkpoint.
@@ -46,11 +46,11 @@ def _kafka_parts(topic: str) -> tuple[str, str]:
     return servers, name
 
 
-def publish(df: DataFrame, topic: str, segments: int = 1, order_cols: list[str] | None = None) -> str:
-    """Append a table's rows to a topic, in order.
+def publish(df: DataFrame, topic: str, files: int = 1) -> str:
+    """Append a table's rows to a topic.
 
-    For a folder topic the rows are written as ``segments`` new files in the
-    order of ``order_cols`` (file order when not given); for Kafka each row
+    For a folder topic every task writes its own rows, in at least ``files``
+    new files altogether unless there are fewer rows; for Kafka each row
     becomes one keyless record whose ``seq`` travels in a header.
     """
     if topic.startswith(_KAFKA):
@@ -65,30 +65,29 @@ def publish(df: DataFrame, topic: str, segments: int = 1, order_cols: list[str]
             .save()
         )
         return topic
-    order = order_cols or ["_pos"]
-    positioned = df if order_cols else df.withColumn("_pos", F.monotonically_increasing_id())
-    ranged = positioned.repartitionByRange(segments, *order)
-    staged = ranged.withColumn("_segment", F.spark_partition_id()).persist()
-    try:
-        # Segments are appended one after another: a folder topic is read in
-        # the order its files were written.
-        for segment in range(segments):
-            part = staged.where(F.col("_segment") == segment).sortWithinPartitions(*order)
-            part.select(*df.columns).write.mode("append").parquet(topic)
-    finally:
-        staged.unpersist()
+    writer = df.write.mode("append")
+    if files > 1:
+        writer = writer.option("maxRecordsPerFile", max(1, -(-df.count() // files)))
+    writer.parquet(topic)
     return topic
 
 
+def files_for(spark: SparkSession, topic: str, batches: int) -> int:
+    """How many files of a folder topic to read at once to get through it in about ``batches`` batches."""
+    return max(1, len(spark.read.parquet(topic).inputFiles()) // batches)
+
+
 def read_topic(
     spark: SparkSession,
     topic: str,
     schema: T.StructType = RAW_SCHEMA,
-    segments_per_batch: int | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """A stream of the topic's records from the position stored in the checkpoint.
 
-    A query without a stored position starts at the earliest record.
+    A query without a stored position starts at the earliest record. For Kafka
+    the record's value is read by ``schema``: as text into a single payload
+    column, or else as JSON.
     """
     if topic.startswith(_KAFKA):
         servers, name = _kafka_parts(topic)
@@ -100,11 +99,17 @@ def read_topic(
             .option("includeHeaders", "true")
             .load()
         )
-        seq = F.expr("cast(cast(filter(headers, h -> h.key = 'seq')[0].value as string) as bigint)")
-        return raw.select(seq.alias("seq"), F.col("timestamp").alias("arrival_ts"), F.col("value").cast("string").alias("value"))
+        seq = F.expr("cast(cast(filter(headers, h -> h.key = 'seq')[0].value as string) as bigint)").alias("seq")
+        text, rest = F.col("value").cast("string"), [f for f in schema.fields if f.name not in ("seq", "arrival_ts")]
+        if len(rest) == 1:
+            payload = [text.alias(rest[0].name)]
+        else:
+            parsed = F.from_json(text, T.StructType(rest))
+            payload = [parsed[f.name].alias(f.name) for f in rest]
+        return raw.select(seq, F.col("timestamp").alias("arrival_ts"), *payload)
     reader = spark.readStream.schema(schema)
-    if segments_per_batch:
-        reader = reader.option("maxFilesPerTrigger", segments_per_batch)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(topic)
 
 

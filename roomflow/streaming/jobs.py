@@ -1,8 +1,8 @@
 """The room's streaming jobs, each a Structured Streaming query over a topic.
 
 Every job reads its topic from the position stored in its checkpoint (the
-earliest record on a first run), drops re-delivered records with a
-watermark-bounded de-duplication, and writes through ``foreachBatch`` to
+earliest record on a first run), drops re-delivered records by
+their id however late they come, and writes through ``foreachBatch`` to
 outputs keyed by batch id, so a micro-batch replayed after a failure rewrites
 its own output instead of adding to it. ``state`` is a folder in the cluster's
 shared file system holding the checkpoint and the job's tables.
@@ -19,22 +19,13 @@ from roomflow.operators import codecs, events, feeds, totals
 from roomflow.operators.ordered import running_sum
 from roomflow.operators.windows import maps_from_counts
 from roomflow.sinks import console, jdbc, text_archive
-from roomflow.sinks.versioned import BATCH, read_batches, read_last_batch, read_latest, write_batch
+from roomflow.sinks.versioned import BATCH, batch_ids, read_batches, read_last_batch, read_latest, write_batch
 from roomflow.sources.topics import OVERLAY_SCHEMA, PRESENCE_SCHEMA, RAW_SCHEMA, read_topic
-from roomflow.streaming.runtime import LATENESS, LATENESS_SECONDS, one_per_seq_stream, run
-from roomflow.functions.time import duration_seconds
-from roomflow.streaming.windowed import WindowedCounts, batch_arrivals
+from roomflow.streaming.runtime import one_per_seq_stream, run
 
 STATS_WINDOW = "2 seconds"
 MINUTE_WINDOW = "1 minute"
 
-MESSAGE_SCHEMA = T.StructType(
-    [
-        T.StructField("window_start", T.TimestampType()),
-        T.StructField("window_end", T.TimestampType()),
-        T.StructField("message", T.StringType()),
-    ]
-)
 REJECT_SCHEMA = T.StructType(
     [
         T.StructField("seq", T.LongType()),
@@ -54,56 +45,42 @@ COUNT_ROW_SCHEMA = T.StructType(
 TOTALS_SCHEMA = T.StructType([T.StructField(t, T.LongType()) for t in KNOWN_TYPES])
 
 
-def _raw_stream(spark: SparkSession, topic: str, segments_per_batch: int | None, lateness: str = LATENESS) -> DataFrame:
-    return one_per_seq_stream(read_topic(spark, topic, RAW_SCHEMA, segments_per_batch), lateness)
-
-
-def _seconds(lateness: str) -> int:
-    return duration_seconds(lateness)
+def _raw_stream(spark: SparkSession, topic: str, files_per_batch: int | None) -> DataFrame:
+    return one_per_seq_stream(read_topic(spark, topic, RAW_SCHEMA, files_per_batch))
 
 
 # -- statistics -------------------------------------------------------------------
 
 
-def live_stats(
-    spark: SparkSession,
-    topic: str,
-    state: str,
-    size: str = STATS_WINDOW,
-    lateness: str = LATENESS,
-    finish: bool = True,
-    segments_per_batch: int | None = None,
-) -> DataFrame:
-    """Raw topic to one statistics message per window; returns the statistics topic.
+def _window_counts(typed: DataFrame, size: str, state: str) -> DataFrame:
+    """Keep the count of every (window, type) of a stream, however late a record is.
 
-    Blank payloads are dropped before parsing, every record without a type
-    goes to ``state/rejects`` with its status and payload, and each window's
-    message is written once to ``state/stats-topic`` when the window closes.
+    Each batch writes the counts that it changed; the newest row of a window
+    and type is its full count so far.
     """
-    messages = f"{state}/stats-topic"
+    counts = typed.groupBy(F.window("arrival_ts", size).alias("w"), "event_type").agg(F.count(F.lit(1)).alias("count"))
+    counts = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "event_type", "count")
+    path = f"{state}/counts"
+    run(counts, f"{state}/checkpoint", lambda b, i: write_batch(b, path, i), output_mode="update")
+    return read_latest(typed.sparkSession, path, COUNT_ROW_SCHEMA, ["window_start", "window_end", "event_type"])
 
-    def emit(counts: DataFrame, batch_id: int) -> None:
-        msgs = maps_from_counts(counts).select("window_start", "window_end", F.to_json("stats").alias("message"))
-        write_batch(msgs, messages, batch_id)
 
-    windows = WindowedCounts(spark, f"{state}/windows", size, _seconds(lateness), emit)
+def live_stats(spark: SparkSession, topic: str, state: str, size: str = STATS_WINDOW, files_per_batch: int | None = None) -> DataFrame:
+    """Raw topic to one statistics message per window; returns the messages.
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        labelled = events.split_rejects(batch).persist()
-        rejects = labelled.where(F.col("status") != "ok").select("seq", "arrival_ts", "status", "value")
-        write_batch(rejects, f"{state}/rejects", batch_id)
-        typed = labelled.where(F.col("status") == "ok").select("seq", "arrival_ts", "event_type")
-        windows.add(typed, batch_arrivals(labelled), batch_id)
-        labelled.unpersist()
-
-    run(_raw_stream(spark, topic, segments_per_batch, lateness), f"{state}/checkpoint", on_batch)
-    if finish:
-        windows.finish()
-    return read_batches(spark, messages, MESSAGE_SCHEMA).drop(BATCH)
+    Blank payloads are dropped before parsing. A second query with a position
+    of its own writes every record without a type, with its status and
+    payload, to ``state/quarantine``.
+    """
+    typed = events.extract_types(events.drop_blank(_raw_stream(spark, topic, files_per_batch)), "main")
+    counts = _window_counts(typed, size, state)
+    reject_quarantine(spark, topic, f"{state}/rejects", files_per_batch)
+    return maps_from_counts(counts).select("window_start", "window_end", F.to_json("stats").alias("message"))
 
 
-def rejects(spark: SparkSession, state: str) -> DataFrame:
-    return read_batches(spark, f"{state}/rejects", REJECT_SCHEMA).drop(BATCH)
+def _null_text_types(stream: DataFrame) -> DataFrame:
+    typed = events.parsed(stream, ["event_type"]).select("seq", "arrival_ts", events.null_text_type().alias("event_type"))
+    return typed.where(F.col("event_type").isNotNull())
 
 
 def minute_counts(
@@ -111,47 +88,25 @@ def minute_counts(
     topic: str,
     state: str,
     size: str = MINUTE_WINDOW,
-    lateness: str = LATENESS,
-    finish: bool = True,
-    segments_per_batch: int | None = None,
+    files_per_batch: int | None = None,
     label: str | None = "minute_counts",
 ) -> DataFrame:
     """Per-minute counts under the snake-case rule, JSON null counted as ``null``.
 
-    There is no blank filter: blank payloads fail to parse and drop out. Each
-    closed window's counts are printed to the console and kept in
-    ``state/counts``.
+    There is no blank filter: blank payloads fail to parse and drop out. The
+    counts are printed to the console when the input has been read.
     """
-    out = f"{state}/counts"
-
-    def emit(counts: DataFrame, batch_id: int) -> None:
-        counts = counts.persist()
-        write_batch(counts, out, batch_id)
-        if label:
-            console.tap(counts.select("event_type", "count"), label)
-        counts.unpersist()
-
-    windows = WindowedCounts(spark, f"{state}/windows", size, _seconds(lateness), emit)
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = events.parsed(batch, ["event_type"])
-        typed = parsed.select("seq", "arrival_ts", events.null_text_type().alias("event_type")).where(
-            F.col("event_type").isNotNull()
-        )
-        windows.add(typed, batch_arrivals(batch), batch_id)
-
-    run(_raw_stream(spark, topic, segments_per_batch, lateness), f"{state}/checkpoint", on_batch)
-    if finish:
-        windows.finish()
-    return read_batches(spark, out, COUNT_ROW_SCHEMA).drop(BATCH)
+    counts = _window_counts(_null_text_types(_raw_stream(spark, topic, files_per_batch)), size, state)
+    if label:
+        console.tap(counts.select("event_type", "count"), label)
+    return counts
 
 
 def dashboard_totals(
     spark: SparkSession,
     topic: str,
     state: str,
-    lateness: str = LATENESS,
-    segments_per_batch: int | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Statistics messages to lifetime totals with a JSON snapshot table.
 
@@ -170,39 +125,23 @@ def dashboard_totals(
         write_batch(totals.totals(both), snapshots, batch_id)
         decoded.unpersist()
 
-    stream = one_per_seq_stream(read_topic(spark, topic, RAW_SCHEMA, segments_per_batch), lateness)
+    stream = one_per_seq_stream(read_topic(spark, topic, RAW_SCHEMA, files_per_batch))
     run(stream, f"{state}/checkpoint", on_batch)
     return totals.snapshot(totals.totals(read_latest(spark, snapshots, TOTALS_SCHEMA, [])))
 
 
-def running_totals(
-    spark: SparkSession,
-    topic: str,
-    state: str,
-    lateness: str = LATENESS,
-    segments_per_batch: int | None = None,
-) -> DataFrame:
-    """Totals after each statistics message, carried between batches in a snapshot."""
-    rows_path = f"{state}/rows"
-    snapshots = f"{state}/snapshots"
-    row_schema = T.StructType(
-        [T.StructField("seq", T.LongType()), T.StructField("arrival_ts", T.TimestampType())] + TOTALS_SCHEMA.fields
-    )
+def running_totals(spark: SparkSession, topic: str, state: str, files_per_batch: int | None = None) -> DataFrame:
+    """Totals after each statistics message, in order of arrival.
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        decoded = totals.decode_window_stats(batch).select("seq", "arrival_ts", *KNOWN_TYPES)
-        prev = read_latest(spark, snapshots, TOTALS_SCHEMA, [], before=batch_id).first()
-        carry = {t: (prev[t] if prev else 0) or 0 for t in KNOWN_TYPES}
-        running = running_sum(decoded, ["arrival_ts", "seq"], list(KNOWN_TYPES))
-        rows = running.select("seq", "arrival_ts", *[(F.col(t) + F.lit(carry[t])).alias(t) for t in KNOWN_TYPES]).persist()
-        write_batch(rows, rows_path, batch_id)
-        batch_totals = totals.totals(decoded).select(*[(F.col(t) + F.lit(carry[t])).alias(t) for t in KNOWN_TYPES])
-        write_batch(batch_totals, snapshots, batch_id)
-        rows.unpersist()
-
-    stream = one_per_seq_stream(read_topic(spark, topic, RAW_SCHEMA, segments_per_batch), lateness)
-    run(stream, f"{state}/checkpoint", on_batch)
-    return read_batches(spark, rows_path, row_schema).drop(BATCH)
+    The stream keeps every message's counters. A late message changes the
+    totals of all that follow it, so they are summed when the view is read.
+    """
+    path = f"{state}/counters"
+    schema = T.StructType([T.StructField("seq", T.LongType()), T.StructField("arrival_ts", T.TimestampType()), *TOTALS_SCHEMA.fields])
+    stream = one_per_seq_stream(read_topic(spark, topic, RAW_SCHEMA, files_per_batch))
+    counters = totals.decode_window_stats(stream).select("seq", "arrival_ts", *KNOWN_TYPES)
+    run(counters, f"{state}/checkpoint", lambda b, i: write_batch(b, path, i))
+    return running_sum(read_batches(spark, path, schema).drop(BATCH), ["arrival_ts", "seq"], list(KNOWN_TYPES))
 
 
 def wall_clock_stats(
@@ -211,7 +150,7 @@ def wall_clock_stats(
     state: str,
     size: str = STATS_WINDOW,
     available_now: bool = True,
-    segments_per_batch: int | None = None,
+    files_per_batch: int | None = None,
 ):
     """Statistics on processing time: records are stamped as read and windowed on that clock.
 
@@ -232,7 +171,7 @@ def wall_clock_stats(
         )
         write_batch(per_type, deltas, batch_id)
 
-    stream = one_per_seq_stream(read_topic(spark, topic, RAW_SCHEMA, segments_per_batch))
+    stream = one_per_seq_stream(read_topic(spark, topic, RAW_SCHEMA, files_per_batch))
     query = run(stream, f"{state}/checkpoint", on_batch, available_now=available_now, processing_time=size)
     if not available_now:
         return query
@@ -252,7 +191,7 @@ def watermarked_minute_counts(
     state: str,
     delay: str = "10 minutes",
     size: str = MINUTE_WINDOW,
-    segments_per_batch: int | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Per-minute type counts with an opt-in watermark.
 
@@ -261,7 +200,7 @@ def watermarked_minute_counts(
     the input stops are not written, as with any append-mode aggregation.
     """
     out = f"{state}/counts"
-    stream = read_topic(spark, topic, RAW_SCHEMA, segments_per_batch).withWatermark("arrival_ts", delay)
+    stream = read_topic(spark, topic, RAW_SCHEMA, files_per_batch).withWatermark("arrival_ts", delay)
     stream = stream.dropDuplicatesWithinWatermark(["seq"])
     typed = events.extract_types(stream, "main")
     counts = (
@@ -277,11 +216,11 @@ def watermarked_minute_counts(
 
 
 def forward_type_lines(
-    spark: SparkSession, topic: str, state: str, segments_per_batch: int | None = None
+    spark: SparkSession, topic: str, state: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """One ``type,1`` line per record with a snake-case type, to a line topic of its own."""
     lines_topic = f"{state}/line-topic"
-    typed = events.extract_types(_raw_stream(spark, topic, segments_per_batch), "snake")
+    typed = events.extract_types(_raw_stream(spark, topic, files_per_batch), "snake")
     lines = codecs.type_lines(typed)
     query = (
         lines.writeStream.format("parquet")
@@ -294,7 +233,7 @@ def forward_type_lines(
     return spark.read.parquet(lines_topic)
 
 
-def tail(spark: SparkSession, topic: str, state: str, label: str | None = None, segments_per_batch: int | None = None) -> DataFrame:
+def tail(spark: SparkSession, topic: str, state: str, label: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Copy the topic to the console unchanged; the copied records are also kept."""
     out = f"{state}/copied"
 
@@ -304,11 +243,11 @@ def tail(spark: SparkSession, topic: str, state: str, label: str | None = None,
         console.tap(batch, label)
         batch.unpersist()
 
-    run(_raw_stream(spark, topic, segments_per_batch), f"{state}/checkpoint", on_batch)
+    run(_raw_stream(spark, topic, files_per_batch), f"{state}/checkpoint", on_batch)
     return read_batches(spark, out, RAW_SCHEMA).drop(BATCH)
 
 
-def replay(spark: SparkSession, topic: str, state: str, segments_per_batch: int | None = None, emit: bool = True) -> DataFrame:
+def replay(spark: SparkSession, topic: str, state: str, files_per_batch: int | None = None, emit: bool = True) -> DataFrame:
     """Read the topic from the stored position (the earliest record on a first run).
 
     With ``emit`` false the run only advances and stores the position, which
@@ -323,7 +262,7 @@ def replay(spark: SparkSession, topic: str, state: str, segments_per_batch: int
             # Run the batch so the de-duplication state sees its records.
             batch.write.format("noop").mode("overwrite").save()
 
-    run(_raw_stream(spark, topic, segments_per_batch), f"{state}/checkpoint", on_batch)
+    run(_raw_stream(spark, topic, files_per_batch), f"{state}/checkpoint", on_batch)
     return read_batches(spark, out, RAW_SCHEMA).drop(BATCH)
 
 
@@ -337,7 +276,7 @@ FAN_OUT_SCHEMA = T.StructType(
 )
 
 
-def fan_out(spark: SparkSession, topic: str, state: str, taps: bool = True, segments_per_batch: int | None = None) -> DataFrame:
+def fan_out(spark: SparkSession, topic: str, state: str, taps: bool = True, files_per_batch: int | None = None) -> DataFrame:
     """One read of the topic feeding a type branch, a user branch and console taps."""
     out = f"{state}/branches"
 
@@ -361,14 +300,14 @@ def fan_out(spark: SparkSession, topic: str, state: str, taps: bool = True, segm
             console.tap(codecs.type_lines(type_branch.withColumnRenamed("key", "event_type")).select("line"), "line")
         keys.unpersist()
 
-    run(_raw_stream(spark, topic, segments_per_batch), f"{state}/checkpoint", on_batch)
+    run(_raw_stream(spark, topic, files_per_batch), f"{state}/checkpoint", on_batch)
     return read_batches(spark, out, FAN_OUT_SCHEMA).drop(BATCH)
 
 
 OVERLAY_OUT = T.StructType([T.StructField("seq", T.LongType()), T.StructField("content", T.StringType())])
 
 
-def overlay_comments(spark: SparkSession, topic: str, state: str, segments_per_batch: int | None = None) -> DataFrame:
+def overlay_comments(spark: SparkSession, topic: str, state: str, files_per_batch: int | None = None) -> DataFrame:
     """Forward the bare content of each overlay request to the overlay topic.
 
     Rejected requests are kept with their body in ``state/rejects`` and
@@ -384,18 +323,18 @@ def overlay_comments(spark: SparkSession, topic: str, state: str, segments_per_b
         console.tap(bad.select("seq", "body"), "rejected overlay request")
         content.unpersist()
 
-    stream = one_per_seq_stream(read_topic(spark, topic, OVERLAY_SCHEMA, segments_per_batch))
+    stream = one_per_seq_stream(read_topic(spark, topic, OVERLAY_SCHEMA, files_per_batch))
     run(stream, f"{state}/checkpoint", on_batch)
     return read_batches(spark, out, OVERLAY_OUT).drop(BATCH)
 
 
-def stamp_arrival_time(spark: SparkSession, topic: str, state: str, segments_per_batch: int | None = None) -> DataFrame:
+def stamp_arrival_time(spark: SparkSession, topic: str, state: str, files_per_batch: int | None = None) -> DataFrame:
     """Stamp each record with the processing time of its micro-batch."""
     out = f"{state}/stamped"
     schema = T.StructType(
         [T.StructField("seq", T.LongType()), T.StructField("value", T.StringType()), T.StructField("proc_ts", T.TimestampType())]
     )
-    stream = _raw_stream(spark, topic, segments_per_batch).select("seq", "value", F.current_timestamp().alias("proc_ts"))
+    stream = _raw_stream(spark, topic, files_per_batch).select("seq", "value", F.current_timestamp().alias("proc_ts"))
     run(stream, f"{state}/checkpoint", lambda b, i: write_batch(b, out, i))
     return read_batches(spark, out, schema).drop(BATCH)
 
@@ -405,11 +344,11 @@ def archive_text(
     topic: str,
     state: str,
     policy: text_archive.RollingPolicy = text_archive.STANDARD,
-    segments_per_batch: int | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Archive every non-blank record as a text line in hourly folders; returns the lines."""
     path = f"{state}/archive"
-    stream = events.drop_blank(_raw_stream(spark, topic, segments_per_batch))
+    stream = events.drop_blank(_raw_stream(spark, topic, files_per_batch))
     text_archive.archive(stream, path, f"{state}/checkpoint", policy)
     return text_archive.read_archive(spark, path)
 
@@ -425,49 +364,43 @@ def counts_to_db(
     table: str = "EVENT_COUNTS",
     ledger: str = "APPLIED_BATCHES",
     query_id: str = "counts_to_db",
-    segments_per_batch: int | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Add each record's snake-case type to the stored counter table, once per batch."""
     jdbc.ensure_ledger(spark, url, ledger)
-    typed = events.extract_types(_raw_stream(spark, topic, segments_per_batch), "snake")
+    typed = events.extract_types(_raw_stream(spark, topic, files_per_batch), "snake")
     pairs = typed.select("event_type", F.lit(1).cast("bigint").alias("count"))
     run(pairs, f"{state}/checkpoint", lambda b, i: jdbc.upsert_add_batch(b, url, table, ledger, query_id, i))
     return jdbc.read_table(spark, url, table)
 
 
-def minute_counts_to_db(
-    spark: SparkSession,
-    topic: str,
-    state: str,
-    url: str,
-    table: str,
-    mode: str,
-    ledger: str = "APPLIED_BATCHES",
-    segments_per_batch: int | None = None,
+def minute_counts_to_table(
+    spark: SparkSession, topic: str, state: str, url: str, table: str, ledger: str = "APPLIED_BATCHES", files_per_batch: int | None = None
 ) -> DataFrame:
-    """Per-minute counts written to a relational table as windows close.
+    """Keep a relational table with one (event_type, count) row per minute and type.
 
-    ``mode`` ``append`` inserts every (event_type, count) row into the
-    aggregation table; ``upsert_add`` adds them into the counter table.
+    The table belongs to this job. After each run that read new records its
+    rows are replaced in one transaction, since a late record changes the row
+    of a minute that was written before.
     """
     jdbc.ensure_ledger(spark, url, ledger)
-    write = jdbc.append_batch if mode == "append" else jdbc.upsert_add_batch
-    query_id = f"minute_counts_{mode}"
-
-    def emit(counts: DataFrame, batch_id: int) -> None:
-        write(counts.select("event_type", "count"), url, table, ledger, query_id, batch_id)
+    counts = minute_counts(spark, topic, state, files_per_batch=files_per_batch, label=None)
+    last = max(batch_ids(spark, f"{state}/counts"), default=-1)
+    jdbc.replace_rows(counts.select("event_type", "count"), url, table, ledger, "minute_counts", last)
+    return jdbc.read_table(spark, url, table)
 
-    windows = WindowedCounts(spark, f"{state}/windows", MINUTE_WINDOW, LATENESS_SECONDS, emit)
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = events.parsed(batch, ["event_type"])
-        typed = parsed.select("seq", "arrival_ts", events.null_text_type().alias("event_type")).where(
-            F.col("event_type").isNotNull()
-        )
-        windows.add(typed, batch_arrivals(batch), batch_id)
+def minute_counts_added(
+    spark: SparkSession, topic: str, state: str, url: str, table: str, ledger: str = "APPLIED_BATCHES", files_per_batch: int | None = None
+) -> DataFrame:
+    """Add the per-minute counts of every type into the counter table.
 
-    run(_raw_stream(spark, topic, segments_per_batch), f"{state}/checkpoint", on_batch)
-    windows.finish()
+    Sums over minutes are sums over records, so each batch adds its records'
+    types directly, once.
+    """
+    jdbc.ensure_ledger(spark, url, ledger)
+    types = _null_text_types(_raw_stream(spark, topic, files_per_batch)).select("event_type", F.lit(1).cast("bigint").alias("count"))
+    run(types, f"{state}/checkpoint", lambda b, i: jdbc.upsert_add_batch(b, url, table, ledger, "minute_counts_added", i))
     return jdbc.read_table(spark, url, table)
 
 
@@ -479,13 +412,13 @@ def _keyed_state(stream: DataFrame, keys: list[str], aggs: list, path: str, chec
     run(grouped, checkpoint, lambda b, i: write_batch(b, path, i), output_mode="update")
 
 
-def distinct_viewers(spark: SparkSession, topic: str, state: str, segments_per_batch: int | None = None) -> DataFrame:
+def distinct_viewers(spark: SparkSession, topic: str, state: str, files_per_batch: int | None = None) -> DataFrame:
     """Distinct viewers and joins, with per-user join counts kept in the state store."""
     from roomflow.operators.audience import joins
 
     path = f"{state}/viewers"
     schema = T.StructType([T.StructField("user_id", T.StringType()), T.StructField("joins", T.LongType())])
-    join_rows = joins(events.browser_events(_raw_stream(spark, topic, segments_per_batch)))
+    join_rows = joins(events.browser_events(_raw_stream(spark, topic, files_per_batch)))
     _keyed_state(join_rows, ["user_id"], [F.count(F.lit(1)).alias("joins")], path, f"{state}/checkpoint", schema)
     latest = read_latest(spark, path, schema, ["user_id"])
     return latest.agg(
@@ -493,23 +426,23 @@ def distinct_viewers(spark: SparkSession, topic: str, state: str, segments_per_b
     )
 
 
-def count_by_user(spark: SparkSession, topic: str, state: str, segments_per_batch: int | None = None) -> DataFrame:
+def count_by_user(spark: SparkSession, topic: str, state: str, files_per_batch: int | None = None) -> DataFrame:
     """Per-user event counts from the snake-case user_id key, kept in the state store."""
     path = f"{state}/users"
     schema = T.StructType([T.StructField("user_id", T.StringType()), T.StructField("count", T.LongType())])
-    users = events.extract_users(_raw_stream(spark, topic, segments_per_batch))
+    users = events.extract_users(_raw_stream(spark, topic, files_per_batch))
     _keyed_state(users, ["user_id"], [F.count(F.lit(1)).alias("count")], path, f"{state}/checkpoint", schema)
     return read_latest(spark, path, schema, ["user_id"])
 
 
-def online_viewers(spark: SparkSession, topic: str, state: str, segments_per_batch: int | None = None) -> DataFrame:
+def online_viewers(spark: SparkSession, topic: str, state: str, files_per_batch: int | None = None) -> DataFrame:
     """Online and seen users, keeping each user's latest action by (arrival_ts, seq)."""
     path = f"{state}/latest"
     last_t = T.StructType(
         [T.StructField("arrival_ts", T.TimestampType()), T.StructField("seq", T.LongType()), T.StructField("action", T.StringType())]
     )
     schema = T.StructType([T.StructField("user_id", T.StringType()), T.StructField("last", last_t)])
-    stream = read_topic(spark, topic, PRESENCE_SCHEMA, segments_per_batch).where(F.col("user_id").isNotNull())
+    stream = read_topic(spark, topic, PRESENCE_SCHEMA, files_per_batch).where(F.col("user_id").isNotNull())
     latest_action = F.max(F.struct("arrival_ts", "seq", "action")).alias("last")
     _keyed_state(stream, ["user_id"], [latest_action], path, f"{state}/checkpoint", schema)
     latest = read_latest(spark, path, schema, ["user_id"])
@@ -531,7 +464,7 @@ COMMENT_SCHEMA = T.StructType(
 
 
 def latest_comments(
-    spark: SparkSession, topic: str, state: str, n: int = feeds.LATEST_COMMENTS, segments_per_batch: int | None = None
+    spark: SparkSession, topic: str, state: str, n: int = feeds.LATEST_COMMENTS, files_per_batch: int | None = None
 ) -> DataFrame:
     """The latest-comments feed, written as a snapshot of at most ``n`` rows after every batch.
 
@@ -547,27 +480,13 @@ def latest_comments(
         candidates = fresh.unionByName(kept).dropDuplicates()
         write_batch(feeds.latest_comments(candidates, n), path, batch_id)
 
-    run(read_topic(spark, topic, RAW_SCHEMA, segments_per_batch), f"{state}/checkpoint", on_batch)
+    run(read_topic(spark, topic, RAW_SCHEMA, files_per_batch), f"{state}/checkpoint", on_batch)
     return read_last_batch(spark, path, COMMENT_SCHEMA)
 
 
-def reject_quarantine(
-    spark: SparkSession, topic: str, state: str, size: str = MINUTE_WINDOW, segments_per_batch: int | None = None
-) -> DataFrame:
-    """Divert every non-ok record to a quarantine table; good rows go on to windowed counts."""
+def reject_quarantine(spark: SparkSession, topic: str, state: str, files_per_batch: int | None = None) -> DataFrame:
+    """Divert every non-ok record with its status and payload to a quarantine table."""
     path = f"{state}/quarantine"
-    counts = f"{state}/counts"
-    windows = WindowedCounts(spark, f"{state}/windows", size, LATENESS_SECONDS, lambda c, i: write_batch(c, counts, i))
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        labelled = events.split_rejects(batch).persist()
-        write_batch(
-            labelled.where(F.col("status") != "ok").select("seq", "arrival_ts", "status", "value"), path, batch_id
-        )
-        good = labelled.where(F.col("status") == "ok").select("seq", "arrival_ts", "event_type")
-        windows.add(good, batch_arrivals(labelled), batch_id)
-        labelled.unpersist()
-
-    run(_raw_stream(spark, topic, segments_per_batch), f"{state}/checkpoint", on_batch)
-    windows.finish()
+    rejects = events.split_rejects(_raw_stream(spark, topic, files_per_batch)).where(F.col("status") != "ok")
+    run(rejects.select("seq", "arrival_ts", "status", "value"), f"{state}/checkpoint", lambda b, i: write_batch(b, path, i))
     return read_batches(spark, path, REJECT_SCHEMA).drop(BATCH)

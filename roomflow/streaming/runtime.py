@@ -7,17 +7,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-# How far behind the newest arrival a record may still arrive. Copies of a
-# record carry its arrival_ts, so one arriving within this bound is dropped
-# as a copy; a copy arriving later is older than the watermark and dropped as
-# late. The stored tables have stamps up to 15 minutes out of order.
-LATENESS = "1 hour"
-LATENESS_SECONDS = 3600
+def one_per_seq_stream(stream: DataFrame) -> DataFrame:
+    """Drop re-delivered records (same seq) from a stream.
 
-
-def one_per_seq_stream(stream: DataFrame, lateness: str = LATENESS, time_col: str = "arrival_ts") -> DataFrame:
-    """Drop re-delivered records (same seq) from a stream, with state bounded by the watermark."""
-    return stream.withWatermark(time_col, lateness).dropDuplicatesWithinWatermark(["seq"])
+    No record is ever too late, so the state holds every id seen; a long-running
+    job keeps it in the RocksDB state store.
+    """
+    return stream.dropDuplicates(["seq"])
 
 
 def run(

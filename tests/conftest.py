@@ -1,14 +1,11 @@
 import os
 import sys
 import tempfile
-from datetime import datetime, timedelta, timezone
 
 import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-EPOCH = datetime(2024, 1, 1, tzinfo=timezone.utc)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -34,14 +31,3 @@ def sf001(data_root):
 @pytest.fixture(scope="session")
 def odd(data_root):
     return os.path.join(data_root, "odd")
-
-
-def at(seconds: float) -> datetime:
-    """A UTC instant ``seconds`` after 2024-01-01 00:00."""
-    return (EPOCH + timedelta(seconds=seconds)).replace(tzinfo=None)
-
-
-def raw_rows(spark, payloads, start=0.0, step=1.0):
-    """A raw topic table with one row per payload, seq from 1, one second apart."""
-    rows = [(i + 1, at(start + i * step), p) for i, p in enumerate(payloads)]
-    return spark.createDataFrame(rows, "seq BIGINT, arrival_ts TIMESTAMP, value STRING")

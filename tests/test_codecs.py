@@ -2,7 +2,7 @@
 
 import json
 
-from conftest import raw_rows
+from room_rows import raw_rows
 from roomflow.operators import codecs, events, feeds, totals, windows
 
 

@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from conftest import at
+from room_rows import at
 from roomflow.operators import audience, feeds
 from roomflow.operators.ordered import previous_in_group, running_sum
 
@@ -78,3 +78,10 @@ def test_latest_comments_positions(spark):
     got = [(r["position"], r["seq"]) for r in feeds.latest_comments(df, 15).collect()]
     assert sorted(got) == [(i - 2, i) for i in range(3, 18)]
     assert sorted(r["seq"] for r in feeds.latest_comments(df, 10).collect()) == list(range(8, 18))
+
+
+def test_previous_value_keeps_64_bits(spark):
+    big = 2**53 + 1
+    df = spark.createDataFrame([("a", 1, big), ("a", 2, big + 1)], "key STRING, t BIGINT, seq BIGINT")
+    rows = previous_in_group(df, "key", ["t"], ["seq"], partitions=1).orderBy("t").collect()
+    assert [r.prev_seq for r in rows] == [None, big]

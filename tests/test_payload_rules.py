@@ -1,9 +1,11 @@
 """Payload rules on made-up payloads: blank filter, type rules, user rule, statuses."""
 
 import pytest
+from pyspark.sql import functions as F
+from room_rows import raw_rows
 
-from conftest import raw_rows
-from roomflow.operators import events
+from roomflow.functions.text import js_trim
+from roomflow.operators import events, totals
 
 # (payload, main rule, snake rule, null-text rule, status); None means no row.
 # All payloads are invented for the test.
@@ -107,3 +109,17 @@ def test_decode_both_shapes(spark):
     assert rows[6]["gift_id"] is None and rows[6]["amount"] is None and rows[6]["user_id"] is None
     assert rows[7]["user_id"] == "1234567890123456789012345"
     assert rows[8]["user_id"] is None
+
+
+def test_numbers_keep_their_form(spark):
+    # Invented payloads: only whole numbers are ids, and only plain numbers are counts.
+    ids = raw_rows(spark, ['{"userId":7.0,"eventType":"like"}', '{"userId":7,"eventType":"like"}'])
+    assert [r.user_id for r in events.decode(ids).orderBy("seq").collect()] == [None, "7"]
+    counts = raw_rows(spark, ['{"like":"3d","comment":"0x1p3","user_join":"3.9","send_gift":"1e2"}'])
+    row = totals.decode_window_stats(counts).first()
+    assert (row["like"], row["comment"], row["user_join"], row["send_gift"]) == (0, 0, 3, 100)
+
+
+def test_trimming_keeps_inner_characters(spark):
+    df = spark.createDataFrame([(" a \u0085",)], "text STRING")
+    assert df.select(js_trim(F.col("text"))).first()[0] == "a \u0085"

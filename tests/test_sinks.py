@@ -2,7 +2,7 @@
 
 import tempfile
 
-from conftest import at
+from room_rows import at
 from roomflow.sinks import jdbc, text_archive
 from roomflow.sources.topics import publish, read_topic_table
 

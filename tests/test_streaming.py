@@ -5,8 +5,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from roomflow.plans import batch, jobs, streams
+from roomflow.plans import batch, jobs, restarts, streams
+from roomflow.session import run_dir
+from roomflow.sinks import jdbc
 from roomflow.sources import tables
+from roomflow.sources.topics import publish
+from roomflow.streaming import jobs as stream_jobs
 
 
 @pytest.fixture(scope="module")
@@ -73,3 +77,47 @@ def test_wall_clock_and_watermarked_counts(spark, base):
     exact = {(r[0], r[2]): r[3] for r in batch.tumbling_count_by_type(spark, base).collect()}
     for r in jobs.watermarked_minute_counts(spark, base).collect():
         assert r["count"] <= exact[(r["window_start"], r["event_type"])]
+
+
+@pytest.mark.parametrize("cut", [0.3, 0.7])
+def test_restarts_lose_and_repeat_nothing(spark, base, cut):
+    """The table's arrival times are out of order by days, so most records are late."""
+    _same(restarts.live_stats_restart(spark, base, cut), batch.live_stats(spark, base))
+    _same(restarts.dashboard_totals_restart(spark, base, cut), batch.dashboard_totals(spark, base))
+
+
+def test_resume_returns_what_is_new(spark, base):
+    records = tables.one_per_seq(tables.live_events(spark, base)).count()
+    resumed = restarts.source_resume(spark, base, 0.5)
+    assert records * 0.4 < resumed.select("seq").distinct().count() == resumed.count() < records * 0.6
+
+
+def test_stamping_keeps_every_record(spark, base):
+    stamped = jobs.stamp_arrival_time(spark, base)
+    _same(stamped.select("seq", "value"), tables.one_per_seq(tables.live_events(spark, base)).select("seq", "value"))
+    assert stamped.where("proc_ts IS NULL").isEmpty()
+
+
+def test_relational_jobs_can_run_again(spark, base):
+    """Run, run again, add input, run a third time: the tables equal the batch counts."""
+    rows = tables.live_events(spark, base).withColumn("part", F.col("seq") % 2).persist()
+    state = run_dir(spark, "db-restart")
+    topic, url = f"{state}/topic", jobs.derby_url(state)
+    empty = spark.createDataFrame([], "event_type STRING, count BIGINT")
+    for table in ("MINUTES", "ADDED", "COUNTS"):
+        jdbc.write_table(empty, url, table)
+
+    def run_all():
+        per_minute = stream_jobs.minute_counts_to_table(spark, topic, f"{state}/minutes", url, "MINUTES")
+        added = stream_jobs.minute_counts_added(spark, topic, f"{state}/added", url, "ADDED")
+        return per_minute, added, stream_jobs.counts_to_db(spark, topic, f"{state}/counts", url, "COUNTS")
+
+    publish(rows.where("part = 0").drop("part"), topic)
+    first = [sorted(map(tuple, t.collect())) for t in run_all()]
+    assert [sorted(map(tuple, t.collect())) for t in run_all()] == first
+    publish(rows.where("part = 1").drop("part"), topic)
+    per_minute, added, counts = run_all()
+    minutes = batch.minute_counts(spark, base)
+    _same(per_minute, minutes.select("event_type", "count"))
+    _same(added, minutes.groupBy("event_type").agg(F.sum("count")))
+    _same(counts, batch.count_by_type(spark, base))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import at
+from room_rows import at
 from roomflow.functions import KNOWN_TYPES
 from roomflow.operators import audience, events, quality, rankings, totals, windows
 
