@@ -38,22 +38,23 @@ class WindowSet:
 
     def __init__(self, windows: list[tuple[bytes, str | None]]):
         self.items: dict[bytes, set[str]] = defaultdict(set)
-        hashes = defaultdict(set)
+        hashes = defaultdict(list)
         for window, item in windows:
             self.items[window].update([item] if item is not None else [])
+        for window in self.items:
             words = window.split(b" ")
-            hashes[len(words)].add(int(_window_hashes(_word_hashes(words), [len(words)])[len(words)][0]))
-        self.hashes = {n: np.array(sorted(h), np.uint64) for n, h in hashes.items()}
-        self.marks = {n: np.zeros(1 << 20, bool) for n in self.hashes}
-        for n, h in self.hashes.items():
-            self.marks[n][h >> np.uint64(44)] = True
+            hashes[len(words)].append(_window_hashes(_word_hashes(words), [len(words)])[len(words)][0])
+        # Marks for the leading bits of the hashes: under 1 % are set, so few other windows are looked up.
+        self.shift = np.uint64(64 - max(16, (128 * len(self.items)).bit_length()))
+        self.marks = {n: np.zeros(1 << int(64 - self.shift), bool) for n in hashes}
+        for n, h in hashes.items():
+            self.marks[n][np.array(h, np.uint64) >> self.shift] = True
 
     def hits(self, words: list[bytes]) -> tuple[list[tuple[int, int]], set[str]]:
         """The runs of hit words as (first, end), and the items found."""
         starts, items = [], set()
-        for n, hashes in _window_hashes(_word_hashes(words), list(self.hashes)).items():
-            likely = np.flatnonzero(self.marks[n][hashes >> np.uint64(44)])
-            for at in likely[np.isin(hashes[likely], self.hashes[n])].tolist():
+        for n, hashes in _window_hashes(_word_hashes(words), list(self.marks)).items():
+            for at in np.flatnonzero(self.marks[n][hashes >> self.shift]).tolist():
                 found = self.items.get(b" ".join(words[at : at + n]))
                 if found is not None:
                     starts.append((at, at + n))
@@ -103,8 +104,12 @@ def _scan(text: Column, windows: list[tuple[bytes, str | None]], earlier: Column
 
     shared = SparkSession.active().sparkContext.broadcast(windows)
 
+    ready: list[WindowSet] = []  # built once in each task
+
     def find(texts: pa.Array, *before: pa.Array) -> pa.Array:
-        known, rows = WindowSet(shared.value), []
+        if not ready:
+            ready.append(WindowSet(shared.value))
+        known, rows = ready[0], []
         for i, value in enumerate(texts.cast(pa.binary())):
             words = words_of(value.as_py())
             spans, items = known.hits(words)

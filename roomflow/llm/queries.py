@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomflow.llm import bpe, chat_format, decontamination, exact_dedup, html_text, line_dedup, near_dedup, toxicity, url_filters
+from roomflow.llm import bpe, chat_format, decontamination, exact_dedup, html_text, line_dedup, near_dedup, substring_dedup, toxicity, url_filters
 from roomflow.sources.tables import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -58,6 +58,12 @@ def exact_document_groups(spark: SparkSession, base: str) -> DataFrame:
     return exact_dedup.exact_duplicates(read_table(spark, base, "documents"))
 
 
+def repeated_passages_removed(spark: SparkSession, base: str) -> DataFrame:
+    """What is left of each document without passages of 100 bytes that stand earlier in the corpus."""
+    cut = substring_dedup.remove_repeated_passages(read_table(spark, base, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
 def document_tokens(spark: SparkSession, base: str, tokenizer: str | None = None) -> DataFrame:
     """Each document's tokens and the text they decode to, as counts and digests.
 
