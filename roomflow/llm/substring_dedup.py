@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from roomflow.llm.workspace import Workspace
 
 LENGTH = 100
-ANCHOR = 32
+ANCHOR = 48
 _CHUNK = 1 << 18  # starts looked at together
 _INDEX = np.uint64(_CHUNK * 2 - 1)
 
