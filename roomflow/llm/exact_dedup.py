@@ -46,7 +46,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     shared = prints.groupBy("hash").agg(F.count("*").alias("n"), F.min("rank").alias("best")).where("n > 1").select("hash", "best")
     shared = space.keep(shared, "shared")
     members = hashed.select("id", F.col("d.hash").alias("hash"), F.col("d.sha256").alias("sha256"), rank, F.translate("text", SPACE, "").alias("body"))
-    members = space.keep(members.join(shared, "hash"), "members")
+    # Merged at every size: the shared hashes grow with the corpus, and a hot one is split.
+    members = space.keep(members.join(shared.hint("merge"), "hash"), "members")
     best = members.where(F.col("rank") == F.col("best")).select("hash", F.col("body").alias("best_body")).dropDuplicates(["hash"])
     best = space.keep(best, "best")
     # Null unless the row collides with another text; then its own content.
