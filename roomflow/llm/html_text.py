@@ -183,7 +183,7 @@ def extract_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url
     """
     space = Workspace(pages.sparkSession, "host-paths")
     rows = pages.select(id_col, url_col, F.coalesce(F.col(html_col), F.lit("")).alias("_html"), url_host(F.coalesce(F.col(url_col), F.lit(""))).alias("_host"))
-    votes = rows.select("_host", _vote("_html").alias("v")).where("v.path IS NOT NULL").groupBy("_host", "v.path").agg(F.sum("v.score").alias("votes"))
+    votes = rows.select("_host", _vote("_html").alias("v")).where("v.path IS NOT NULL").groupBy("_host", "v.path").agg(F.count("*").alias("votes"))
     votes = space.keep(votes, "votes")
     totals = votes.groupBy("_host").agg(F.sum("votes").alias("total"))
     winners = votes.join(totals, "_host").where(F.col("votes") >= min_votes * F.col("total"))

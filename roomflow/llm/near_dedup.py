@@ -27,6 +27,8 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 # Fingerprints joined at once in a task; larger groups are split by more bits.
 MAX_GROUP = 2000
+# Groups are split this often; what is still larger then is joined as it is.
+MAX_SPLITS = 2
 _HASHES_AT_ONCE = 1 << 15
 
 
@@ -175,9 +177,9 @@ def near_links(prints: DataFrame, space: Workspace, distance: int = MAX_DISTANCE
     """
     masks, links = _first_masks(distance), None
     pending = _keyed(prints, masks)
-    for level in range(BITS):
+    for level in range(MAX_SPLITS + 1):
         large = space.keep(pending.groupBy("mask", "key").count().where(F.col("count") > max_group).drop("count"), f"large{level}")
-        whole = large.isEmpty()
+        whole = level == MAX_SPLITS or large.isEmpty()
         groups = pending if whole else pending.join(large, ["mask", "key"], "left_anti")
         found = groups.repartition("mask", "key").sortWithinPartitions("mask", "key").mapInArrow(_links_within_groups(distance), "a bigint, b bigint")
         links = found if links is None else links.unionByName(found)
