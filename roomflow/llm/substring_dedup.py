@@ -1,12 +1,13 @@
 """Removing repeated passages: every byte inside a long string that also starts earlier.
 
-Ranking every position of a corpus by prefix doubling sorts each byte many
-times. Here only anchors are ranked at first: of the short strings inside any
-``length`` bytes, the one with the lowest hash, so that equal passages have
-equal anchors. An anchor that is unique is settled. The others are ranked
-again by all the text that their passages cover, and what is equal there is
-settled as a whole. Only the first of each such rank goes on to the last round,
-where single positions are ranked by ``length`` bytes.
+Starts are ranked by growing strings, as in prefix doubling, until their rank is
+unique or covers ``length`` bytes. To sort fewer rows than the corpus has bytes,
+neighbouring starts are ranked together by the core that their passages share.
+The first core is an anchor: of the short strings inside any ``length`` bytes,
+the one with the lowest hash, so that equal passages have equal anchors. A run of
+starts with a unique core is settled. Runs that are equal in all the text that
+their passages cover are settled as a whole. Only the first of each goes on: it
+is cut into shorter runs, which have longer cores, down to single starts.
 """
 
 from __future__ import annotations
@@ -24,6 +25,8 @@ from roomflow.llm.workspace import Workspace
 
 LENGTH = 100
 ANCHOR = 48
+# Starts ranked together after the anchors, at most.
+WIDTHS = (8, 1)
 _CHUNK = 1 << 18  # starts looked at together
 _INDEX = np.uint64(_CHUNK * 2 - 1)
 
@@ -64,8 +67,8 @@ def _chunks(text: bytes, length: int) -> Iterator[tuple[int, np.ndarray]]:
         yield at, data[at : at + _CHUNK + length - 1]
 
 
-def anchors(data: np.ndarray, length: int, anchor: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The anchors of a chunk: hash, and the first and last start whose passage has it."""
+def anchors(data: np.ndarray, length: int, anchor: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The anchors of a chunk: hash, the first and last start whose passage has it, and its place."""
     places = np.arange(len(data) - anchor + 1)
     grams = Hashes(data, 1).of(places, places + anchor)
     lowest, width, wanted = grams & ~_INDEX | places.astype(np.uint64), 1, length - anchor + 1
@@ -75,7 +78,7 @@ def anchors(data: np.ndarray, length: int, anchor: int) -> tuple[np.ndarray, np.
         width += step
     at = (lowest & _INDEX).astype(np.int64)
     first = np.concatenate(([0], np.flatnonzero(np.diff(at)) + 1))
-    return grams[at[first]], first, np.concatenate((first[1:] - 1, [len(at) - 1]))
+    return grams[at[first]], first, np.concatenate((first[1:] - 1, [len(at) - 1])), at[first]
 
 
 def _rows(batches: Iterator[pa.RecordBatch], of: Callable[[dict], Iterator[list[np.ndarray]]], names: list[str]) -> Iterator[pa.RecordBatch]:
@@ -83,7 +86,7 @@ def _rows(batches: Iterator[pa.RecordBatch], of: Callable[[dict], Iterator[list[
     held, size = [], 0
     for batch in batches:
         for i in range(batch.num_rows):
-            for arrays in of({name: batch.column(j)[i].as_py() for j, name in enumerate(batch.schema.names)}):
+            for arrays in of({name: batch.column(j)[i] for j, name in enumerate(batch.schema.names)}):
                 held.append(arrays)
                 size += len(arrays[0])
                 if size > 200_000:
@@ -97,17 +100,46 @@ def _batch(held: list[list[np.ndarray]], names: list[str]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(np.concatenate(c).view(np.int64)) for c in zip(*held)], names)
 
 
-def _cut(text: bytes, starts: list[dict], length: int) -> tuple[bytes, int, int]:
+def _fields(runs: pa.ListScalar, *names: str) -> list[np.ndarray]:
+    return [runs.values.field(name).to_numpy() for name in names]
+
+
+def _pieces(first: np.ndarray, n: np.ndarray, back: np.ndarray, width: int, most: int) -> tuple[np.ndarray, ...]:
+    """Cut runs of starts where their distance to the anchor is a multiple of ``width``.
+
+    Per piece: its first and last start and ``back``, and the last and first
+    start that a piece at this distance can have in any run.
+    """
+    low, high = back // width, (back + n - 1) // width
+    run = np.repeat(np.arange(len(n)), high - low + 1)
+    piece = np.arange(len(run)) - np.searchsorted(run, run) + low[run]
+    place, nearest = (first + n - 1 + back)[run], np.maximum(piece * width, back[run])
+    furthest = np.minimum(piece * width + width - 1, (back + n - 1)[run])
+    return place - furthest, place - nearest, nearest, place - piece * width, place - np.minimum(piece * width + width, most) + 1
+
+
+def _cut(text: bytes, first: np.ndarray, n: np.ndarray, length: int) -> tuple[bytes, int, int]:
     """The text without the passages at these starts, and how many bytes and runs went."""
     change = np.zeros(len(text) + 1, np.int64)
-    np.add.at(change, [s["first"] for s in starts], 1)
-    np.add.at(change, [s["first"] + s["n"] - 1 + length for s in starts], -1)
+    np.add.at(change, first, 1)
+    np.add.at(change, first + n - 1 + length, -1)
     gone = np.cumsum(change[:-1]) > 0
     runs = int(np.count_nonzero(np.diff(np.concatenate(([0], gone.view(np.int8)))) == 1))
     return np.frombuffer(text, np.uint8)[~gone].tobytes(), int(gone.sum()), runs
 
 
 _KEPT = pa.struct([("kept", pa.binary()), ("n_removed", pa.int64()), ("n_spans", pa.int64())])
+_DOC = ["doc", "version"]
+_RUN = ["first", "n", "back"]
+
+
+def _identified(docs: DataFrame, id_col: str, text_col: str, space: Workspace) -> DataFrame:
+    """The texts as bytes under ``doc`` and ``version``, which tells texts that share an id apart."""
+    doc = F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63))).alias("doc")
+    several = space.keep(docs.groupBy(doc).count().where("count > 1").select("doc", F.lit(True).alias("several")), "several")
+    texts = docs.select(F.col(id_col).alias("id"), doc, F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
+    version = F.when(F.col("several"), F.xxhash64("text")).otherwise(0).alias("version")
+    return texts.join(several, "doc", "left").select("id", "doc", version, "text")
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH, anchor: int = ANCHOR) -> DataFrame:
@@ -116,58 +148,74 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     Earlier means in a document with a smaller id, or further ahead in the same
     one. Returns the id, ``n_bytes``, ``n_removed``, ``n_spans`` (runs of
     removed bytes) and ``kept``, the remaining bytes: a cut may fall inside a
-    character. Ids must be distinct integers. A null text counts as empty;
-    texts shorter than ``length`` stay whole.
+    character. A null text counts as empty; texts shorter than ``length`` stay
+    whole.
+
+    Ids are integers; a null one comes before all others. Different texts that
+    share an id follow each other in a fixed order, and rows that share id and
+    text are one document that is returned as often as it is given.
     """
     space = Workspace(docs.sparkSession, "passages")
-    texts = docs.select(F.col(id_col).alias("doc"), F.coalesce(F.col(text_col), F.lit("")).cast("binary").alias("text"))
+    texts = _identified(docs, id_col, text_col, space)
     long = texts.where(F.length("text") >= length)
 
     def only_anchors(row: dict) -> Iterator[list[np.ndarray]]:
-        for _, data in _chunks(row["text"], length):
+        for _, data in _chunks(row["text"].as_py(), length):
             yield [anchors(data, length, anchor)[0]]
 
+    def of_document(row: dict, core: np.ndarray, context: np.ndarray, *run: np.ndarray) -> list[np.ndarray]:
+        return [core, context, *(np.full(len(core), row[c].as_py()) for c in _DOC), *run]
+
     def with_context(row: dict) -> Iterator[list[np.ndarray]]:
-        for at, data in _chunks(row["text"], length):
-            gram, first, last = anchors(data, length, anchor)
+        for at, data in _chunks(row["text"].as_py(), length):
+            gram, first, last, place = anchors(data, length, anchor)
             n = last - first + 1
             context = Hashes(data, 2).of(first, last + length) + n.astype(np.uint64)
-            yield [gram, context, np.full(len(gram), row["doc"]), first + at, n]
+            yield of_document(row, gram, context, first + at, n, place - last)
+
+    def in_pieces(width: int):
+        def of(row: dict) -> Iterator[list[np.ndarray]]:
+            runs = _pieces(*_fields(row["runs"], *_RUN), width, length - anchor + 1)
+            for at, data in _chunks(row["text"].as_py(), length):
+                here = (runs[0] >= at) & (runs[0] < at + _CHUNK)
+                if here.any():
+                    first, last, back, core, core_end = (r[here] for r in runs)
+                    n = last - first + 1
+                    context = Hashes(data, 2).of(first - at, last - at + length) + n.astype(np.uint64)
+                    yield of_document(row, Hashes(data, 1).of(core - at, core_end - at + length), context, first, n, back)
 
-    def every_start(row: dict) -> Iterator[list[np.ndarray]]:
-        wanted = np.concatenate([np.arange(s["first"], s["first"] + s["n"]) for s in row["starts"]])
-        for at, data in _chunks(row["text"], length):
-            here = wanted[(wanted >= at) & (wanted < at + _CHUNK)] - at
-            if len(here):
-                yield [Hashes(data, 1).of(here, here + length), Hashes(data, 2).of(here, here + length), np.full(len(here), row["doc"]), here + at]
+        return of
 
     def mapped(rows: DataFrame, of, names: list[str]) -> DataFrame:
         return rows.mapInArrow(lambda batches: _rows(batches, of, names), ", ".join(f"{n} bigint" for n in names))
 
-    repeated = mapped(long.select("text"), only_anchors, ["gram"]).groupBy("gram").count().where("count > 1").select("gram")
+    ranks = ["core", "context", *_DOC, *_RUN]
+    repeated = mapped(long.select("text"), only_anchors, ["core"]).groupBy("core").count().where("count > 1").select("core")
     repeated = space.keep(repeated, "repeated")
-    ranked = mapped(long, with_context, ["gram", "context", "doc", "first", "n"]).join(repeated, "gram", "left_semi")
-    ranked = space.keep(ranked, "ranked")
-    firsts = ranked.groupBy("gram", "context").agg(F.min(F.struct("doc", "first", "n")).alias("top"))
-    firsts = space.keep(firsts, "firsts")
-    same = ranked.join(firsts, ["gram", "context"]).where((F.col("doc") != F.col("top.doc")) | (F.col("first") != F.col("top.first")))
-    same = same.select("doc", "first", "n")
-
-    # Where an anchor has one context only, its first passage has no rival.
-    rivals = space.keep(firsts.groupBy("gram").count().where("count > 1").select("gram"), "rivals")
-    open_starts = firsts.join(rivals, "gram", "left_semi").select("top.*")
-    starts = F.collect_list(F.struct("first", "n")).alias("starts")
-    single = mapped(long.join(open_starts.groupBy("doc").agg(starts), "doc"), every_start, ["a", "b", "doc", "first"])
-    single = space.keep(single, "single")
-    earliest = single.groupBy("a", "b").agg(F.min(F.struct("doc", "first")).alias("top"), F.count("*").alias("n")).where("n > 1").select("a", "b", "top")
-    later = single.join(space.keep(earliest, "earliest"), ["a", "b"]).where((F.col("doc") != F.col("top.doc")) | (F.col("first") != F.col("top.first")))
-
-    gone = same.unionByName(later.select("doc", "first", F.lit(1).cast("long").alias("n"))).groupBy("doc").agg(starts)
+    ranked = mapped(long.drop("id"), with_context, ranks).join(repeated, "core", "left_semi")
+    gone = None
+    for step, width in enumerate((*WIDTHS, None)):
+        ranked = space.keep(ranked, f"ranked{step}")
+        top = F.min(F.struct(*_DOC, *_RUN)).alias("top")
+        firsts = space.keep(ranked.groupBy("core", "context").agg(top, F.count("*").alias("size")), f"firsts{step}")
+        later = F.struct(*_DOC, "first") != F.struct(*[f"top.{c}" for c in (*_DOC, "first")])
+        same = ranked.join(firsts.where("size > 1"), ["core", "context"]).where(later).select(*_DOC, "first", "n")
+        same = space.keep(same, f"same{step}")
+        gone = same if gone is None else gone.unionByName(same)
+        space.drop(f"ranked{step}")
+        if width:
+            # Where a core has one context only, its first passage has no rival.
+            rivals = firsts.groupBy("core").count().where("count > 1").select("core")
+            runs = firsts.join(rivals, "core", "left_semi").groupBy(*[f"top.{c}" for c in _DOC]).agg(F.collect_list(F.struct(*[f"top.{c}" for c in _RUN])).alias("runs"))
+            runs = space.keep(runs, f"open{step}")
+            ranked = mapped(long.drop("id").join(runs, _DOC), in_pieces(width), ranks)
+        space.drop(f"firsts{step}")
 
     @F.arrow_udf(T.StructType().add("kept", "binary").add("n_removed", "long").add("n_spans", "long"))
-    def without(text: pa.Array, starts: pa.Array) -> pa.Array:
-        rows = (_cut(t.as_py(), s.as_py(), length) if s.is_valid else (t.as_py(), 0, 0) for t, s in zip(text, starts))
+    def without(text: pa.Array, runs: pa.Array) -> pa.Array:
+        rows = (_cut(t.as_py(), *_fields(r, "first", "n"), length) if r.is_valid else (t.as_py(), 0, 0) for t, r in zip(text, runs))
         return pa.array([dict(zip(("kept", "n_removed", "n_spans"), r)) for r in rows], _KEPT)
 
-    cut = texts.join(gone, "doc", "left").select(F.col("doc").alias(id_col), F.length("text").cast("long").alias("n_bytes"), without("text", "starts").alias("c"))
+    gone = gone.groupBy(*_DOC).agg(F.collect_list(F.struct("first", "n")).alias("runs"))
+    cut = texts.join(gone, _DOC, "left").select(F.col("id").alias(id_col), F.length("text").cast("long").alias("n_bytes"), without("text", "runs").alias("c"))
     return cut.select(id_col, "n_bytes", "c.n_removed", "c.n_spans", "c.kept")

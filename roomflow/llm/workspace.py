@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roomflow.session import run_dir
 
+# Spark then removes a query's shuffle files when it ends, not when the session notices.
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 class Workspace:
     """A new folder for one run's intermediate tables.
@@ -22,7 +25,12 @@ class Workspace:
     def keep(self, df: DataFrame, name: str, sort_by: str | None = None) -> DataFrame:
         """Write ``df`` under ``name`` and return the written table."""
         path = f"{self.path}/{name}"
-        (df.sortWithinPartitions(sort_by) if sort_by else df).write.parquet(path)
+        before = self.spark.conf.get(_SHUFFLE_CLEANUP)
+        self.spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        try:
+            (df.sortWithinPartitions(sort_by) if sort_by else df).write.parquet(path)
+        finally:
+            self.spark.conf.set(_SHUFFLE_CLEANUP, before)
         self._kept.add(name)
         return self.table(name, df)
 
