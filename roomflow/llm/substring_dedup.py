@@ -29,6 +29,7 @@ ANCHOR = 48
 WIDTHS = (8, 1)
 _CHUNK = 1 << 18  # starts looked at together
 _INDEX = np.uint64(_CHUNK * 2 - 1)
+_PLACES = np.arange(_CHUNK * 2, dtype=np.uint64)
 
 
 @lru_cache(maxsize=4)
@@ -52,12 +53,24 @@ class Hashes:
     def __init__(self, data: np.ndarray, seed: int):
         values, powers, self.inverse = _powers(seed, _CHUNK + 2 * LENGTH)
         self.total = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum(values[data] * powers[: len(data)], out=self.total[1:])
+        np.multiply(values.take(data), powers[: len(data)], out=self.total[1:])
+        np.cumsum(self.total, out=self.total)
 
     def of(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        h = (self.total[ends] - self.total[starts]) * self.inverse[starts]
-        h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-        return h ^ (h >> np.uint64(32))
+        return _mixed((self.total[ends] - self.total[starts]) * self.inverse[starts])
+
+    def of_all(self, length: int) -> np.ndarray:
+        """The hash of the substring of this length at each place."""
+        h = self.total[length:] - self.total[:-length]
+        h *= self.inverse[: len(h)]
+        return _mixed(h)
+
+
+def _mixed(h: np.ndarray) -> np.ndarray:
+    h ^= h >> np.uint64(32)
+    h *= np.uint64(0xD6E8FEB86659FD93)
+    h ^= h >> np.uint64(32)
+    return h
 
 
 def _chunks(text: bytes, length: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -69,16 +82,16 @@ def _chunks(text: bytes, length: int) -> Iterator[tuple[int, np.ndarray]]:
 
 def anchors(data: np.ndarray, length: int, anchor: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The anchors of a chunk: hash, the first and last start whose passage has it, and its place."""
-    places = np.arange(len(data) - anchor + 1)
-    grams = Hashes(data, 1).of(places, places + anchor)
-    lowest, width, wanted = grams & ~_INDEX | places.astype(np.uint64), 1, length - anchor + 1
+    grams = Hashes(data, 1).of_all(anchor)
+    lowest, width, wanted = grams & ~_INDEX, 1, length - anchor + 1
+    lowest |= _PLACES[: len(grams)]
     while width < wanted:
         step = min(width, wanted - width)
         lowest = np.minimum(lowest[:-step], lowest[step:])
         width += step
-    at = (lowest & _INDEX).astype(np.int64)
-    first = np.concatenate(([0], np.flatnonzero(np.diff(at)) + 1))
-    return grams[at[first]], first, np.concatenate((first[1:] - 1, [len(at) - 1])), at[first]
+    first = np.concatenate(([0], np.flatnonzero(lowest[1:] != lowest[:-1]) + 1))
+    place = (lowest[first] & _INDEX).view(np.int64)
+    return grams[place], first, np.concatenate((first[1:] - 1, [len(lowest) - 1])), place
 
 
 def _rows(batches: Iterator[pa.RecordBatch], of: Callable[[dict], Iterator[list[np.ndarray]]], names: list[str]) -> Iterator[pa.RecordBatch]:

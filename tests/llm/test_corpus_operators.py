@@ -119,6 +119,13 @@ def test_repeated_passages(spark):
     assert [(a, b, c, d, bytes(e)) for a, b, c, d, e in rows(got, "doc_id", "n_bytes", "n_removed", "n_spans", "kept")] == sorted(want, key=str)
 
 
+def test_repeated_passages_of_rows_that_share_an_id(spark):
+    long, other = "".join(map(str, range(60))), "".join(map(chr, range(300, 400)))
+    texts = [(None, long), (1, long), (1, long), (2, long + "x"), (2, other), (3, other)]
+    got = substring_dedup.remove_repeated_passages(spark.createDataFrame(texts, "doc_id BIGINT, text STRING"))
+    assert rows(got, "doc_id", "n_bytes", "n_removed") == sorted([(None, 110, 0), (1, 110, 110), (1, 110, 110), (2, 111, 110), (2, 200, 0), (3, 200, 200)], key=str)
+
+
 def test_tokens_equal_the_library(spark):
     from tokenizers import Tokenizer
 
