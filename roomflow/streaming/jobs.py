@@ -6,6 +6,10 @@ their id however late they come, and writes through ``foreachBatch`` to
 outputs keyed by batch id, so a micro-batch replayed after a failure rewrites
 its own output instead of adding to it. ``state`` is a folder in the cluster's
 shared file system holding the checkpoint and the job's tables.
+
+A job reads what its topic holds and returns its output. The jobs that take
+``every`` can instead run at that interval until they are stopped (their queries
+are in ``spark.streams.active``); they return at once, with the output so far.
 """
 
 from __future__ import annotations
@@ -17,10 +21,10 @@ from pyspark.sql import types as T
 from roomflow.functions import KNOWN_TYPES
 from roomflow.operators import codecs, events, feeds, totals
 from roomflow.operators.ordered import running_sum
-from roomflow.operators.windows import maps_from_counts
+from roomflow.operators.windows import count_by_window_and_type, maps_from_counts
 from roomflow.sinks import console, jdbc, text_archive
 from roomflow.sinks.versioned import BATCH, batch_ids, read_batches, read_last_batch, read_latest, write_batch
-from roomflow.sources.topics import OVERLAY_SCHEMA, PRESENCE_SCHEMA, RAW_SCHEMA, read_topic
+from roomflow.sources.topics import OVERLAY_SCHEMA, PRESENCE_SCHEMA, RAW_SCHEMA, publish, read_topic
 from roomflow.streaming.runtime import one_per_seq_stream, run
 
 STATS_WINDOW = "2 seconds"
@@ -52,7 +56,7 @@ def _raw_stream(spark: SparkSession, topic: str, files_per_batch: int | None) ->
 # -- statistics -------------------------------------------------------------------
 
 
-def _window_counts(typed: DataFrame, size: str, state: str) -> DataFrame:
+def _window_counts(typed: DataFrame, size: str, state: str, every: str | None = None) -> DataFrame:
     """Keep the count of every (window, type) of a stream, however late a record is.
 
     Each batch writes the counts that it changed; the newest row of a window
@@ -60,12 +64,16 @@ def _window_counts(typed: DataFrame, size: str, state: str) -> DataFrame:
     """
     counts = typed.groupBy(F.window("arrival_ts", size).alias("w"), "event_type").agg(F.count(F.lit(1)).alias("count"))
     counts = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "event_type", "count")
-    path = f"{state}/counts"
-    run(counts, f"{state}/checkpoint", lambda b, i: write_batch(b, path, i), output_mode="update")
-    return read_latest(typed.sparkSession, path, COUNT_ROW_SCHEMA, ["window_start", "window_end", "event_type"])
+    run(counts, f"{state}/checkpoint", lambda b, i: write_batch(b, f"{state}/counts", i), output_mode="update", every=every)
+    return counts_so_far(typed.sparkSession, state)
+
+
+def counts_so_far(spark: SparkSession, state: str) -> DataFrame:
+    """What :func:`minute_counts` or :func:`live_stats` has counted per window and type."""
+    return read_latest(spark, f"{state}/counts", COUNT_ROW_SCHEMA, ["window_start", "window_end", "event_type"])
 
 
-def live_stats(spark: SparkSession, topic: str, state: str, size: str = STATS_WINDOW, files_per_batch: int | None = None) -> DataFrame:
+def live_stats(spark: SparkSession, topic: str, state: str, size: str = STATS_WINDOW, files_per_batch: int | None = None, every: str | None = None) -> DataFrame:
     """Raw topic to one statistics message per window; returns the messages.
 
     Blank payloads are dropped before parsing. A second query with a position
@@ -73,11 +81,28 @@ def live_stats(spark: SparkSession, topic: str, state: str, size: str = STATS_WI
     payload, to ``state/quarantine``.
     """
     typed = events.extract_types(events.drop_blank(_raw_stream(spark, topic, files_per_batch)), "main")
-    counts = _window_counts(typed, size, state)
-    reject_quarantine(spark, topic, f"{state}/rejects", files_per_batch)
+    counts = _window_counts(typed, size, state, every)
+    reject_quarantine(spark, topic, f"{state}/rejects", files_per_batch, every)
     return maps_from_counts(counts).select("window_start", "window_end", F.to_json("stats").alias("message"))
 
 
+def stats_to_topic(spark: SparkSession, topic: str, state: str, out: str, size: str = STATS_WINDOW, files_per_batch: int | None = None, every: str | None = None) -> None:
+    """Send statistics messages to the topic ``out``, a folder or a Kafka topic.
+
+    A message counts the records that one micro-batch adds to a window, so the
+    sum of all messages is exact however late a record is. A batch that is run
+    again sends the same ``seq`` per message, by which readers drop the copy.
+    """
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        counts = count_by_window_and_type(batch, size)
+        seq = F.xxhash64("window_start", F.lit(batch_id)).alias("seq")
+        publish(maps_from_counts(counts).select(seq, F.current_timestamp().alias("arrival_ts"), F.to_json("stats").alias("value")), out)
+
+    typed = events.extract_types(events.drop_blank(_raw_stream(spark, topic, files_per_batch)), "main")
+    run(typed, f"{state}/checkpoint", on_batch, every=every)
+
+
 def _null_text_types(stream: DataFrame) -> DataFrame:
     typed = events.parsed(stream, ["event_type"]).select("seq", "arrival_ts", events.null_text_type().alias("event_type"))
     return typed.where(F.col("event_type").isNotNull())
@@ -89,6 +114,7 @@ def minute_counts(
     state: str,
     size: str = MINUTE_WINDOW,
     files_per_batch: int | None = None,
+    every: str | None = None,
     label: str | None = "minute_counts",
 ) -> DataFrame:
     """Per-minute counts under the snake-case rule, JSON null counted as ``null``.
@@ -96,8 +122,8 @@ def minute_counts(
     There is no blank filter: blank payloads fail to parse and drop out. The
     counts are printed to the console when the input has been read.
     """
-    counts = _window_counts(_null_text_types(_raw_stream(spark, topic, files_per_batch)), size, state)
-    if label:
+    counts = _window_counts(_null_text_types(_raw_stream(spark, topic, files_per_batch)), size, state, every)
+    if label and not every:
         console.tap(counts.select("event_type", "count"), label)
     return counts
 
@@ -107,6 +133,7 @@ def dashboard_totals(
     topic: str,
     state: str,
     files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Statistics messages to lifetime totals with a JSON snapshot table.
 
@@ -126,8 +153,13 @@ def dashboard_totals(
         decoded.unpersist()
 
     stream = one_per_seq_stream(read_topic(spark, topic, RAW_SCHEMA, files_per_batch))
-    run(stream, f"{state}/checkpoint", on_batch)
-    return totals.snapshot(totals.totals(read_latest(spark, snapshots, TOTALS_SCHEMA, [])))
+    run(stream, f"{state}/checkpoint", on_batch, every=every)
+    return totals_so_far(spark, state)
+
+
+def totals_so_far(spark: SparkSession, state: str) -> DataFrame:
+    """The newest snapshot of :func:`dashboard_totals`."""
+    return totals.snapshot(totals.totals(read_latest(spark, f"{state}/snapshots", TOTALS_SCHEMA, [])))
 
 
 def running_totals(spark: SparkSession, topic: str, state: str, files_per_batch: int | None = None) -> DataFrame:
@@ -149,15 +181,14 @@ def wall_clock_stats(
     topic: str,
     state: str,
     size: str = STATS_WINDOW,
-    available_now: bool = True,
     files_per_batch: int | None = None,
-):
+    every: str | None = None,
+) -> DataFrame:
     """Statistics on processing time: records are stamped as read and windowed on that clock.
 
     All records of a micro-batch share one stamp, so each batch adds its
-    counts to the window of its stamp without keeping state; the trigger
-    interval equals the window size, and batches sharing a window are summed
-    when the messages are read.
+    counts to the window of its stamp without keeping state; batches
+    sharing a window are summed when the messages are read.
     """
     deltas = f"{state}/deltas"
 
@@ -172,9 +203,7 @@ def wall_clock_stats(
         write_batch(per_type, deltas, batch_id)
 
     stream = one_per_seq_stream(read_topic(spark, topic, RAW_SCHEMA, files_per_batch))
-    query = run(stream, f"{state}/checkpoint", on_batch, available_now=available_now, processing_time=size)
-    if not available_now:
-        return query
+    run(stream, f"{state}/checkpoint", on_batch, every=every)
     return wall_clock_messages(spark, state)
 
 
@@ -216,24 +245,16 @@ def watermarked_minute_counts(
 
 
 def forward_type_lines(
-    spark: SparkSession, topic: str, state: str, files_per_batch: int | None = None
+    spark: SparkSession, topic: str, state: str, files_per_batch: int | None = None, every: str | None = None
 ) -> DataFrame:
     """One ``type,1`` line per record with a snake-case type, to a line topic of its own."""
-    lines_topic = f"{state}/line-topic"
-    typed = events.extract_types(_raw_stream(spark, topic, files_per_batch), "snake")
-    lines = codecs.type_lines(typed)
-    query = (
-        lines.writeStream.format("parquet")
-        .option("path", lines_topic)
-        .option("checkpointLocation", f"{state}/checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return spark.read.parquet(lines_topic)
+    out = f"{state}/line-topic"
+    lines = codecs.type_lines(events.extract_types(_raw_stream(spark, topic, files_per_batch), "snake"))
+    run(lines, f"{state}/checkpoint", lambda b, i: write_batch(b, out, i), every=every)
+    return read_batches(spark, out, lines.schema).drop(BATCH)
 
 
-def tail(spark: SparkSession, topic: str, state: str, label: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+def tail(spark: SparkSession, topic: str, state: str, label: str | None = None, files_per_batch: int | None = None, every: str | None = None) -> DataFrame:
     """Copy the topic to the console unchanged; the copied records are also kept."""
     out = f"{state}/copied"
 
@@ -243,7 +264,7 @@ def tail(spark: SparkSession, topic: str, state: str, label: str | None = None,
         console.tap(batch, label)
         batch.unpersist()
 
-    run(_raw_stream(spark, topic, files_per_batch), f"{state}/checkpoint", on_batch)
+    run(_raw_stream(spark, topic, files_per_batch), f"{state}/checkpoint", on_batch, every=every)
     return read_batches(spark, out, RAW_SCHEMA).drop(BATCH)
 
 
@@ -365,12 +386,13 @@ def counts_to_db(
     ledger: str = "APPLIED_BATCHES",
     query_id: str = "counts_to_db",
     files_per_batch: int | None = None,
+    every: str | None = None,
 ) -> DataFrame:
     """Add each record's snake-case type to the stored counter table, once per batch."""
     jdbc.ensure_ledger(spark, url, ledger)
     typed = events.extract_types(_raw_stream(spark, topic, files_per_batch), "snake")
     pairs = typed.select("event_type", F.lit(1).cast("bigint").alias("count"))
-    run(pairs, f"{state}/checkpoint", lambda b, i: jdbc.upsert_add_batch(b, url, table, ledger, query_id, i))
+    run(pairs, f"{state}/checkpoint", lambda b, i: jdbc.upsert_add_batch(b, url, table, ledger, query_id, i), every=every)
     return jdbc.read_table(spark, url, table)
 
 
@@ -484,9 +506,9 @@ def latest_comments(
     return read_last_batch(spark, path, COMMENT_SCHEMA)
 
 
-def reject_quarantine(spark: SparkSession, topic: str, state: str, files_per_batch: int | None = None) -> DataFrame:
+def reject_quarantine(spark: SparkSession, topic: str, state: str, files_per_batch: int | None = None, every: str | None = None) -> DataFrame:
     """Divert every non-ok record with its status and payload to a quarantine table."""
     path = f"{state}/quarantine"
     rejects = events.split_rejects(_raw_stream(spark, topic, files_per_batch)).where(F.col("status") != "ok")
-    run(rejects.select("seq", "arrival_ts", "status", "value"), f"{state}/checkpoint", lambda b, i: write_batch(b, path, i))
+    run(rejects.select("seq", "arrival_ts", "status", "value"), f"{state}/checkpoint", lambda b, i: write_batch(b, path, i), every=every)
     return read_batches(spark, path, REJECT_SCHEMA).drop(BATCH)

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+
 def one_per_seq_stream(stream: DataFrame) -> DataFrame:
     """Drop re-delivered records (same seq) from a stream.
 
@@ -21,21 +22,20 @@ def run(
     checkpoint: str,
     on_batch: Callable[[DataFrame, int], None],
     output_mode: str = "append",
-    available_now: bool = True,
-    processing_time: str | None = None,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Start a ``foreachBatch`` query with a durable checkpoint.
 
-    With ``available_now`` the query reads what the source holds, in as many
-    micro-batches as its limits allow, and stops; the call waits for it.
-    Otherwise it keeps running on a ``processing_time`` trigger and the
-    caller owns the returned query.
+    The query reads what the source holds, in as many micro-batches as its
+    limits allow, and stops; the call waits for it. With ``every``, such as
+    ``2 seconds``, the call returns at once and the query keeps reading new
+    records at that interval until it is stopped.
     """
     writer = stream.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode).foreachBatch(on_batch)
-    if available_now:
-        query = writer.trigger(availableNow=True).start()
-        query.awaitTermination()
-        if query.exception() is not None:
-            raise RuntimeError(str(query.exception()))
-        return query
-    return writer.trigger(processingTime=processing_time or "2 seconds").start()
+    if every:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+    return query

@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from roomflow.functions import KNOWN_TYPES
 from roomflow.plans import batch, jobs, restarts, streams
 from roomflow.session import run_dir
 from roomflow.sinks import jdbc
@@ -121,3 +122,28 @@ def test_relational_jobs_can_run_again(spark, base):
     _same(per_minute, minutes.select("event_type", "count"))
     _same(added, minutes.groupBy("event_type").agg(F.sum("count")))
     _same(counts, batch.count_by_type(spark, base))
+
+
+def test_jobs_run_until_stopped(spark, base):
+    """Statistics go from topic to topic to the dashboard totals while records arrive."""
+    rows = tables.live_events(spark, base).withColumn("part", F.col("seq") % 2).persist()
+    state = run_dir(spark, "continuous")
+    topic, messages = f"{state}/events", f"{state}/messages"
+    for folder in (topic, messages):
+        publish(rows.limit(0).drop("part"), folder)
+    stream_jobs.stats_to_topic(spark, topic, f"{state}/stats", messages, every="1 second")
+    stream_jobs.dashboard_totals(spark, messages, f"{state}/totals", every="1 second")
+    queries, seen = spark.streams.active, []
+    try:
+        for part in (0, 1):
+            publish(rows.where(F.col("part") == part).drop("part"), topic)
+            for _ in range(2):  # the second query reads what the first one sends
+                for query in queries:
+                    query.processAllAvailable()
+            seen.append(stream_jobs.totals_so_far(spark, f"{state}/totals").collect())
+    finally:
+        for query in queries:
+            query.stop()
+    assert seen[0] != seen[1]
+    counts = {r["event_type"]: r["n"] for r in batch.tumbling_count_by_type(spark, base).groupBy("event_type").agg(F.sum("count").alias("n")).collect()}
+    assert {t: seen[1][0][t] for t in KNOWN_TYPES} == {t: counts[t] for t in KNOWN_TYPES}
