@@ -26,22 +26,35 @@ _VOID = set("area base br col embed hr img input link meta param source track wb
 _INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br".split())
 _CONTAINERS = set("html body main article section div td center".split())
 _WEIGHT = {"article": 3.0, "main": 2.0, "body": 0.7, "html": 0.7}
-_LEFT_OUT = set("head nav footer aside form script style noscript template button select textarea iframe object svg canvas audio video dialog menu".split())
+_HIDDEN = set("head script style noscript template button select textarea iframe object svg canvas audio video".split())
+_ASIDES = set("nav footer aside dialog menu".split())
+_HEADINGS = set("h1 h2 h3 h4 h5 h6 hgroup".split())
 # Words in a class, id or role that mark what is not the article.
-_LEFT_OUT_NAMES = set(
-    "ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion nav navbar navigation menu breadcrumb breadcrumbs header masthead footer "
-    "sidebar aside complementary cookie cookies consent notice notices alert popup modal overlay newsletter subscribe subscription signup login share sharing social "
-    "related recommended comment comments respondents disqus replies widget toolbar pagination pager search contentinfo".split()
+_ASIDE_NAMES = set(
+    "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion nav navbar navigation menu breadcrumb breadcrumbs footer "
+    "sidebar aside complementary cookie cookies consent popup modal newsletter subscribe subscription signup login share sharing social "
+    "related recommended comment comments respondents disqus replies widget toolbar pagination pager".split()
 )
+# These do so only outside an article: inside they name its own parts.
+_PAGE_NAMES = set("header masthead banner notice notices alert overlay search contentinfo".split())
+# Beside such a word the others tell how a wrapper looks ("no-sidebar"), or whose header it is ("entry-header").
+_LAYOUT_WORDS = set("no not non has with without".split())
+_TITLE_WORDS = set("article entry post story content section".split())
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 _NAME_PARTS = re.compile(r"[a-z]+|[A-Z][a-z]*")
 
 
 class _Element:
-    __slots__ = ("tag", "path", "left_out", "first", "end")
+    """An open or closed element; ``aside`` is the nearest one around it, itself included, that looks like no part of the article."""
 
-    def __init__(self, tag: str, path: str, left_out: bool, first: int):
-        self.tag, self.path, self.left_out, self.first, self.end = tag, path, left_out, first, None
+    __slots__ = ("tag", "path", "hidden", "in_article", "aside", "first", "end", "outer", "left_out", "wraps_article", "page_name")
+
+    def __init__(self, tag: str, path: str, parent: _Element | None, first: int):
+        self.tag, self.path, self.first, self.end = tag, path, first, None
+        self.hidden = parent is not None and parent.hidden
+        self.in_article = parent is not None and parent.in_article
+        self.aside = parent.aside if parent else None
+        self.outer, self.left_out, self.wraps_article, self.page_name = None, False, False, False
 
 
 class Page(HTMLParser):
@@ -51,15 +64,19 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[tuple[str, bool, float]] = []  # text, left out, share of text that is links
         self.containers: list[_Element] = []
-        self._open: list[_Element] = [_Element("", "", False, 0)]
+        self._open: list[_Element] = [_Element("", "", None, 0)]
+        self._asides: list[_Element] = []
+        self._block_asides: list[_Element | None] = []
+        self._has_free_article = False
         self._text: list[str] = []
         self._linked = 0
         self.feed(html)
         self.close()
         self._end_block()
-        for element in self.containers:
+        for element in (*self.containers, *self._asides):
             if element.end is None:
                 element.end = len(self.blocks)
+        self._leave_out_asides()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in _VOID:
@@ -73,26 +90,88 @@ class Page(HTMLParser):
             self._close_up_to({"p"})
             if tag in _CLOSES:
                 self._close_up_to(_CLOSES[tag])
-        names = [v for k, v in attrs if k in ("class", "id", "role") and v]
         parent = self._open[-1]
-        left_out = parent.left_out or tag in _LEFT_OUT or self._is_left_out(tag, names)
-        if left_out != parent.left_out and tag in _INLINE:
-            self._end_inline()
         path = parent.path
         if tag in _CONTAINERS:
             classes = sorted({re.sub(r"\d+", "#", c) for k, v in attrs if k == "class" and v for c in v.split()})
             path = f"{path}/{'.'.join([tag, *classes])}"
-        element = _Element(tag, path, left_out, len(self.blocks))
+        element = _Element(tag, path, parent, len(self.blocks))
+        names = self._aside_names(tag, attrs, parent.in_article)
+        if tag in _HIDDEN or tag == "label" and any(e.tag == "form" for e in self._open):
+            element.hidden = True
+        elif tag in ("article", "main"):
+            element.in_article = True
+            if not names:
+                self._found_article(parent.aside)
+        elif names and tag not in ("html", "body"):
+            element.outer, element.aside, element.page_name = parent.aside, element, names <= _PAGE_NAMES
+            self._asides.append(element)
+        if tag in _INLINE and self._differs(element, parent):
+            self._end_block()
+            element.first = len(self.blocks)
         self._open.append(element)
-        if tag in _CONTAINERS and not left_out:
+        if tag in _CONTAINERS and not element.hidden:
             self.containers.append(element)
 
-    def _is_left_out(self, tag: str, names: list[str]) -> bool:
-        if tag in ("html", "body", "article", "main"):
-            return False
-        if tag == "header" and not any(e.tag in ("article", "main") for e in self._open):
-            return True
-        return any(part.lower() in _LEFT_OUT_NAMES for name in names for part in _NAME_PARTS.findall(name))
+    @staticmethod
+    def _aside_names(tag: str, attrs: list[tuple[str, str | None]], in_article: bool) -> set[str]:
+        """The words by which an element looks like no part of the article."""
+        if tag in _ASIDES:
+            return {tag}
+        if tag in _HEADINGS:
+            return set()
+        found, titled = set(), False
+        for key, value in attrs:
+            if value and (key in ("class", "role") or key == "id" and not in_article):
+                for name in value.split():
+                    words = {w.lower() for w in _NAME_PARTS.findall(name)}
+                    if words & _LAYOUT_WORDS:
+                        continue
+                    if "header" in words and words & _TITLE_WORDS:
+                        titled = True
+                        words.remove("header")
+                    found |= words & _ASIDE_NAMES
+                    if not in_article:
+                        found |= words & _PAGE_NAMES
+        if tag == "header" and not in_article and not titled:
+            found.add("header")
+        return found
+
+    def _found_article(self, aside: _Element | None) -> None:
+        self._has_free_article |= aside is None
+        while aside is not None:
+            aside.wraps_article = True
+            aside = aside.outer
+
+    def _leave_out_asides(self) -> None:
+        """Leave out what looks like no part of the article, unless it is the wrapper of the article.
+
+        That is an element around an article or main, or around most of the
+        text that is not links. Where the page has an article elsewhere, only
+        names of places on the page, such as a header, can wrap another one:
+        articles among comments or related pages are not this page's.
+        """
+        if self._asides:
+            own = self._own_text()
+            for e in self._asides:
+                wrapper = e.wraps_article and (e.page_name or not self._has_free_article)
+                if not wrapper and not self._has_free_article and e.tag not in _ASIDES and e.end - e.first > 1:
+                    wrapper = own[e.end] - own[e.first] > own[-1] / 2
+                e.left_out = not wrapper or e.outer is not None and e.outer.left_out
+            self.blocks = [(text, aside is not None and aside.left_out, linked) for (text, _, linked), aside in zip(self.blocks, self._block_asides)]
+            self.containers = [c for c in self.containers if c.aside is None or not c.aside.left_out]
+
+    def _own_text(self) -> list[float]:
+        """For each block, the weight of the text before it that is neither left out nor links; then that of all."""
+        own = [0.0]
+        for text, left_out, linked in self.blocks:
+            own.append(own[-1] + (0.0 if left_out else len(text) * (1 - min(1.0, linked)) ** 2))
+        return own
+
+    @staticmethod
+    def _differs(element: _Element, parent: _Element) -> bool:
+        """Whether text before and after an inline element, such as an advert, makes blocks of its own."""
+        return element.hidden != parent.hidden or element.aside is not parent.aside
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _VOID:
@@ -106,8 +185,8 @@ class Page(HTMLParser):
         for i in range(len(self._open) - 1, 0, -1):
             element = self._open[i]
             if element.tag in tags:
-                if element.left_out != self._open[i - 1].left_out:
-                    self._end_inline()
+                if self._differs(element, self._open[i - 1]):
+                    self._end_block()
                 for closed in self._open[i:]:
                     closed.end = len(self.blocks)
                 del self._open[i:]
@@ -120,16 +199,13 @@ class Page(HTMLParser):
         if any(e.tag == "a" for e in self._open[-4:]):
             self._linked += len(data)
 
-    def _end_inline(self) -> None:
-        """Text before and after an inline advert or notice makes separate entries of one block."""
-        self._end_block()
-
     def _end_block(self) -> None:
         if self._text:
             raw = "".join(self._text)
             text = " ".join(raw.split())
-            if text:
-                self.blocks.append((text, self._open[-1].left_out, self._linked / max(1, len(raw))))
+            if text and not self._open[-1].hidden:
+                self.blocks.append((text, False, self._linked / max(1, len(raw))))
+                self._block_asides.append(self._open[-1].aside)
             self._text, self._linked = [], 0
 
     def text_of(self, container: _Element) -> str:
@@ -137,9 +213,7 @@ class Page(HTMLParser):
 
     def best(self) -> tuple[_Element | None, float]:
         """The container with the highest score, the first in a tie, and its score."""
-        own = [0.0]
-        for text, left_out, linked in self.blocks:
-            own.append(own[-1] + (0.0 if left_out else len(text) * (1 - min(1.0, linked)) ** 2))
+        own = self._own_text()
         best, top = None, 0.0
         for c in self.containers:
             score = (own[c.end] - own[c.first]) * _WEIGHT.get(c.tag, 1.0)
@@ -175,8 +249,8 @@ def _extract(html: pa.Array, paths: pa.Array) -> pa.Array:
 def extract_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", min_votes: float = MIN_VOTES) -> DataFrame:
     """The main text of every page: id, URL and ``text``, one line per block.
 
-    Menus, page headers and footers, sidebars, notices, adverts, forms,
-    scripts, styles and reader comments are left out; the rest of the article
+    Menus, page headers and footers, sidebars, notices, adverts, form
+    controls, scripts, styles and reader comments are left out; the rest of the article
     is kept whole. A page without text, a null or empty one included, gives an
     empty string. Pages without a URL vote as one host. Repeated rows are
     extracted one by one; other columns are left out.

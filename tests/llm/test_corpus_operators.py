@@ -153,6 +153,22 @@ def test_page_text(spark):
     assert got[6] == got[7] == "" and "plain" in got[8] and "no" not in got[8]
 
 
+@pytest.mark.parametrize(
+    "html, text",
+    [
+        ('<form id="aspnetForm"><label>Find</label><select><option>All</select><div><p>One<p>Two</div><button>Go</button></form>', "One\nTwo"),
+        ('<div class="content no-sidebar"><p>One</div>', "One"),
+        ('<div class="search sidebar"><article><h1>One</h1>Two</article><div class="share">Me</div></div>', "One\nTwo"),
+        ('<div class="widget"><p>One is long<p>Two is long</div><div class="ad">Buy</div>', "One is long\nTwo is long"),
+        ('<article><header class="entry-header"><h1>One</h1></header><h2 id="related-work">Two</h2><section id="search">Three</section></article>', "One\nTwo\nThree"),
+        ('<article>One</article><div class="related"><article>Other page</article></div><div id="comments"><p>Much longer<p>than the article</div>', "One"),
+    ],
+)
+def test_wrappers_and_parts_of_an_article_stay(html, text):
+    # Invented pages whose class names and ids hold words that also name menus, sidebars and the like.
+    assert html_text.extract(f"<body>{html}<footer>F</footer>", []) == text
+
+
 def test_segments_are_maximal():
     rng = random.Random(5)
     for _ in range(200):
