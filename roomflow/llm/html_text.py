@@ -2,26 +2,24 @@
 
 Each page's containers are scored by the text they hold, and the best one
 votes for its path of tags and classes. Spark adds up the votes of each host,
-and every page is then extracted at the host's winning paths, so that a page
-whose own text is short or misleading follows its neighbours.
+and every page gives the text at the one of its own paths with the most votes,
+so that a page whose own text is short or misleading follows its neighbours.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
 from html.parser import HTMLParser
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from roomflow.llm.url_filters import url_host
 from roomflow.llm.workspace import Workspace
 
-# Paths with less of a host's votes are not tried on its other pages.
-MIN_VOTES = 0.05
-
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br".split())
 _CONTAINERS = set("html body main article section div td center".split())
@@ -67,6 +65,7 @@ class Page(HTMLParser):
         self._open: list[_Element] = [_Element("", "", None, 0)]
         self._asides: list[_Element] = []
         self._block_asides: list[_Element | None] = []
+        self._block_paths: list[str] = []
         self._has_free_article = False
         self._text: list[str] = []
         self._linked = 0
@@ -93,7 +92,7 @@ class Page(HTMLParser):
         parent = self._open[-1]
         path = parent.path
         if tag in _CONTAINERS:
-            classes = sorted({re.sub(r"\d+", "#", c) for k, v in attrs if k == "class" and v for c in v.split()})
+            classes = sorted({re.sub(r"\d+", "#", c).replace("/", ":") for k, v in attrs if k == "class" and v for c in v.split()})
             path = f"{path}/{'.'.join([tag, *classes])}"
         element = _Element(tag, path, parent, len(self.blocks))
         names = self._aside_names(tag, attrs, parent.in_article)
@@ -206,47 +205,61 @@ class Page(HTMLParser):
             if text and not self._open[-1].hidden:
                 self.blocks.append((text, False, self._linked / max(1, len(raw))))
                 self._block_asides.append(self._open[-1].aside)
+                self._block_paths.append(self._open[-1].path)
             self._text, self._linked = [], 0
 
-    def text_of(self, container: _Element) -> str:
-        return "\n".join(text for text, left_out, _ in self.blocks[container.first : container.end] if not left_out)
-
-    def best(self) -> tuple[_Element | None, float]:
-        """The container with the highest score, the first in a tie, and its score."""
+    def pieces(self) -> list[dict]:
+        """The text that is not left out, with the path of the container right around it."""
+        found: list[tuple[str, list[str]]] = []
+        for (text, left_out, _), path in zip(self.blocks, self._block_paths):
+            if not left_out:
+                if not found or found[-1][0] != path:
+                    found.append((path, []))
+                found[-1][1].append(text)
+        return [{"path": path, "text": "\n".join(texts)} for path, texts in found]
+
+    def places(self) -> list[dict]:
+        """The paths of all containers, and which of them is the best one; none for a page without text of its own."""
+        best = self.best()
+        return [{"path": path, "best": path == best.path} for path in sorted({c.path for c in self.containers})] if best else []
+
+    def best(self) -> _Element | None:
+        """The container with the highest score, the first in a tie."""
         own = self._own_text()
         best, top = None, 0.0
         for c in self.containers:
             score = (own[c.end] - own[c.first]) * _WEIGHT.get(c.tag, 1.0)
             if score > top:
                 best, top = c, score
-        return best, top
+        return best
 
 
-@F.arrow_udf(T.StructType().add("path", "string").add("score", "double"))
-def _vote(html: pa.Array) -> pa.Array:
-    votes = []
-    for page in html:
-        best, score = Page(page.as_py()).best()
-        votes.append({"path": best.path if best else None, "score": score})
-    return pa.array(votes, pa.struct([("path", pa.string()), ("score", pa.float64())]))
+_READ = (
+    T.StructType()
+    .add("pieces", T.ArrayType(T.StructType().add("path", "string").add("text", "string")))
+    .add("places", T.ArrayType(T.StructType().add("path", "string").add("best", "boolean")))
+    .add("layout", "binary")
+)
+_PIECES = pa.list_(pa.struct([("path", pa.string()), ("text", pa.string())]))
+_PLACES = pa.list_(pa.struct([("path", pa.string()), ("best", pa.bool_())]))
 
 
-def extract(html: str, paths: list[str]) -> str:
-    """The text at the first of these paths that the page has with text, else of its own best container."""
-    page = Page(html)
-    for path in paths:
-        if text := "\n".join(filter(None, (page.text_of(c) for c in page.containers if c.path == path))):
-            return text
-    best, _ = page.best()
-    return page.text_of(best) if best else "\n".join(text for text, left_out, _ in page.blocks if not left_out)
+@F.arrow_udf(_READ)
+def _read(html: pa.Array) -> pa.Array:
+    pieces, places, layouts = [], [], []
+    for value in html:
+        page = Page(value.as_py())
+        pieces.append(page.pieces())
+        places.append(page.places())
+        layouts.append(hashlib.md5(repr(places[-1]).encode()).digest())
+    return pa.StructArray.from_arrays([pa.array(pieces, _PIECES), pa.array(places, _PLACES), pa.array(layouts, pa.binary())], ["pieces", "places", "layout"])
 
 
-@F.arrow_udf(T.StringType())
-def _extract(html: pa.Array, paths: pa.Array) -> pa.Array:
-    return pa.array([extract(h.as_py(), p.as_py() or []) for h, p in zip(html, paths)], pa.string())
+def _within(path: Column, other: Column) -> Column:
+    return F.startswith(F.concat(path, F.lit("/")), F.concat(other, F.lit("/")))
 
 
-def extract_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html", min_votes: float = MIN_VOTES) -> DataFrame:
+def extract_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """The main text of every page: id, URL and ``text``, one line per block.
 
     Menus, page headers and footers, sidebars, notices, adverts, form
@@ -255,12 +268,16 @@ def extract_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url
     empty string. Pages without a URL vote as one host. Repeated rows are
     extracted one by one; other columns are left out.
     """
-    space = Workspace(pages.sparkSession, "host-paths")
-    rows = pages.select(id_col, url_col, F.coalesce(F.col(html_col), F.lit("")).alias("_html"), url_host(F.coalesce(F.col(url_col), F.lit(""))).alias("_host"))
-    votes = rows.select("_host", _vote("_html").alias("v")).where("v.path IS NOT NULL").groupBy("_host", "v.path").agg(F.count("*").alias("votes"))
-    votes = space.keep(votes, "votes")
-    totals = votes.groupBy("_host").agg(F.sum("votes").alias("total"))
-    winners = votes.join(totals, "_host").where(F.col("votes") >= min_votes * F.col("total"))
-    ranked = F.array_sort(F.collect_list(F.struct((-F.col("votes")).alias("rank"), "path")))
-    winners = space.keep(winners.groupBy("_host").agg(F.transform(ranked, lambda w: w["path"]).alias("_paths")), "winners")
-    return rows.join(winners, "_host", "left").select(id_col, url_col, _extract("_html", "_paths").alias("text"))
+    space = Workspace(pages.sparkSession, "page-texts")
+    html, host = F.coalesce(F.col(html_col), F.lit("")), url_host(F.coalesce(F.col(url_col), F.lit("")))
+    read = pages.select(F.col(id_col).alias("_id"), F.col(url_col).alias("_url"), host.alias("_host"), _read(html).alias("_page"))
+    read = space.keep(read.select("_id", "_url", "_host", "_page.*"), "pages")
+    # Pages of a host with the same containers are judged together.
+    layouts = space.keep(read.where(F.size("places") > 0).groupBy("_host", "layout", "places").agg(F.count("*").alias("pages")), "layouts")
+    places = layouts.select("_host", "layout", "pages", F.inline("places"))
+    votes = places.groupBy("_host", "path").agg(F.sum(F.when(F.col("best"), F.col("pages")).otherwise(0)).alias("votes"))
+    most = F.max_by("path", F.struct("votes", "best", "path"))
+    chosen = space.keep(places.join(votes, ["_host", "path"]).groupBy("_host", "layout").agg(most.alias("chosen")), "chosen")
+    stays = lambda piece: F.col("chosen").isNull() | _within(piece["path"], F.col("chosen"))
+    text = F.array_join(F.transform(F.filter("pieces", stays), lambda piece: piece["text"]), "\n")
+    return read.join(chosen, ["_host", "layout"], "left").select(F.col("_id").alias(id_col), F.col("_url").alias(url_col), text.alias("text"))

@@ -164,9 +164,18 @@ def test_page_text(spark):
         ('<article>One</article><div class="related"><article>Other page</article></div><div id="comments"><p>Much longer<p>than the article</div>', "One"),
     ],
 )
-def test_wrappers_and_parts_of_an_article_stay(html, text):
+def test_wrappers_and_parts_of_an_article_stay(spark, html, text):
     # Invented pages whose class names and ids hold words that also name menus, sidebars and the like.
-    assert html_text.extract(f"<body>{html}<footer>F</footer>", []) == text
+    pages = spark.createDataFrame([(1, "http://a.org/", f"<body>{html}<footer>F</footer>")], "page_id BIGINT, url STRING, html STRING")
+    assert html_text.extract_pages(pages).first().text == text
+
+
+def test_page_text_on_a_host_with_many_layouts(spark):
+    # Invented pages without a URL, three for each of 30 layouts; one of the three has a long side column.
+    page = '<body class="{}"><div class="col">{}</div><article>Text {}</article>'
+    pages = [(i, None, page.format("abcdefghijklmnopqrstuvwxyzABCD"[i // 3], "long " * 100 if i % 3 == 0 else "", i)) for i in range(90)]
+    got = html_text.extract_pages(spark.createDataFrame(pages, "page_id BIGINT, url STRING, html STRING"))
+    assert dict(rows(got, "page_id", "text")) == {i: f"Text {i}" for i in range(90)}
 
 
 def test_segments_are_maximal():
