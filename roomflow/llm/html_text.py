@@ -4,6 +4,8 @@ Each page's containers are scored by the text they hold, and the best one
 votes for its path of tags and classes. Spark adds up the votes of each host,
 and every page gives the text at the one of its own paths with the most votes,
 so that a page whose own text is short or misleading follows its neighbours.
+Text beside that place, such as a title or a second part, is kept in page order
+unless it is a list of links or stands where most pages of the host have none.
 """
 
 from __future__ import annotations
@@ -26,6 +28,7 @@ _CONTAINERS = set("html body main article section div td center".split())
 _WEIGHT = {"article": 3.0, "main": 2.0, "body": 0.7, "html": 0.7}
 _HIDDEN = set("head script style noscript template button select textarea iframe object svg canvas audio video".split())
 _ASIDES = set("nav footer aside dialog menu".split())
+_TITLES = {"h1", "h2"}
 _HEADINGS = set("h1 h2 h3 h4 h5 h6 hgroup".split())
 # Words in a class, id or role that mark what is not the article.
 _ASIDE_NAMES = set(
@@ -66,6 +69,7 @@ class Page(HTMLParser):
         self._asides: list[_Element] = []
         self._block_asides: list[_Element | None] = []
         self._block_paths: list[str] = []
+        self._block_titles: list[bool] = []
         self._has_free_article = False
         self._text: list[str] = []
         self._linked = 0
@@ -100,7 +104,7 @@ class Page(HTMLParser):
             element.hidden = True
         elif tag in ("article", "main"):
             element.in_article = True
-            if not names:
+            if not names and not element.hidden:
                 self._found_article(parent.aside)
         elif names and tag not in ("html", "body"):
             element.outer, element.aside, element.page_name = parent.aside, element, names <= _PAGE_NAMES
@@ -206,22 +210,43 @@ class Page(HTMLParser):
                 self.blocks.append((text, False, self._linked / max(1, len(raw))))
                 self._block_asides.append(self._open[-1].aside)
                 self._block_paths.append(self._open[-1].path)
+                self._block_titles.append(any(e.tag in _TITLES for e in self._open[-3:]))
             self._text, self._linked = [], 0
 
+    def _links(self) -> list[bool]:
+        """For each block, whether it stands among links: in a container whose direct text is mostly links, and is no title."""
+        unlinked: dict[str, float] = {}
+        for (text, left_out, linked), path in zip(self.blocks, self._block_paths):
+            if not left_out:
+                unlinked[path] = unlinked.get(path, 0.0) + len(text) * (0.5 - min(1.0, linked))
+        return [unlinked.get(path, 0.0) <= 0 and not title for path, title in zip(self._block_paths, self._block_titles)]
+
     def pieces(self) -> list[dict]:
         """The text that is not left out, with the path of the container right around it."""
-        found: list[tuple[str, list[str]]] = []
-        for (text, left_out, _), path in zip(self.blocks, self._block_paths):
+        found: list[tuple[list, list[str]]] = []
+        for (text, left_out, _), *kind in zip(self.blocks, self._block_paths, self._links()):
             if not left_out:
-                if not found or found[-1][0] != path:
-                    found.append((path, []))
+                if not found or found[-1][0] != kind:
+                    found.append((kind, []))
                 found[-1][1].append(text)
-        return [{"path": path, "text": "\n".join(texts)} for path, texts in found]
+        return [{"path": path, "links": links, "text": "\n".join(texts)} for (path, links), texts in found]
 
     def places(self) -> list[dict]:
-        """The paths of all containers, and which of them is the best one; none for a page without text of its own."""
+        """The paths of all containers, which of them is the best one, and which are part of the article here.
+
+        None for a page without text of its own.
+        """
         best = self.best()
-        return [{"path": path, "best": path == best.path} for path in sorted({c.path for c in self.containers})] if best else []
+        if best is None:
+            return []
+        texts = [0]
+        for (_, left_out, _), links in zip(self.blocks, self._links()):
+            texts.append(texts[-1] + (not left_out and not links))
+        used: dict[str, bool] = {}
+        for c in self.containers:
+            near = c.in_article or f"{c.path}/".startswith(f"{best.path}/") or f"{best.path}/".startswith(f"{c.path}/")
+            used[c.path] = used.get(c.path, False) or near or texts[c.end] > texts[c.first]
+        return [{"path": path, "best": path == best.path, "used": used[path]} for path in sorted(used)]
 
     def best(self) -> _Element | None:
         """The container with the highest score, the first in a tie."""
@@ -236,12 +261,12 @@ class Page(HTMLParser):
 
 _READ = (
     T.StructType()
-    .add("pieces", T.ArrayType(T.StructType().add("path", "string").add("text", "string")))
-    .add("places", T.ArrayType(T.StructType().add("path", "string").add("best", "boolean")))
+    .add("pieces", T.ArrayType(T.StructType().add("path", "string").add("links", "boolean").add("text", "string")))
+    .add("places", T.ArrayType(T.StructType().add("path", "string").add("best", "boolean").add("used", "boolean")))
     .add("layout", "binary")
 )
-_PIECES = pa.list_(pa.struct([("path", pa.string()), ("text", pa.string())]))
-_PLACES = pa.list_(pa.struct([("path", pa.string()), ("best", pa.bool_())]))
+_PIECES = pa.list_(pa.struct([("path", pa.string()), ("links", pa.bool_()), ("text", pa.string())]))
+_PLACES = pa.list_(pa.struct([("path", pa.string()), ("best", pa.bool_()), ("used", pa.bool_())]))
 
 
 @F.arrow_udf(_READ)
@@ -263,10 +288,12 @@ def extract_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url
     """The main text of every page: id, URL and ``text``, one line per block.
 
     Menus, page headers and footers, sidebars, notices, adverts, form
-    controls, scripts, styles and reader comments are left out; the rest of the article
-    is kept whole. A page without text, a null or empty one included, gives an
-    empty string. Pages without a URL vote as one host. Repeated rows are
-    extracted one by one; other columns are left out.
+    controls, scripts, styles and reader comments are left out; the rest of
+    the article is kept whole. A side column that nothing marks as one stays,
+    unless most pages of the host have no text there. A page without text, a
+    null or empty one included, gives an empty string. Pages without a URL
+    vote as one host. Repeated rows are extracted one by one; other columns
+    are left out.
     """
     space = Workspace(pages.sparkSession, "page-texts")
     html, host = F.coalesce(F.col(html_col), F.lit("")), url_host(F.coalesce(F.col(url_col), F.lit("")))
@@ -275,9 +302,16 @@ def extract_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url
     # Pages of a host with the same containers are judged together.
     layouts = space.keep(read.where(F.size("places") > 0).groupBy("_host", "layout", "places").agg(F.count("*").alias("pages")), "layouts")
     places = layouts.select("_host", "layout", "pages", F.inline("places"))
-    votes = places.groupBy("_host", "path").agg(F.sum(F.when(F.col("best"), F.col("pages")).otherwise(0)).alias("votes"))
+    pages_where = lambda column: F.sum(F.when(F.col(column), F.col("pages")).otherwise(0))
+    votes = places.groupBy("_host", "path").agg(pages_where("best").alias("votes"), (2 * pages_where("used") < F.sum("pages")).alias("unused"))
     most = F.max_by("path", F.struct("votes", "best", "path"))
-    chosen = space.keep(places.join(votes, ["_host", "path"]).groupBy("_host", "layout").agg(most.alias("chosen")), "chosen")
-    stays = lambda piece: F.col("chosen").isNull() | _within(piece["path"], F.col("chosen"))
+    unused = F.collect_list(F.when(F.col("unused"), F.col("path")))
+    chosen = space.keep(places.join(votes, ["_host", "path"]).groupBy("_host", "layout").agg(most.alias("chosen"), unused.alias("unused")), "chosen")
+
+    def stays(piece: Column) -> Column:
+        chosen = F.col("chosen")
+        left_out = F.exists("unused", lambda path: _within(piece["path"], path) & ~_within(chosen, path))
+        return chosen.isNull() | _within(piece["path"], chosen) | (~piece["links"] & ~left_out)
+
     text = F.array_join(F.transform(F.filter("pieces", stays), lambda piece: piece["text"]), "\n")
     return read.join(chosen, ["_host", "layout"], "left").select(F.col("_id").alias(id_col), F.col("_url").alias(url_col), text.alias("text"))

@@ -170,6 +170,19 @@ def test_wrappers_and_parts_of_an_article_stay(spark, html, text):
     assert html_text.extract_pages(pages).first().text == text
 
 
+def test_article_text_beside_the_best_container_stays(spark):
+    # Invented pages: most of a host have their text in one place, others in several.
+    long = "long " * 40 + "text"
+    pages = {
+        "http://a.org/1": (f"<main><h1><a href=x>One</a></h1><p>Lead</p><article>{long}</article></main>", f"One\nLead\n{long}"),
+        "http://b.org/1": (f"<div class=intro>One</div><div class=story>{long}</div><div class=more><a href=x>Other page</a></div>", f"One\n{long}"),
+        **{f"http://c.org/{i}": (f"<article>{long}</article>", long) for i in range(4)},
+        "http://c.org/4": (f"<article>One</article><section>{long}<p><a href=x>Source</a></section>", f"One\n{long}\nSource"),
+    }
+    table = spark.createDataFrame([(1, url, f"<body>{html}") for url, (html, _) in pages.items()], "page_id BIGINT, url STRING, html STRING")
+    assert dict(rows(html_text.extract_pages(table), "url", "text")) == {url: text for url, (_, text) in pages.items()}
+
+
 def test_page_text_on_a_host_with_many_layouts(spark):
     # Invented pages without a URL, three for each of 30 layouts; one of the three has a long side column.
     page = '<body class="{}"><div class="col">{}</div><article>Text {}</article>'
