@@ -10,7 +10,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomflow.llm import bpe, chat_format, decontamination, exact_dedup, html_text, line_dedup, near_dedup, substring_dedup, toxicity, url_filters
+from roomflow.llm import (
+    bpe,
+    chat_format,
+    decontamination,
+    exact_dedup,
+    exact_search,
+    filter_audit,
+    hard_negatives,
+    html_text,
+    line_dedup,
+    near_dedup,
+    substring_dedup,
+    toxicity,
+    url_filters,
+)
 from roomflow.sources.tables import read_table
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -101,6 +115,23 @@ def near_duplicate_documents(spark: SparkSession, base: str) -> DataFrame:
     return near_dedup.near_duplicates(read_table(spark, base, "documents"))
 
 
+def filter_order_audit(spark: SparkSession, base: str) -> DataFrame:
+    """What each document filter removes per language, for every order of the filters."""
+    counts = filter_audit.failure_counts(read_table(spark, base, "documents"), read_table(spark, base, "labels"), F.col("lang"))
+    return filter_audit.audit_orders(counts)
+
+
+def vector_hard_negatives(spark: SparkSession, base: str) -> DataFrame:
+    """Hard negatives for every fiftieth vector; every seventh has its label moved on, as a wrong label would be."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_hard_negatives(read_table(spark, base, "embeddings"), F.col("vec_id") % 50 == 0, label=label)
+
+
+def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """The five vectors that score highest with every fiftieth one."""
+    return exact_search.search(read_table(spark, base, "embeddings"), F.col("vec_id") % 50 == 0, 5)
+
+
 def formatted_conversations(conversations: DataFrame) -> DataFrame:
     """Conversations formatted for training and read back, as counts and digests per conversation."""
     turns = chat_format.in_order(chat_format.format_turns(conversations))
