@@ -123,12 +123,13 @@ def extract_users(raw: DataFrame) -> DataFrame:
     return out.where(F.col("user_id").isNotNull())
 
 
-def decode(raw: DataFrame) -> DataFrame:
+def decode(raw: DataFrame, *kept: Column) -> DataFrame:
     """Typed rows for every ok record of both payload shapes.
 
     Columns: seq, arrival_ts, shape, user_id, event_type, event_ts, text,
     gift_id, amount. Browser fields come from userId, timestamp (ms) and data;
-    simulator fields from user_id, ts (s) and value.
+    simulator fields from user_id, ts (s) and value. ``kept`` adds columns of
+    the raw rows.
     """
     df = parsed(drop_blank(raw))
     data = _p("data")
@@ -147,6 +148,7 @@ def decode(raw: DataFrame) -> DataFrame:
         F.when(browser, as_string(field(data, "$.text"))).alias("text"),
         F.when(browser, as_string(field(data, "$.giftId"))).alias("gift_id"),
         F.when(browser, as_int32(field(data, "$.value"))).otherwise(as_int32(_p("value"))).alias("amount"),
+        *kept,
     )
     return out.where(F.col("event_type").isNotNull())
 

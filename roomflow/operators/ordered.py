@@ -1,7 +1,7 @@
-"""Ordered scans that stay parallel: global running sums and the previous row per key.
+"""Ordered scans that stay parallel: global running sums, and the previous or last marked row per key.
 
 A window function without ``partitionBy`` runs in one task, and one
-partitioned by user puts a hot user's rows in one task. Both scans here range-
+partitioned by user puts a hot user's rows in one task. The scans here range-
 partition on the full sort key instead, so partitions are balanced however the
 keys are skewed, and work in two passes:
 
@@ -169,3 +169,60 @@ def previous_in_group(
         ],
     )
 
+
+
+def last_marked(
+    df: DataFrame,
+    key: str,
+    order_cols: list[str],
+    mark: str,
+    value_cols: list[str],
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``last_<col>``: the integer values of the last row with the same key for which ``mark`` holds.
+
+    The row itself counts. Rows are ordered by ``order_cols`` within each key;
+    before a key's first marked row the values are NULL. A key with more rows
+    than fit in one task is split, and its open values are carried over
+    partitions that have no marked row. Keys must not be NULL.
+    """
+    sort = [key, *order_cols]
+    ranged = _ranged(df, sort, partitions)
+    last_names = [f"last_{c}" for c in value_cols]
+    schema = T.StructType(ranged.schema.fields + [T.StructField(n, T.LongType()) for n in last_names] + [T.StructField("_first_key", T.BooleanType())])
+
+    def local(batches):
+        last_key, carried, first_key = None, None, None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            keys, at = pdf[key].to_numpy(), np.arange(len(pdf))
+            first_key = keys[0] if first_key is None else first_key
+            starts = np.concatenate(([keys[0] != last_key], keys[1:] != keys[:-1]))
+            run = np.maximum.accumulate(np.where(starts, at, -1))
+            marked = np.maximum.accumulate(np.where(pdf[mark].to_numpy(dtype=bool), at, -1))
+            here, before = (marked >= 0) & (marked >= run), (run < 0) & (marked < 0)
+            pdf = pdf.copy()
+            for i, (name, column) in enumerate(zip(last_names, value_cols)):
+                values = pdf[column].to_numpy(dtype=np.int64)[np.maximum(marked, 0)]
+                if carried is not None:
+                    values = np.where(before, carried[i], values)
+                pdf[name] = pd.arrays.IntegerArray(values, ~(here | before & (carried is not None)))
+            pdf["_first_key"] = keys == first_key
+            last_key = keys[-1]
+            last = [pdf[name].iloc[-1] for name in last_names]
+            carried = None if last[0] is pd.NA else last
+            yield pdf
+
+    scanned = _materialize(ranged.sortWithinPartitions(*sort).mapInPandas(local, schema))
+
+    # What each partition leaves open, for its last key; then for each partition
+    # the nearest such value before it. Keys are in order, so if that belongs to
+    # another key, this partition's first key has none.
+    left = F.when(F.col(last_names[0]).isNotNull(), F.struct(F.col(key).alias("k"), *last_names))
+    open_values = scanned.groupBy(_PART).agg(F.max_by(F.struct(left.alias("left")), F.struct(*sort)).alias("s"))
+    earlier = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    carried = open_values.select(_PART, F.last("s.left", ignorenulls=True).over(earlier).alias("before"))
+    joined = scanned.join(F.broadcast(carried), _PART, "left")
+    continued = F.col("_first_key") & (F.col("before.k") == F.col(key))
+    return joined.select(*df.columns, *[F.coalesce(F.col(n), F.when(continued, F.col(f"before.{n}"))).alias(n) for n in last_names])

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from roomflow.functions import KNOWN_TYPES
 from roomflow.operators import audience, codecs, events, feeds, quality, rankings, totals, windows
 from roomflow.session import run_dir
+from roomflow.sinks.history import EventHistory
 from roomflow.sources import tables
 from roomflow.sources.tables import one_per_seq
 
@@ -290,6 +291,22 @@ def watch_sessions(spark: SparkSession, base: str) -> DataFrame:
     return audience.watch_sessions(presence_records(spark, base))
 
 
+def session_engagement(spark: SparkSession, base: str) -> DataFrame:
+    """What each viewer did on the room page during each watch session."""
+    acts = decoded_records(spark, base, "arrival_ts", "shape", "user_id", "event_type", "amount").where(F.col("shape") == "browser")
+    return audience.session_engagement(watch_sessions(spark, base), acts)
+
+
+def event_history(spark: SparkSession, base: str) -> DataFrame:
+    """The typed event history by day, loaded in two stretches of arrival that overlap, the later one first."""
+    raw = raw_events(spark, base)
+    cuts = raw.select(F.percentile_approx(F.unix_micros("arrival_ts"), [0.4, 0.6])).first()[0] or [0, 0]
+    history = EventHistory(spark, run_dir(spark, "event-history"))
+    history.load(raw.where(F.unix_micros("arrival_ts") >= cuts[0]))
+    history.load(raw.where(F.unix_micros("arrival_ts") <= cuts[1]))
+    return history.read()
+
+
 # -- feeds and data quality ------------------------------------------------------------
 
 

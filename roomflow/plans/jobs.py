@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomflow.functions import KNOWN_TYPES
 from roomflow.plans import batch
 from roomflow.session import run_dir
 from roomflow.sinks import jdbc, text_archive
@@ -44,6 +45,35 @@ def dashboard_totals_job(spark: SparkSession, base: str) -> DataFrame:
     return stream_jobs.dashboard_totals(spark, topic, state, files_per_batch=files_for(spark, topic, BATCHES))
 
 
+def live_dashboard_job(spark: SparkSession, base: str, cut: str = "2026-04-13 00:00:00+00:00") -> DataFrame:
+    """The dashboard totals after the events before ``cut``, and after all others.
+
+    The statistics job and the totals job run side by side, joined by the
+    statistics topic. What that topic holds before they start is not counted.
+    """
+    state = run_dir(spark, "live-dashboard")
+    topic, messages = f"{state}/live-events", f"{state}/live-events-agg"
+    raw = tables.live_events(spark, base)
+    early = F.col("arrival_ts") < F.lit(cut).cast("timestamp")
+    publish(tables.agg_messages(spark, base), messages)
+    publish(raw.limit(0), topic)
+    started = {query.id for query in spark.streams.active}
+    stream_jobs.dashboard_totals(spark, messages, f"{state}/totals", every="0 seconds", from_end=True)
+    stream_jobs.stats_to_topic(spark, topic, f"{state}/stats", messages, every="0 seconds")
+    queries, shown = [q for q in spark.streams.active if q.id not in started], []
+    try:
+        for stretch, rows in enumerate((raw.where(early), raw.where(~early)), 1):
+            publish(rows, topic)
+            for query in queries * 2:  # one of them reads what the other sends
+                query.processAllAvailable()
+            # One row of four numbers.
+            shown.append((stretch, *stream_jobs.totals_so_far(spark, f"{state}/totals").select(*KNOWN_TYPES).first()))
+    finally:
+        for query in queries:
+            query.stop()
+    return spark.createDataFrame(shown, f"stretch INT, {', '.join(f'{t} BIGINT' for t in KNOWN_TYPES)}")
+
+
 def minute_counts_job(spark: SparkSession, base: str) -> DataFrame:
     state = run_dir(spark, "minute-counts")
     topic = load_topic(tables.live_events(spark, base), state, "live-events")
@@ -102,11 +132,9 @@ def source_replay(spark: SparkSession, base: str) -> DataFrame:
 
 def sink_topic(spark: SparkSession, base: str) -> DataFrame:
     """Write the statistics messages to a topic as keyless records and read them back."""
-    state = run_dir(spark, "sink-topic")
-    messages = batch.live_stats(spark, base).select(F.col("message").alias("value"))
-    topic = f"{state}/stats-topic"
-    messages.write.mode("append").parquet(topic)
-    return spark.read.parquet(topic).select("value")
+    messages = batch.live_stats(spark, base).select(F.unix_millis("window_start").alias("seq"), F.current_timestamp().alias("arrival_ts"), F.col("message").alias("value"))
+    topic = publish(messages, f"{run_dir(spark, 'sink-topic')}/stats-topic")
+    return read_topic_table(spark, topic).select("value")
 
 
 def sink_rolling_text(spark: SparkSession, base: str) -> DataFrame:
@@ -118,8 +146,7 @@ def sink_rolling_text(spark: SparkSession, base: str) -> DataFrame:
 def sink_jdbc_append(spark: SparkSession, base: str) -> DataFrame:
     state = run_dir(spark, "jdbc-append")
     url = derby_url(state)
-    empty = spark.createDataFrame([], "event_type STRING, count BIGINT")
-    jdbc.write_table(empty, url, "TEST_EVENT_AGGREGATION")
+    jdbc.create_window_table(spark, url, "TEST_EVENT_AGGREGATION")
     topic = load_topic(tables.live_events(spark, base), state, "live-events")
     return stream_jobs.minute_counts_to_table(spark, topic, state, url, "TEST_EVENT_AGGREGATION", files_per_batch=files_for(spark, topic, BATCHES))
 

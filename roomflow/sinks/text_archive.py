@@ -67,6 +67,6 @@ def archive(
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """bucket, line: every archived line with its hour folder."""
-    df = spark.read.format("text").schema("value STRING, bucket STRING").load(path)
+    """bucket, line: every archived line with its hour folder; only a line feed ends a line."""
+    df = spark.read.format("text").option("lineSep", "\n").schema("value STRING, bucket STRING").load(path)
     return df.select("bucket", F.col("value").alias("line"))

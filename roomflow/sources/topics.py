@@ -11,7 +11,9 @@ The Kafka forms need the Spark Kafka connector on the classpath.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import time
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -51,13 +53,14 @@ def publish(df: DataFrame, topic: str, files: int = 1) -> str:
 
     For a folder topic every task writes its own rows, in at least ``files``
     new files altogether unless there are fewer rows; for Kafka each row
-    becomes one keyless record whose ``seq`` travels in a header.
+    becomes one record whose ``seq`` travels in a header. Records are keyless
+    unless the table has a column ``key``.
     """
     if topic.startswith(_KAFKA):
         servers, name = _kafka_parts(topic)
         headers = F.array(F.struct(F.lit("seq").alias("key"), F.col("seq").cast("string").cast("binary").alias("value")))
         (
-            df.select(F.col("value").cast("string").alias("value"), headers.alias("headers"))
+            df.select(*[c for c in df.columns if c == "key"], F.col("value").cast("string").alias("value"), headers.alias("headers"))
             .write.format("kafka")
             .option("kafka.bootstrap.servers", servers)
             .option("topic", name)
@@ -77,17 +80,49 @@ def files_for(spark: SparkSession, topic: str, batches: int) -> int:
     return max(1, len(spark.read.parquet(topic).inputFiles()) // batches)
 
 
+def end_position(spark: SparkSession, topic: str, stored: str) -> int | None:
+    """Where a reader starts that begins at the topic's end: the position kept under ``stored``.
+
+    The first call stores the end as it is now, later ones return the same.
+    The position of a folder topic is a time in milliseconds: its records so
+    far are in files older than that. A Kafka query has positions of its own
+    in its checkpoint, so there it is None.
+    """
+    if topic.startswith(_KAFKA):
+        return None
+    jvm = spark.sparkContext._jvm
+    folder, mark = jvm.org.apache.hadoop.fs.Path(topic), jvm.org.apache.hadoop.fs.Path(f"{stored}/end-position")
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(mark):
+        newest = max((st.getModificationTime() for st in fs.listStatus(folder)), default=0) if fs.exists(folder) else 0
+        new = jvm.org.apache.hadoop.fs.Path(f"{stored}/new-end-position")
+        while True:  # until the file system's clock has moved on
+            fs.create(new, True).close()
+            if fs.getFileStatus(new).getModificationTime() > newest:
+                break
+            time.sleep(0.002)
+        fs.rename(new, mark)
+    return fs.getFileStatus(mark).getModificationTime()
+
+
+def since(position: int) -> Column:
+    """Whether a record of a folder topic came at or after a position; older files are not even opened."""
+    return F.col("_metadata.file_modification_time") >= F.timestamp_millis(F.lit(position))
+
+
 def read_topic(
     spark: SparkSession,
     topic: str,
     schema: T.StructType = RAW_SCHEMA,
     files_per_batch: int | None = None,
+    from_end: str | None = None,
 ) -> DataFrame:
     """A stream of the topic's records from the position stored in the checkpoint.
 
-    A query without a stored position starts at the earliest record. For Kafka
-    the record's value is read by ``schema``: as text into a single payload
-    column, or else as JSON.
+    A query without a stored position starts at the earliest record, or at the
+    topic's end if ``from_end`` names the folder to keep that position in. For
+    Kafka the record's value is read by ``schema``: as text into a single
+    payload column, or else as JSON.
     """
     if topic.startswith(_KAFKA):
         servers, name = _kafka_parts(topic)
@@ -95,7 +130,7 @@ def read_topic(
             spark.readStream.format("kafka")
             .option("kafka.bootstrap.servers", servers)
             .option("subscribe", name)
-            .option("startingOffsets", "earliest")
+            .option("startingOffsets", "latest" if from_end else "earliest")
             .option("includeHeaders", "true")
             .load()
         )
@@ -110,9 +145,16 @@ def read_topic(
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(topic)
+    records = reader.parquet(topic)
+    return records.where(since(end_position(spark, topic, from_end))) if from_end else records
 
 
 def read_topic_table(spark: SparkSession, topic: str, schema: T.StructType = RAW_SCHEMA) -> DataFrame:
     """Everything a folder topic holds, as a table."""
     return spark.read.schema(schema).parquet(topic)
+
+
+def newest_per_key(spark: SparkSession, topic: str) -> DataFrame:
+    """``key`` and ``value`` of the newest record per key of a keyed folder topic; ids grow with time."""
+    table = spark.read.schema("seq BIGINT, key STRING, value STRING").parquet(topic)
+    return table.groupBy("key").agg(F.max_by("value", "seq").alias("value"))

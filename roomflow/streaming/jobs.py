@@ -23,8 +23,8 @@ from roomflow.operators import codecs, events, feeds, totals
 from roomflow.operators.ordered import running_sum
 from roomflow.operators.windows import count_by_window_and_type, maps_from_counts
 from roomflow.sinks import console, jdbc, text_archive
-from roomflow.sinks.versioned import BATCH, batch_ids, read_batches, read_last_batch, read_latest, write_batch
-from roomflow.sources.topics import OVERLAY_SCHEMA, PRESENCE_SCHEMA, RAW_SCHEMA, publish, read_topic
+from roomflow.sinks.versioned import BATCH, ChangeTable, read_batches, read_last_batch, write_batch
+from roomflow.sources.topics import OVERLAY_SCHEMA, PRESENCE_SCHEMA, RAW_SCHEMA, end_position, newest_per_key, publish, read_topic, since
 from roomflow.streaming.runtime import one_per_seq_stream, run
 
 STATS_WINDOW = "2 seconds"
@@ -56,34 +56,63 @@ def _raw_stream(spark: SparkSession, topic: str, files_per_batch: int | None) ->
 # -- statistics -------------------------------------------------------------------
 
 
-def _window_counts(typed: DataFrame, size: str, state: str, every: str | None = None) -> DataFrame:
-    """Keep the count of every (window, type) of a stream, however late a record is.
+def _counts_table(spark: SparkSession, state: str) -> ChangeTable:
+    return ChangeTable(spark, f"{state}/counts", COUNT_ROW_SCHEMA, ["window_start", "window_end", "event_type"])
 
-    Each batch writes the counts that it changed; the newest row of a window
-    and type is its full count so far.
+
+def _per_window(typed: DataFrame, size: str) -> DataFrame:
+    """The count of every (window, type) of a stream, however late a record is.
+
+    In update mode each batch gives the counts that it changed, in full.
     """
     counts = typed.groupBy(F.window("arrival_ts", size).alias("w"), "event_type").agg(F.count(F.lit(1)).alias("count"))
-    counts = counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "event_type", "count")
-    run(counts, f"{state}/checkpoint", lambda b, i: write_batch(b, f"{state}/counts", i), output_mode="update", every=every)
-    return counts_so_far(typed.sparkSession, state)
+    return counts.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "event_type", "count")
 
 
 def counts_so_far(spark: SparkSession, state: str) -> DataFrame:
     """What :func:`minute_counts` or :func:`live_stats` has counted per window and type."""
-    return read_latest(spark, f"{state}/counts", COUNT_ROW_SCHEMA, ["window_start", "window_end", "event_type"])
-
+    return _counts_table(spark, state).latest()
 
-def live_stats(spark: SparkSession, topic: str, state: str, size: str = STATS_WINDOW, files_per_batch: int | None = None, every: str | None = None) -> DataFrame:
-    """Raw topic to one statistics message per window; returns the messages.
 
-    Blank payloads are dropped before parsing. A second query with a position
-    of its own writes every record without a type, with its status and
-    payload, to ``state/quarantine``.
+def live_stats(
+    spark: SparkSession, topic: str, state: str, size: str = STATS_WINDOW, files_per_batch: int | None = None, every: str | None = None, out: str | None = None
+) -> DataFrame:
+    """Raw topic to one statistics message per window on a keyed topic; returns the newest messages.
+
+    After each batch the windows that it changed are sent to the topic ``out``
+    (by default one inside ``state``) with their full counts and the window as
+    the key, so the newest message of a key replaces earlier ones. Blank
+    payloads are dropped before parsing. A second query with a position of its
+    own writes every record without a type, with its status and payload, to
+    ``state/quarantine``.
     """
+    out, counts = out or f"{state}/stats-topic", _counts_table(spark, state)
+
+    def on_batch(changed: DataFrame, batch_id: int) -> None:
+        counts.write(changed, batch_id)
+        windows = counts.changes(batch_id).select("window_start", "window_end").distinct()
+        full = maps_from_counts(counts.latest().join(windows, ["window_start", "window_end"], "left_semi"))
+        publish(full.select(*_keyed_record(batch_id), F.to_json("stats").alias("value")), out)
+
     typed = events.extract_types(events.drop_blank(_raw_stream(spark, topic, files_per_batch)), "main")
-    counts = _window_counts(typed, size, state, every)
+    run(_per_window(typed, size), f"{state}/checkpoint", on_batch, output_mode="update", every=every)
     reject_quarantine(spark, topic, f"{state}/rejects", files_per_batch, every)
-    return maps_from_counts(counts).select("window_start", "window_end", F.to_json("stats").alias("message"))
+    return stats_messages(spark, out)
+
+
+def _keyed_record(batch_id: int) -> list:
+    """Record id, stamp and key of a window's message; ids grow with the batch, and a batch that runs again repeats them."""
+    start, end = F.unix_millis("window_start"), F.unix_millis("window_end")
+    seq = F.lit(batch_id).cast("long") * F.lit(1 << 34) + F.unix_seconds("window_start")
+    return [seq.alias("seq"), F.current_timestamp().alias("arrival_ts"), F.concat_ws("/", start, end).alias("key")]
+
+
+def stats_messages(spark: SparkSession, topic: str) -> DataFrame:
+    """``window_start, window_end, message``: the newest message of each window on the keyed topic of :func:`live_stats`."""
+    bounds = F.split("key", "/").cast("array<bigint>")
+    return newest_per_key(spark, topic).select(
+        F.timestamp_millis(bounds[0]).alias("window_start"), F.timestamp_millis(bounds[1]).alias("window_end"), F.col("value").alias("message")
+    )
 
 
 def stats_to_topic(spark: SparkSession, topic: str, state: str, out: str, size: str = STATS_WINDOW, files_per_batch: int | None = None, every: str | None = None) -> None:
@@ -122,7 +151,9 @@ def minute_counts(
     There is no blank filter: blank payloads fail to parse and drop out. The
     counts are printed to the console when the input has been read.
     """
-    counts = _window_counts(_null_text_types(_raw_stream(spark, topic, files_per_batch)), size, state, every)
+    changed = _per_window(_null_text_types(_raw_stream(spark, topic, files_per_batch)), size)
+    run(changed, f"{state}/checkpoint", _counts_table(spark, state).write, output_mode="update", every=every)
+    counts = counts_so_far(spark, state)
     if label and not every:
         console.tap(counts.select("event_type", "count"), label)
     return counts
@@ -134,9 +165,13 @@ def dashboard_totals(
     state: str,
     files_per_batch: int | None = None,
     every: str | None = None,
+    from_end: bool = False,
 ) -> DataFrame:
     """Statistics messages to lifetime totals with a JSON snapshot table.
 
+    With ``from_end`` a job without a stored position starts at the topic's
+    end: it neither counts nor reads the messages sent before its first start.
+
     Each batch adds its decoded counters to the previous snapshot and writes
     the result as the batch's snapshot; a message that is not JSON goes to
     ``state/rejects`` alone, its neighbours still count.
@@ -147,19 +182,19 @@ def dashboard_totals(
         decoded = totals.decode_window_stats(batch).persist()
         bad = decoded.where(F.col("status") == "rejected").join(batch.select("seq", "value"), "seq")
         write_batch(bad.select("seq", "arrival_ts", "status", "value"), f"{state}/rejects", batch_id)
-        previous = read_latest(spark, snapshots, TOTALS_SCHEMA, [], before=batch_id)
+        previous = read_last_batch(spark, snapshots, TOTALS_SCHEMA, before=batch_id)
         both = decoded.select(*KNOWN_TYPES).unionByName(previous)
         write_batch(totals.totals(both), snapshots, batch_id)
         decoded.unpersist()
 
-    stream = one_per_seq_stream(read_topic(spark, topic, RAW_SCHEMA, files_per_batch))
-    run(stream, f"{state}/checkpoint", on_batch, every=every)
+    messages = read_topic(spark, topic, RAW_SCHEMA, files_per_batch, from_end=state if from_end else None)
+    run(one_per_seq_stream(messages), f"{state}/checkpoint", on_batch, every=every)
     return totals_so_far(spark, state)
 
 
 def totals_so_far(spark: SparkSession, state: str) -> DataFrame:
     """The newest snapshot of :func:`dashboard_totals`."""
-    return totals.snapshot(totals.totals(read_latest(spark, f"{state}/snapshots", TOTALS_SCHEMA, [])))
+    return totals.snapshot(totals.totals(read_last_batch(spark, f"{state}/snapshots", TOTALS_SCHEMA)))
 
 
 def running_totals(spark: SparkSession, topic: str, state: str, files_per_batch: int | None = None) -> DataFrame:
@@ -268,22 +303,26 @@ def tail(spark: SparkSession, topic: str, state: str, label: str | None = None,
     return read_batches(spark, out, RAW_SCHEMA).drop(BATCH)
 
 
-def replay(spark: SparkSession, topic: str, state: str, files_per_batch: int | None = None, emit: bool = True) -> DataFrame:
-    """Read the topic from the stored position (the earliest record on a first run).
+def replay(spark: SparkSession, topic: str, state: str, files_per_batch: int | None = None, from_end: bool = False) -> DataFrame:
+    """Read the topic from the stored position; returns all records read so far.
 
-    With ``emit`` false the run only advances and stores the position, which
-    is how a consumer without a stored position starts at the end.
+    Without a stored position it starts at the earliest record, or with
+    ``from_end`` at the end. The records before that end are then not returned,
+    nor are later copies of them, so their ids are read once. (A Kafka topic is
+    not read before its end, and such copies count as new.)
     """
-    out = f"{state}/records"
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        if emit:
-            write_batch(batch, out, batch_id)
-        else:
-            # Run the batch so the de-duplication state sees its records.
-            batch.write.format("noop").mode("overwrite").save()
-
-    run(_raw_stream(spark, topic, files_per_batch), f"{state}/checkpoint", on_batch)
+    out, records = f"{state}/records", read_topic(spark, topic, RAW_SCHEMA, files_per_batch)
+    end = end_position(spark, topic, state) if from_end else None
+    if end is not None:
+        # Old records pass through as their ids alone.
+        new = since(end)
+        records = records.select("seq", *[F.when(new, F.col(c)).alias(c) for c in ("arrival_ts", "value")], new.alias("new"))
+    elif from_end:
+        records = read_topic(spark, topic, RAW_SCHEMA, files_per_batch, from_end=state)
+    records = one_per_seq_stream(records)
+    if end is not None:
+        records = records.where("new").drop("new")
+    run(records, f"{state}/checkpoint", lambda b, i: write_batch(b, out, i))
     return read_batches(spark, out, RAW_SCHEMA).drop(BATCH)
 
 
@@ -401,15 +440,14 @@ def minute_counts_to_table(
 ) -> DataFrame:
     """Keep a relational table with one (event_type, count) row per minute and type.
 
-    The table belongs to this job. After each run that read new records its
-    rows are replaced in one transaction, since a late record changes the row
-    of a minute that was written before.
+    Each batch sends only the counts that it changed: new minutes are inserted,
+    and a late record updates the row of its minute, which the table tells by
+    its column ``window_start``. Make the table with ``jdbc.create_window_table``.
     """
     jdbc.ensure_ledger(spark, url, ledger)
-    counts = minute_counts(spark, topic, state, files_per_batch=files_per_batch, label=None)
-    last = max(batch_ids(spark, f"{state}/counts"), default=-1)
-    jdbc.replace_rows(counts.select("event_type", "count"), url, table, ledger, "minute_counts", last)
-    return jdbc.read_table(spark, url, table)
+    changed = _per_window(_null_text_types(_raw_stream(spark, topic, files_per_batch)), MINUTE_WINDOW)
+    run(changed, f"{state}/checkpoint", lambda b, i: jdbc.put_counts_batch(b, url, table, ledger, "minute_counts", i), output_mode="update")
+    return jdbc.read_table(spark, url, table).select("event_type", "count")
 
 
 def minute_counts_added(
@@ -429,20 +467,20 @@ def minute_counts_added(
 # -- stateful views of a live stream --------------------------------------------------
 
 
-def _keyed_state(stream: DataFrame, keys: list[str], aggs: list, path: str, checkpoint: str, schema: T.StructType) -> None:
-    grouped = stream.groupBy(*keys).agg(*aggs)
-    run(grouped, checkpoint, lambda b, i: write_batch(b, path, i), output_mode="update")
+def _keyed_view(stream: DataFrame, key: str, value, table_path: str, checkpoint: str) -> DataFrame:
+    """One value per key, kept up to date in the state store; returns its newest values."""
+    grouped = stream.groupBy(key).agg(value)
+    table = ChangeTable(stream.sparkSession, table_path, grouped.schema, [key])
+    run(grouped, checkpoint, table.write, output_mode="update")
+    return table.latest()
 
 
 def distinct_viewers(spark: SparkSession, topic: str, state: str, files_per_batch: int | None = None) -> DataFrame:
     """Distinct viewers and joins, with per-user join counts kept in the state store."""
     from roomflow.operators.audience import joins
 
-    path = f"{state}/viewers"
-    schema = T.StructType([T.StructField("user_id", T.StringType()), T.StructField("joins", T.LongType())])
     join_rows = joins(events.browser_events(_raw_stream(spark, topic, files_per_batch)))
-    _keyed_state(join_rows, ["user_id"], [F.count(F.lit(1)).alias("joins")], path, f"{state}/checkpoint", schema)
-    latest = read_latest(spark, path, schema, ["user_id"])
+    latest = _keyed_view(join_rows, "user_id", F.count(F.lit(1)).alias("joins"), f"{state}/viewers", f"{state}/checkpoint")
     return latest.agg(
         F.count(F.lit(1)).cast("bigint").alias("viewers"), F.coalesce(F.sum("joins"), F.lit(0)).cast("bigint").alias("joins")
     )
@@ -450,24 +488,14 @@ def distinct_viewers(spark: SparkSession, topic: str, state: str, files_per_batc
 
 def count_by_user(spark: SparkSession, topic: str, state: str, files_per_batch: int | None = None) -> DataFrame:
     """Per-user event counts from the snake-case user_id key, kept in the state store."""
-    path = f"{state}/users"
-    schema = T.StructType([T.StructField("user_id", T.StringType()), T.StructField("count", T.LongType())])
     users = events.extract_users(_raw_stream(spark, topic, files_per_batch))
-    _keyed_state(users, ["user_id"], [F.count(F.lit(1)).alias("count")], path, f"{state}/checkpoint", schema)
-    return read_latest(spark, path, schema, ["user_id"])
+    return _keyed_view(users, "user_id", F.count(F.lit(1)).alias("count"), f"{state}/users", f"{state}/checkpoint")
 
 
 def online_viewers(spark: SparkSession, topic: str, state: str, files_per_batch: int | None = None) -> DataFrame:
     """Online and seen users, keeping each user's latest action by (arrival_ts, seq)."""
-    path = f"{state}/latest"
-    last_t = T.StructType(
-        [T.StructField("arrival_ts", T.TimestampType()), T.StructField("seq", T.LongType()), T.StructField("action", T.StringType())]
-    )
-    schema = T.StructType([T.StructField("user_id", T.StringType()), T.StructField("last", last_t)])
     stream = read_topic(spark, topic, PRESENCE_SCHEMA, files_per_batch).where(F.col("user_id").isNotNull())
-    latest_action = F.max(F.struct("arrival_ts", "seq", "action")).alias("last")
-    _keyed_state(stream, ["user_id"], [latest_action], path, f"{state}/checkpoint", schema)
-    latest = read_latest(spark, path, schema, ["user_id"])
+    latest = _keyed_view(stream, "user_id", F.max(F.struct("arrival_ts", "seq", "action")).alias("last"), f"{state}/latest", f"{state}/checkpoint")
     return latest.agg(
         F.count_if(F.col("last.action") == "join").cast("bigint").alias("online"),
         F.count(F.lit(1)).cast("bigint").alias("users"),

@@ -2,8 +2,11 @@
 
 import tempfile
 
+from pyspark.sql import types as T
+
 from room_rows import at
 from roomflow.sinks import jdbc, text_archive
+from roomflow.sinks.versioned import ChangeTable
 from roomflow.sources.topics import publish, read_topic_table
 
 
@@ -33,6 +36,24 @@ def test_append_keeps_every_row_once(spark):
     assert sorted(tuple(r) for r in jdbc.read_table(spark, url, "AGG").collect()) == [("like", 2), ("like", 2)]
 
 
+def test_change_table_reads_a_few_runs(spark):
+    """After many batches the newest values per key stand in a few runs, also after a batch is written again."""
+    path = tempfile.mkdtemp(prefix="changes-") + "/t"
+    make = lambda: ChangeTable(spark, path, T.StructType().add("k", "integer").add("v", "integer"), ["k"], runs_per_level=3)
+    table, want = make(), {}
+    for batch_id in range(14):
+        changed = {batch_id % 5: batch_id, 7: -batch_id}
+        want |= changed
+        for _ in range(1 + batch_id % 2):
+            table.write(spark.createDataFrame(list(changed.items()), "k INT, v INT"), batch_id)
+        if batch_id == 8:
+            table = make()  # as after a restart
+        assert dict(map(tuple, table.latest().collect())) == want
+        assert dict(map(tuple, table.changes(batch_id).collect())) == changed
+    # Batches 0-8, 9-11, 12 and 13.
+    assert len(table.latest().inputFiles()) <= 4 * 2 + 2
+
+
 def test_topic_round_trip_keeps_payloads(spark):
     topic = tempfile.mkdtemp(prefix="topic-") + "/t"
     # Invented payloads, blank and invalid ones included.
@@ -45,10 +66,10 @@ def test_topic_round_trip_keeps_payloads(spark):
 def test_text_archive_hour_folders(spark):
     folder = tempfile.mkdtemp(prefix="archive-")
     topic = f"{folder}/topic"
-    rows = [(1, at(0), "a"), (2, at(3600 * 5 + 1), "b"), (3, at(3600 * 5 + 2), "b")]
+    rows = [(1, at(0), "a\rz"), (2, at(3600 * 5 + 1), "b"), (3, at(3600 * 5 + 2), "b")]
     publish(spark.createDataFrame(rows, "seq BIGINT, arrival_ts TIMESTAMP, value STRING"), topic, 1)
     stream = spark.readStream.schema("seq BIGINT, arrival_ts TIMESTAMP, value STRING").parquet(topic)
     text_archive.archive(stream, f"{folder}/out", f"{folder}/ckpt", text_archive.FAST)
     got = sorted(tuple(r) for r in text_archive.read_archive(spark, f"{folder}/out").collect())
-    assert got == [("2024-01-01--00", "a"), ("2024-01-01--05", "b"), ("2024-01-01--05", "b")]
+    assert got == [("2024-01-01--00", "a\rz"), ("2024-01-01--05", "b"), ("2024-01-01--05", "b")]
     assert text_archive.records_per_file(text_archive.STANDARD, 127) == 1024 * 1024

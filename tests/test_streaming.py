@@ -1,11 +1,14 @@
 """Streaming jobs replayed over a table in several micro-batches equal the batch reports."""
 
+import json
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from room_rows import at, raw_rows
 from roomflow.functions import KNOWN_TYPES
+from roomflow.operators import events
 from roomflow.plans import batch, jobs, restarts, streams
 from roomflow.session import run_dir
 from roomflow.sinks import jdbc
@@ -71,8 +74,6 @@ def test_lines_and_branches(spark, base):
 def test_wall_clock_and_watermarked_counts(spark, base):
     typed = batch.typed_records(spark, base).count()
     messages = jobs.live_stats_wall_clock(spark, base).collect()
-    import json
-
     assert sum(sum(json.loads(m["message"]).values()) for m in messages) == typed
     assert len({m["window_start"] for m in messages}) == len(messages)
     exact = {(r[0], r[2]): r[3] for r in batch.tumbling_count_by_type(spark, base).collect()}
@@ -87,10 +88,67 @@ def test_restarts_lose_and_repeat_nothing(spark, base, cut):
     _same(restarts.dashboard_totals_restart(spark, base, cut), batch.dashboard_totals(spark, base))
 
 
+@pytest.mark.parametrize("cut", ["2026-04-13 00:00:00+00:00", "2026-01-01 00:00:00+00:00"])
+def test_live_dashboard(spark, base, cut):
+    """Both stretches are counted without a restart, and the older statistics messages are not."""
+    early = tables.live_events(spark, base).where(F.col("arrival_ts") < F.lit(cut).cast("timestamp"))
+    typed = tables.one_per_seq(events.extract_types(early, "main")).groupBy("event_type").count().collect()
+    first = {r["event_type"]: r["count"] for r in typed}
+    rows = [tuple(r) for r in jobs.live_dashboard_job(spark, base, cut).collect()]
+    assert rows == [(1, *[first.get(t, 0) for t in KNOWN_TYPES]), (2, *batch.cumulative_totals(spark, base).first())]
+
+
+def test_messages_of_changed_windows_only(spark):
+    """A late record sends the message of its window again, in full; the others stay as they are."""
+    state = run_dir(spark, "keyed-topic")
+    topic, out = f"{state}/events", f"{state}/messages"
+    like, share = '{"eventType":"like"}', '{"eventType":"share"}'  # made up for the test
+    publish(raw_rows(spark, [like, like, like, share, like]), topic)
+    messages = stream_jobs.live_stats(spark, topic, state, out=out)
+    sent = spark.read.parquet(out).count()
+    assert (messages.count(), sent) == (3, 3)
+    late = spark.createDataFrame([(9, at(1), like)], "seq BIGINT, arrival_ts TIMESTAMP, value STRING")
+    publish(late, topic)
+    publish(late, topic)
+    messages = stream_jobs.live_stats(spark, topic, state, out=out)
+    assert spark.read.parquet(out).count() == 4
+    rows = {r["window_start"]: (r["window_end"], json.loads(r["message"])) for r in messages.collect()}
+    assert rows[at(0)] == (at(2), {"comment": 0, "like": 3, "send_gift": 0, "user_join": 0})
+    assert rows[at(2)] == (at(4), {"comment": 0, "like": 1, "send_gift": 0, "share": 1, "user_join": 0})
+
+
+def test_late_record_changes_one_stored_minute(spark):
+    state = run_dir(spark, "minutes")
+    topic, url = f"{state}/events", jobs.derby_url(state)
+    jdbc.create_window_table(spark, url, "MINUTES")
+    like = '{"event_type":"like"}'  # made up for the test
+    publish(raw_rows(spark, [like] * 3, step=60), topic)
+    run = lambda: sorted(map(tuple, stream_jobs.minute_counts_to_table(spark, topic, state, url, "MINUTES").collect()))
+    assert run() == run() == [("like", 1)] * 3
+    assert jdbc.read_table(spark, url, "APPLIED_BATCHES").count() == 1
+    publish(spark.createDataFrame([(9, at(61), like)], "seq BIGINT, arrival_ts TIMESTAMP, value STRING"), topic)
+    assert run() == [("like", 1), ("like", 1), ("like", 2)]
+
+
 def test_resume_returns_what_is_new(spark, base):
     records = tables.one_per_seq(tables.live_events(spark, base)).count()
     resumed = restarts.source_resume(spark, base, 0.5)
     assert records * 0.4 < resumed.select("seq").distinct().count() == resumed.count() < records * 0.6
+    _same(restarts.source_resume(spark, base, 0.0), jobs.source_replay(spark, base))
+
+
+def test_start_at_the_end_skips_old_files_unread(spark):
+    """The old file cannot be read at all, so a job that opened it would fail."""
+    state = run_dir(spark, "from-end")
+    publish(raw_rows(spark, []), f"{state}/old")
+    old = raw_rows(spark, ["old"]).select("value")
+    old.write.text(f"{state}/messages")  # text in place of parquet, made up for the test
+    run = lambda: stream_jobs.dashboard_totals(spark, f"{state}/messages", f"{state}/totals", from_end=True).first()["like"]
+    assert run() == 0
+    publish(raw_rows(spark, ['{"like":3}']), f"{state}/messages")
+    assert run() == 3
+    publish(raw_rows(spark, ['{"like":3}', '{"like":4}']), f"{state}/messages")
+    assert run() == 7
 
 
 def test_stamping_keeps_every_record(spark, base):
@@ -105,7 +163,8 @@ def test_relational_jobs_can_run_again(spark, base):
     state = run_dir(spark, "db-restart")
     topic, url = f"{state}/topic", jobs.derby_url(state)
     empty = spark.createDataFrame([], "event_type STRING, count BIGINT")
-    for table in ("MINUTES", "ADDED", "COUNTS"):
+    jdbc.create_window_table(spark, url, "MINUTES")
+    for table in ("ADDED", "COUNTS"):
         jdbc.write_table(empty, url, table)
 
     def run_all():
