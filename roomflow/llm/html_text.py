@@ -5,7 +5,7 @@ votes for its path of tags and classes. Spark adds up the votes of each host,
 and every page gives the text at the one of its own paths with the most votes,
 so that a page whose own text is short or misleading follows its neighbours.
 Text beside that place, such as a title or a second part, is kept in page order
-unless it is a list of links or stands where most pages of the host have none.
+unless it is a list of links.
 """
 
 from __future__ import annotations
@@ -26,16 +26,22 @@ _VOID = set("area base br col embed hr img input link meta param source track wb
 _INLINE = set("a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr br".split())
 _CONTAINERS = set("html body main article section div td center".split())
 _WEIGHT = {"article": 3.0, "main": 2.0, "body": 0.7, "html": 0.7}
-_HIDDEN = set("head script style noscript template button select textarea iframe object svg canvas audio video".split())
+_HIDDEN = set("head title script style noscript template button select textarea iframe object svg canvas audio video".split())
+# What may stand in a head; anything else ends it, with or without its end tag.
+_HEAD_PARTS = set("title base link meta script style noscript template".split())
 _ASIDES = set("nav footer aside dialog menu".split())
 _TITLES = {"h1", "h2"}
 _HEADINGS = set("h1 h2 h3 h4 h5 h6 hgroup".split())
 # Words in a class, id or role that mark what is not the article.
 _ASIDE_NAMES = set(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion nav navbar navigation menu breadcrumb breadcrumbs footer "
-    "sidebar aside complementary cookie cookies consent popup modal newsletter subscribe subscription signup login share sharing social "
+    "sidebar side aside complementary cookie cookies consent popup modal newsletter subscribe subscription signup login share sharing social "
     "related recommended comment comments respondents disqus replies widget toolbar pagination pager".split()
 )
+# Words that go with these without naming a thing of their own ("comment-list", but not "toolbar-docs").
+_PLAIN_WORDS = set("area articles bar block bottom box button buttons container form inline item items left link links list module panel posts right section slot thread top unit wrap wrapper".split())
+# Elements that hold the text itself: a class there tells what it is about, not where it stands.
+_TEXT_TAGS = set("p blockquote pre li dt dd td th tr figure figcaption".split())
 # These do so only outside an article: inside they name its own parts.
 _PAGE_NAMES = set("header masthead banner notice notices alert overlay search contentinfo".split())
 # Beside such a word the others tell how a wrapper looks ("no-sidebar"), or whose header it is ("entry-header").
@@ -82,6 +88,8 @@ class Page(HTMLParser):
         self._leave_out_asides()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in _HEAD_PARTS:
+            self._end_head()
         if tag in _VOID:
             if tag == "br":
                 self._text.append(" ")
@@ -116,19 +124,25 @@ class Page(HTMLParser):
         if tag in _CONTAINERS and not element.hidden:
             self.containers.append(element)
 
+    def _end_head(self) -> None:
+        """Close an open head, unless what is inside it is still open."""
+        if self._open[-1].tag == "head":
+            self._end_block()
+            self._open.pop()
+
     @staticmethod
     def _aside_names(tag: str, attrs: list[tuple[str, str | None]], in_article: bool) -> set[str]:
         """The words by which an element looks like no part of the article."""
         if tag in _ASIDES:
             return {tag}
-        if tag in _HEADINGS:
+        if tag in _HEADINGS or in_article and tag in _TEXT_TAGS:
             return set()
         found, titled = set(), False
         for key, value in attrs:
             if value and (key in ("class", "role") or key == "id" and not in_article):
                 for name in value.split():
                     words = {w.lower() for w in _NAME_PARTS.findall(name)}
-                    if words & _LAYOUT_WORDS:
+                    if words & _LAYOUT_WORDS or in_article and not words <= _ASIDE_NAMES | _PLAIN_WORDS:
                         continue
                     if "header" in words and words & _TITLE_WORDS:
                         titled = True
@@ -198,6 +212,8 @@ class Page(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._end_head()
         self._text.append(data)
         if any(e.tag == "a" for e in self._open[-4:]):
             self._linked += len(data)
@@ -232,21 +248,9 @@ class Page(HTMLParser):
         return [{"path": path, "links": links, "text": "\n".join(texts)} for (path, links), texts in found]
 
     def places(self) -> list[dict]:
-        """The paths of all containers, which of them is the best one, and which are part of the article here.
-
-        None for a page without text of its own.
-        """
+        """The paths of all containers, and which of them is the best one; none for a page without text of its own."""
         best = self.best()
-        if best is None:
-            return []
-        texts = [0]
-        for (_, left_out, _), links in zip(self.blocks, self._links()):
-            texts.append(texts[-1] + (not left_out and not links))
-        used: dict[str, bool] = {}
-        for c in self.containers:
-            near = c.in_article or f"{c.path}/".startswith(f"{best.path}/") or f"{best.path}/".startswith(f"{c.path}/")
-            used[c.path] = used.get(c.path, False) or near or texts[c.end] > texts[c.first]
-        return [{"path": path, "best": path == best.path, "used": used[path]} for path in sorted(used)]
+        return [] if best is None else [{"path": path, "best": path == best.path} for path in sorted({c.path for c in self.containers})]
 
     def best(self) -> _Element | None:
         """The container with the highest score, the first in a tie."""
@@ -262,11 +266,11 @@ class Page(HTMLParser):
 _READ = (
     T.StructType()
     .add("pieces", T.ArrayType(T.StructType().add("path", "string").add("links", "boolean").add("text", "string")))
-    .add("places", T.ArrayType(T.StructType().add("path", "string").add("best", "boolean").add("used", "boolean")))
+    .add("places", T.ArrayType(T.StructType().add("path", "string").add("best", "boolean")))
     .add("layout", "binary")
 )
 _PIECES = pa.list_(pa.struct([("path", pa.string()), ("links", pa.bool_()), ("text", pa.string())]))
-_PLACES = pa.list_(pa.struct([("path", pa.string()), ("best", pa.bool_()), ("used", pa.bool_())]))
+_PLACES = pa.list_(pa.struct([("path", pa.string()), ("best", pa.bool_())]))
 
 
 @F.arrow_udf(_READ)
@@ -289,8 +293,7 @@ def extract_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url
 
     Menus, page headers and footers, sidebars, notices, adverts, form
     controls, scripts, styles and reader comments are left out; the rest of
-    the article is kept whole. A side column that nothing marks as one stays,
-    unless most pages of the host have no text there. A page without text, a
+    the article is kept whole. A side column that nothing marks as one stays. A page without text, a
     null or empty one included, gives an empty string. Pages without a URL
     vote as one host. Repeated rows are extracted one by one; other columns
     are left out.
@@ -302,16 +305,12 @@ def extract_pages(pages: DataFrame, id_col: str = "page_id", url_col: str = "url
     # Pages of a host with the same containers are judged together.
     layouts = space.keep(read.where(F.size("places") > 0).groupBy("_host", "layout", "places").agg(F.count("*").alias("pages")), "layouts")
     places = layouts.select("_host", "layout", "pages", F.inline("places"))
-    pages_where = lambda column: F.sum(F.when(F.col(column), F.col("pages")).otherwise(0))
-    votes = places.groupBy("_host", "path").agg(pages_where("best").alias("votes"), (2 * pages_where("used") < F.sum("pages")).alias("unused"))
+    votes = places.groupBy("_host", "path").agg(F.sum(F.when(F.col("best"), F.col("pages")).otherwise(0)).alias("votes"))
     most = F.max_by("path", F.struct("votes", "best", "path"))
-    unused = F.collect_list(F.when(F.col("unused"), F.col("path")))
-    chosen = space.keep(places.join(votes, ["_host", "path"]).groupBy("_host", "layout").agg(most.alias("chosen"), unused.alias("unused")), "chosen")
+    chosen = space.keep(places.join(votes, ["_host", "path"]).groupBy("_host", "layout").agg(most.alias("chosen")), "chosen")
 
     def stays(piece: Column) -> Column:
-        chosen = F.col("chosen")
-        left_out = F.exists("unused", lambda path: _within(piece["path"], path) & ~_within(chosen, path))
-        return chosen.isNull() | _within(piece["path"], chosen) | (~piece["links"] & ~left_out)
+        return F.col("chosen").isNull() | _within(piece["path"], F.col("chosen")) | ~piece["links"]
 
     text = F.array_join(F.transform(F.filter("pieces", stays), lambda piece: piece["text"]), "\n")
     return read.join(chosen, ["_host", "layout"], "left").select(F.col("_id").alias(id_col), F.col("_url").alias(url_col), text.alias("text"))

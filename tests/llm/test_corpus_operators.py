@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import re
 
 import numpy as np
 import pytest
@@ -188,7 +189,38 @@ def test_page_text_on_a_host_with_many_layouts(spark):
     page = '<body class="{}"><div class="col">{}</div><article>Text {}</article>'
     pages = [(i, None, page.format("abcdefghijklmnopqrstuvwxyzABCD"[i // 3], "long " * 100 if i % 3 == 0 else "", i)) for i in range(90)]
     got = html_text.extract_pages(spark.createDataFrame(pages, "page_id BIGINT, url STRING, html STRING"))
-    assert dict(rows(got, "page_id", "text")) == {i: f"Text {i}" for i in range(90)}
+    # Nothing marks the column as one, so where it has text this stays.
+    column = " ".join(["long"] * 100) + "\n"
+    assert dict(rows(got, "page_id", "text")) == {i: f"{column if i % 3 == 0 else ''}Text {i}" for i in range(90)}
+
+
+def test_pages_made_from_known_articles(spark):
+    """Invented articles set in invented pages, with and without the tags that may be left out; all of the article and nothing else comes back."""
+    rng = random.Random(8)
+    words = [f"word{i}" for i in range(200)] + ["&amp;", "caf&eacute;", "<b>bold</b>", "<a href=/x>link</a>"]
+    around = ['<nav><a href=/>Home</a></nav>', '<div class="ad">Buy</div>', "<aside>More</aside>", '<div id="sidebar"><p>Side</div>', "<form><input><button>Send</button></form>", "<script>x()</script>"]
+    pages, want = [], {}
+    for i in range(120):
+        blocks = [" ".join(rng.choices(words, k=rng.choice([1, 12, 60]))) for _ in range(rng.randrange(1, 6))]
+        marks = [rng.choice(["<p>{}</p>", "<p>{}", '<p class="comment">{}</p>', "<h2>{}</h2>", '<div class="toolbar-docs">{}</div>', "<ul><li>{}</ul>"]) for _ in blocks]
+        head = rng.choice(["<head><title>T</title></head><body>", "<head><title>T</title><body>", "<title>T</title>", "<head><meta charset=utf-8><title>T</title>", ""])
+        body = "".join(m.format(b) for m, b in zip(marks, blocks))
+        article = rng.choice(["<article>{}</article>", "<main>{}</main>", "<div class=page><article>{}</article></div>"]).format(body)
+        end = '<div class="comments"><p>Reader</div><footer>F</footer>'
+        pages.append((i, f"http://{i % 3}.org/{i}", "<html>" + head + "".join(rng.sample(around, 2)) + article + "".join(rng.sample(around, 2)) + end))
+        plain = [re.sub("<[^>]*>", "", b).replace("&amp;", "&").replace("&eacute;", "é") for b in blocks]
+        want[i] = "\n".join(plain)
+    got = html_text.extract_pages(spark.createDataFrame(pages, "page_id BIGINT, url STRING, html STRING"))
+    assert dict(rows(got, "page_id", "text")) == want
+    assert html_text.extract_pages(spark.createDataFrame(pages[:0], "page_id BIGINT, url STRING, html STRING")).count() == 0
+
+
+def test_second_part_where_other_pages_have_none(spark):
+    # Invented pages of one host: only one of them fills the second part of its article.
+    page = "<html><head><title>T</title><body><div class=story>Story {0}</div><div class=more>{1}</div>"
+    pages = [(i, "http://a.org/", page.format(i, "Second part" if i == 3 else "")) for i in range(6)]
+    got = html_text.extract_pages(spark.createDataFrame(pages, "page_id BIGINT, url STRING, html STRING"))
+    assert dict(rows(got, "page_id", "text")) == {i: f"Story {i}" + ("\nSecond part" if i == 3 else "") for i in range(6)}
 
 
 def test_segments_are_maximal():
