@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from roomflow.llm.workspace import Workspace
+
 WINDOW_WORDS = 13
 # Windows sent to the tasks at once; a larger benchmark takes several scans.
 MAX_WINDOWS = 200_000
@@ -24,6 +26,7 @@ MAX_WINDOWS = 200_000
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 # Digits, a-z and everything beyond ASCII form words; A-Z is lower-cased.
 _WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
+_HITS_COL = "_benchmark_hits"
 _HITS = "struct<n_words: bigint, spans: array<struct<first: int, end: int>>, items: array<string>>"
 _SPAN = pa.struct([("first", pa.int32()), ("end", pa.int32())])
 _HITS_ARROW = pa.struct([("n_words", pa.int64()), ("spans", pa.list_(_SPAN)), ("items", pa.list_(pa.string()))])
@@ -124,24 +127,29 @@ def _scan(text: Column, windows: list[tuple[bytes, str | None]], earlier: Column
 
 
 def with_benchmark_hits(
-    docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text", window_words: int = WINDOW_WORDS, max_windows: int = MAX_WINDOWS
+    docs: DataFrame, benchmark: DataFrame, text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text", window_words: int = WINDOW_WORDS, max_windows: int = MAX_WINDOWS, hits_col: str = "hits"
 ) -> DataFrame:
-    """``docs`` with a column ``hits``: ``n_words``, the hit word ``spans`` and the ``items`` found.
+    """``docs`` with a column ``hits_col``: ``n_words``, the hit word ``spans`` and the ``items`` found.
 
     A document word is hit when it lies in an occurrence of ``window_words``
     consecutive words of an item, or of all words of a shorter item. Null and
     empty texts have no words and no hits, items without words match nothing,
     and items without an id hit words but are not listed. An existing column
-    ``hits`` is replaced.
+    of that name is replaced. Tasks hold at most ``max_windows`` windows: a
+    larger benchmark takes several scans, with the hits so far written between.
     """
     items = benchmark.select(F.col(item_col).cast("string").alias("item"), F.col(item_text_col).cast("binary").alias("text"))
     windows = items.mapInArrow(_windows(window_words), "window binary, item string").distinct()
     blocks = max(1, math.ceil(windows.count() / max_windows))
-    docs, earlier = docs.drop("hits"), None
+    space, docs, earlier = Workspace(docs.sparkSession, "decontamination"), docs.drop(hits_col), None
     for block in range(blocks):
         rows = windows.where(F.pmod(F.xxhash64("window", "item"), F.lit(blocks)) == block).collect()
-        docs = docs.withColumn("hits", _scan(F.col(text_col), [(bytes(r.window), r.item) for r in rows], earlier))
-        earlier = F.col("hits")
+        if block:
+            docs = space.keep(docs, f"hits{block}")
+        if block > 1:
+            space.drop(f"hits{block - 1}")
+        docs = docs.withColumn(hits_col, _scan(F.col(text_col), [(bytes(r.window), r.item) for r in rows], earlier))
+        earlier = F.col(hits_col)
     return docs
 
 
@@ -176,7 +184,7 @@ def _cut(text: str | None, spans: list[dict] | None) -> str | None:
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, remove: str = "documents", text_col: str = "text") -> DataFrame:
     """``docs`` without contaminated documents, or with all hit ``spans`` cut from their texts."""
-    found = with_benchmark_hits(docs, benchmark, text_col)
+    found = with_benchmark_hits(docs, benchmark, text_col, hits_col=_HITS_COL)
     if remove == "documents":
-        return found.where(~is_contaminated()).drop("hits")
-    return found.withColumn(text_col, without_spans(text_col, "hits.spans")).drop("hits")
+        return found.where(~is_contaminated(_HITS_COL)).drop(_HITS_COL)
+    return found.withColumn(text_col, without_spans(text_col, f"{_HITS_COL}.spans")).drop(_HITS_COL)

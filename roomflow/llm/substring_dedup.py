@@ -51,7 +51,7 @@ class Hashes:
     """64-bit hashes of any substrings of some bytes, in constant time each."""
 
     def __init__(self, data: np.ndarray, seed: int):
-        values, powers, self.inverse = _powers(seed, _CHUNK + 2 * LENGTH)
+        values, powers, self.inverse = _powers(seed, max(2 * _CHUNK, len(data)))
         self.total = np.zeros(len(data) + 1, np.uint64)
         np.multiply(values.take(data), powers[: len(data)], out=self.total[1:])
         np.cumsum(self.total, out=self.total)

@@ -194,7 +194,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     # Bounded by max_labelled short rows, so it can be sent to every task.
     chosen = F.broadcast(labels.where(part < share))
     texts = docs.join(chosen, F.col(id_col) == F.col("_id")).select(F.col(text_col).alias("text"), "toxic", (part / share).alias("part"))
-    sample = space.keep(texts.dropDuplicates(["text"]), "sample")
+    # Of equal texts the same label and part are taken in any order of the rows.
+    sample = space.keep(texts.groupBy("text").agg(F.min("toxic").alias("toxic"), F.min("part").alias("part")), "sample")
     fitted, tested = sample.where("part < 0.8").select("text", "toxic"), sample.where("part >= 0.8").select("text", "toxic")
 
     n = {r.toxic: r["count"] for r in fitted.groupBy("toxic").count().collect()}
@@ -237,7 +238,7 @@ def _calibrated(model: ToxicityModel, tested: DataFrame) -> ToxicityModel:
     clean = [r for r in rows if not r.toxic]
     tops = [r.top for r in clean if r.top > 0]
     # One made-up segment of score 2 keeps the tail finite without any.
-    decay = (len(tops) + 1) / (sum(tops) + 2.0)
+    decay = (len(tops) + 1) / (math.fsum(tops) + 2.0)
     rate = (len(tops) + 1) / (sum(r.n for r in clean) + 1000)
     model = ToxicityModel(model.log_odds, rate, decay)
     evidence = sorted((-_log_chance(model.expected(r.top, r.n)) if r.top > 0 else 0.0, r.toxic) for r in rows)
