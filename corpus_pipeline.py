@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from roomflow.llm import bpe, decontamination, line_dedup, near_dedup, toxicity
 from roomflow.llm.queries import TOKENIZER, held_out
-from roomflow.llm.workspace import Workspace
+from roomflow.llm.workspace import Workspace, temporary_tables
 from roomflow.sources.tables import read_table
 
 
@@ -60,9 +60,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, base: str) -> DataFrame:
-    """All stages over the ``documents`` table in ``base``."""
+    """All stages over the ``documents`` table in ``base``.
+
+    Only the table of the last stage stays: a stage's own tables go when it is
+    done, and its result goes when the next stage has read it.
+    """
     space = Workspace(spark, "corpus")
     docs = read_table(spark, base, "documents")
     for number, (_, stage) in enumerate(STAGES):
-        docs = space.keep(stage(spark, docs, base), f"stage{number}")
+        with temporary_tables():
+            docs = space.keep(stage(spark, docs, base), f"stage{number}")
+        if number:
+            space.drop(f"stage{number - 1}")
     return docs
