@@ -33,6 +33,11 @@ def line_digests(text: Column, min_chars: int = MIN_CHARS) -> Column:
     return F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), digest)
 
 
+def digested(docs: DataFrame, id_col: str, text_col: str, min_chars: int) -> DataFrame:
+    """``_doc, _text, lines`` for each row: its id, a digest of the text that tells rows with the same id apart, and its lines' digests."""
+    return docs.select(F.col(id_col).alias("_doc"), F.xxhash64(text_col).alias("_text"), line_digests(F.col(text_col), min_chars).alias("lines"))
+
+
 class LineRuns:
     """Levelled sorted runs of (line, documents, last_doc) in the shared folder."""
 
@@ -45,8 +50,12 @@ class LineRuns:
 
     def add(self, docs: DataFrame, id_col: str, text_col: str, min_chars: int = MIN_CHARS) -> None:
         """Add one batch of documents as a new run."""
-        lines = F.explode(F.array_distinct(F.filter(line_digests(F.col(text_col), min_chars), F.isnotnull)))
-        held = docs.select(F.col(id_col).alias("doc"), lines.alias("line"))
+        self.add_digested(digested(docs, id_col, text_col, min_chars))
+
+    def add_digested(self, docs: DataFrame) -> None:
+        """Add one batch of :func:`digested` documents as a new run."""
+        lines = F.explode(F.array_distinct(F.filter("lines", F.isnotnull)))
+        held = docs.select(F.col("_doc").alias("doc"), lines.alias("line"))
         self._write(0, held.groupBy("line").agg(F.count("*").alias("documents"), F.max("doc").alias("last_doc")))
 
     def lines(self) -> DataFrame | None:
@@ -88,11 +97,12 @@ def _without_lines(text: pd.Series, dropped: pd.Series) -> pd.Series:
 
 
 def drop_repeated_lines(
-    docs: DataFrame, runs: LineRuns, id_col: str = "doc_id", text_col: str = "text", min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS
+    docs: DataFrame, runs: LineRuns, id_col: str = "doc_id", text_col: str = "text", min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS, read: DataFrame | None = None
 ) -> DataFrame:
     """Take lines held by at least ``min_documents`` indexed documents out of all but the last of these.
 
     ``docs`` must have been added to ``runs``, alone or with earlier batches.
+    ``read`` holds their :func:`digested` rows, if these are at hand.
     Returns every input row with its columns, the text without the dropped
     lines, and the new columns ``n_lines`` (before dropping) and ``n_dropped``
     (these replace columns of the same name).
@@ -103,9 +113,8 @@ def drop_repeated_lines(
     """
     docs = docs.drop("n_lines", "n_dropped")
     repeated = runs.lines().where(F.col("documents") >= min_documents).select("line", "last_doc")
-    # The digest of the text tells rows with the same id apart.
-    row = [F.col(id_col).alias("_doc"), F.xxhash64(text_col).alias("_text")]
-    places = docs.select(*row, F.posexplode(line_digests(F.col(text_col), min_chars)).alias("place", "line")).where(F.col("line").isNotNull())
+    read = digested(docs, id_col, text_col, min_chars) if read is None else read
+    places = read.select("_doc", "_text", F.posexplode("lines").alias("place", "line")).where(F.col("line").isNotNull())
     dropped = (
         places.join(repeated, "line")
         .where(~F.col("_doc").eqNullSafe(F.col("last_doc")))
@@ -129,14 +138,16 @@ def dedup_lines(
     """:func:`drop_repeated_lines` over one whole corpus with numeric ids.
 
     The corpus is indexed in ``batches`` ranges of ids, in order, so that one
-    batch's lines at a time are sorted; null ids are in the first range.
+    batch's lines at a time are sorted; null ids are in the first range. Texts
+    are read twice, for their lines' digests and to take lines out.
     """
     runs = LineRuns(docs.sparkSession)
-    cuts = docs.select(F.percentile_approx(id_col, [i / batches for i in range(1, batches)], 1000)).first()[0] if batches > 1 else None
+    read = runs.space.keep(digested(docs, id_col, text_col, min_chars), "digests")
+    cuts = read.select(F.percentile_approx("_doc", [i / batches for i in range(1, batches)], 1000)).first()[0] if batches > 1 else None
     cuts = sorted(set(cuts or []))
-    key = F.col(id_col)
+    key = F.col("_doc")
     for low, high in zip([None, *cuts], [*cuts, None]):
         within = F.lit(True) if high is None else (key <= high)
         within = (within | key.isNull()) if low is None else (within & (key > low))
-        runs.add(docs.where(within), id_col, text_col, min_chars)
-    return drop_repeated_lines(docs, runs, id_col, text_col, min_chars, min_documents)
+        runs.add_digested(read.where(within))
+    return drop_repeated_lines(docs, runs, id_col, text_col, min_chars, min_documents, read)
