@@ -1,23 +1,22 @@
 """Rolling text archive: one UTF-8 line per record in hourly folders.
 
-Lines go to ``bucket=yyyy-MM-dd--HH`` folders (UTC hour of arrival) through
-Spark's streaming file sink, whose commit log makes each file part of the
-archive exactly once: a restart neither duplicates nor rewrites a finished
-file. Files roll at every micro-batch (the trigger interval plays the age
-limit) and at a record count derived from the size limit and the mean line
-length; Spark has no idle-time limit, so the idle setting is folded into the
-trigger interval.
+Lines go to ``bucket=yyyy-MM-dd--HH`` folders (UTC hour of arrival). Files roll
+at every micro-batch (the trigger interval plays the age limit) and at the size
+limit. There is no idle-time limit: a finished batch leaves no file open.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roomflow.functions.time import utc_text
+from roomflow.operators.ordered import running_sum
+from roomflow.session import run_dir
+from roomflow.streaming.runtime import run
 
 
 @dataclass(frozen=True)
@@ -38,32 +37,51 @@ def bucket(ts) -> F.Column:
     return utc_text(ts, "yyyy-MM-dd--HH")
 
 
-def records_per_file(policy: RollingPolicy, mean_line_bytes: float) -> int:
-    return max(1, int(policy.max_bytes // max(1.0, mean_line_bytes + 1)))
-
-
-def archive(
-    stream: DataFrame,
-    path: str,
-    checkpoint: str,
-    policy: RollingPolicy = STANDARD,
-    mean_line_bytes: float = 200.0,
-    available_now: bool = True,
-) -> StreamingQuery:
-    """Start archiving a stream of ``arrival_ts, value`` rows as text lines."""
-    lines = stream.select(F.col("value"), bucket(F.col("arrival_ts")).alias("bucket"))
-    writer = (
-        lines.writeStream.format("text")
-        .partitionBy("bucket")
-        .option("path", path)
-        .option("checkpointLocation", checkpoint)
-        .option("maxRecordsPerFile", records_per_file(policy, mean_line_bytes))
-    )
-    if available_now:
-        query = writer.trigger(availableNow=True).start()
-        query.awaitTermination()
-        return query
-    return writer.trigger(processingTime=policy.max_age).start()
+def _in_files(lines: DataFrame, max_bytes: int) -> DataFrame:
+    """The lines dealt to one partition per file: an hour's lines in order, cut where their bytes add up to the limit.
+
+    A file goes over the limit by one line at most.
+    """
+    sized = lines.withColumn("bytes", F.octet_length("value") + 1).withColumn("total", F.octet_length("value") + 1)
+    order = ["bucket", "arrival_ts", "seq"]
+    placed = running_sum(sized, order, ["total"]).withColumn("cut", F.floor((F.col("total") - F.col("bytes")) / max_bytes))
+    # One row per file, numbered across the batch.
+    files = placed.select("bucket", "cut").distinct().withColumn("file", F.row_number().over(Window.orderBy("bucket", "cut")) - 1)
+    n_files = files.count()
+    dealt = placed.join(files.hint("broadcast"), ["bucket", "cut"]).repartitionById(max(1, n_files), "file")
+    return dealt.sortWithinPartitions("arrival_ts", "seq").select("value", "bucket")
+
+
+def archive_batch(batch: DataFrame, path: str, batch_id: int, policy: RollingPolicy = STANDARD) -> None:
+    """Add a micro-batch of ``seq, arrival_ts, value`` rows to the archive, once.
+
+    Files are written aside and then moved into their hourly folders under
+    names made of the batch and their place in it. A batch that runs again
+    gives the same files, so those that are there already stay untouched.
+    """
+    lines = batch.select("seq", "arrival_ts", "value", bucket(F.col("arrival_ts")).alias("bucket"))
+    staged = f"{run_dir(batch.sparkSession, 'archive')}/batch-{batch_id}"
+    _in_files(lines, policy.max_bytes).write.partitionBy("bucket").text(staged)
+    jvm = batch.sparkSession.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(staged)
+    fs = folder.getFileSystem(batch.sparkSession.sparkContext._jsc.hadoopConfiguration())
+    for hour in [st.getPath() for st in fs.listStatus(folder) if st.isDirectory()]:
+        target = f"{path}/{hour.getName()}"
+        fs.mkdirs(jvm.org.apache.hadoop.fs.Path(target))
+        for number, name in enumerate(sorted(st.getPath().getName() for st in fs.listStatus(hour))):
+            final = jvm.org.apache.hadoop.fs.Path(f"{target}/batch-{batch_id}-{number}.txt")
+            if not fs.exists(final):
+                fs.rename(jvm.org.apache.hadoop.fs.Path(hour, name), final)
+    fs.delete(folder, True)
+
+
+def archive(stream: DataFrame, path: str, checkpoint: str, policy: RollingPolicy = STANDARD, available_now: bool = True) -> StreamingQuery:
+    """Archive a stream of ``seq, arrival_ts, value`` rows as text lines.
+
+    It reads what the stream holds and stops, or else runs until stopped, with
+    a new batch whenever a file would reach its age.
+    """
+    return run(stream, checkpoint, lambda b, i: archive_batch(b, path, i, policy), every=None if available_now else policy.max_age)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Sinks: relational ledgers, text archive and topics round trip and survive replays."""
 
+import pathlib
 import tempfile
 
 from pyspark.sql import types as T
@@ -72,4 +73,19 @@ def test_text_archive_hour_folders(spark):
     text_archive.archive(stream, f"{folder}/out", f"{folder}/ckpt", text_archive.FAST)
     got = sorted(tuple(r) for r in text_archive.read_archive(spark, f"{folder}/out").collect())
     assert got == [("2024-01-01--00", "a\rz"), ("2024-01-01--05", "b"), ("2024-01-01--05", "b")]
-    assert text_archive.records_per_file(text_archive.STANDARD, 127) == 1024 * 1024
+
+
+def test_archive_files_keep_their_size(spark):
+    """Made-up lines of very different lengths: a file is at most one line over the limit, and a batch run again changes nothing."""
+    folder = tempfile.mkdtemp(prefix="archive-")
+    rows = [(i, at(i * 40), "é" * (i * 37 % 400)) for i in range(300)]
+    batch = spark.createDataFrame(rows, "seq BIGINT, arrival_ts TIMESTAMP, value STRING").repartition(5)
+    policy = text_archive.RollingPolicy("1 second", "1 second", 2000)
+    files = lambda: {f: (f.stat().st_size, f.stat().st_mtime_ns) for f in pathlib.Path(folder).rglob("*.txt")}
+    text_archive.archive_batch(batch, folder, 0, policy)
+    once = files()
+    assert max(size for size, _ in once.values()) <= 2000 + 801
+    assert len(once) <= sum(len(v.encode()) + 1 for _, _, v in rows) / 2000 + 2 * 4
+    text_archive.archive_batch(batch, folder, 0, policy)
+    assert files() == once
+    assert sorted(r["line"] for r in text_archive.read_archive(spark, folder).collect()) == sorted(v for _, _, v in rows)
