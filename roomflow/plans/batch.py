@@ -291,6 +291,14 @@ def watch_sessions(spark: SparkSession, base: str) -> DataFrame:
     return audience.watch_sessions(presence_records(spark, base))
 
 
+def session_length_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return audience.session_length_quantiles(watch_sessions(spark, base))
+
+
+def viewer_retention(spark: SparkSession, base: str) -> DataFrame:
+    return audience.viewer_retention(join_records(spark, base))
+
+
 def session_engagement(spark: SparkSession, base: str) -> DataFrame:
     """What each viewer did on the room page during each watch session."""
     acts = decoded_records(spark, base, "arrival_ts", "shape", "user_id", "event_type", "amount").where(F.col("shape") == "browser")

@@ -2,7 +2,7 @@
 
 import random
 import tempfile
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -93,6 +93,31 @@ def test_session_engagement(spark, odd):
     assert sum(r["likes"] for r in got) > 0
 
 
+def test_session_length_quantiles(spark, odd):
+    lengths = defaultdict(list)
+    for s in batch.watch_sessions(spark, odd).where("session_end IS NOT NULL").collect():
+        lengths[s["session_start"].date()].append(s["duration_ms"])
+    rows = batch.session_length_quantiles(spark, odd).collect()
+    assert sorted((r["day"], r["q"]) for r in rows) == sorted((day, q) for day in lengths for q in (0.5, 0.9, 0.99))
+    for r in rows:
+        day, n = lengths[r["day"]], r["sessions"]
+        assert n == len(day) and r["duration_ms"] in day
+        error = max(1, 0.01 * n)
+        assert sum(d <= r["duration_ms"] for d in day) >= r["q"] * n - error
+        assert sum(d < r["duration_ms"] for d in day) <= r["q"] * n + error
+
+
+def test_viewer_retention(spark, odd):
+    days = defaultdict(set)
+    for r in batch.join_records(spark, odd).collect():
+        days[r["user_id"]].add(r["arrival_ts"].date())
+    came = Counter((min(d), (day - min(d)).days) for d in days.values() for day in d)
+    want = {(first, since, n, n / came[first, 0]) for (first, since), n in came.items()}
+    rows = [tuple(r) for r in batch.viewer_retention(spark, odd).collect()]
+    assert len(rows) == len(want) and set(rows) == want
+    assert sum(r[2] for r in rows if r[1] == 0) == batch.distinct_viewers(spark, odd).first()["viewers"]
+
+
 def test_sessions_that_start_together(spark):
     """A session of no length holds nothing; the one that starts with it holds the event at its start."""
     sessions = spark.createDataFrame(
