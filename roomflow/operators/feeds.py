@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roomflow.functions import KNOWN_TYPES, js_trim
+from roomflow.functions import KNOWN_TYPES, js_trim, tumbling
+from roomflow.functions.text import JS_TRIM_CHARS
 
 # The room page keeps this many recent comments; the older page kept 10.
 LATEST_COMMENTS = 15
@@ -25,6 +26,24 @@ def clean_comments(browser: DataFrame) -> DataFrame:
     )
 
 
+# Scripts written with Chinese, Japanese or Korean fonts.
+_CJK = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsHangul}\p{IsBopomofo}]"
+_EMOJI = r"\x{231A}\x{231B}\x{23E9}-\x{23FA}\x{2600}-\x{27BF}\x{2B00}-\x{2BFF}\x{1F000}-\x{1FAFF}"
+
+
+def comment_script(text: Column) -> Column:
+    """``latin``, ``cjk``, ``mixed`` (both), ``emoji`` (nothing else but joiners and white space) or ``other``."""
+    latin, cjk = text.rlike(r"\p{IsLatin}"), text.rlike(_CJK)
+    only_emoji = text.rlike(f"[{_EMOJI}]") & ~text.rlike(rf"[^{_EMOJI}\x{{200D}}\x{{FE0F}}{JS_TRIM_CHARS}]")
+    return F.when(latin & cjk, "mixed").when(latin, "latin").when(cjk, "cjk").when(only_emoji, "emoji").otherwise("other")
+
+
+def comments_by_script(scripts: DataFrame, size: str = "1 hour") -> DataFrame:
+    """window_start, script, comments from one row per comment with its ``script``."""
+    counts = scripts.groupBy(tumbling(F.col("arrival_ts"), size).alias("w"), "script").agg(F.count("*").alias("comments"))
+    return counts.select(F.col("w.start").alias("window_start"), "script", "comments")
+
+
 def activity_feed(browser: DataFrame) -> DataFrame:
     """seq, arrival_ts, event_type, user_id, display_name, detail for the four known types."""
     detail = F.when(F.col("event_type") == "comment", F.col("text")).when(

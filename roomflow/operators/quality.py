@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomflow.functions import hms, tumbling
+from roomflow.functions import KNOWN_TYPES, hms, tumbling
 
 LAG_QUANTILES = (0.5, 0.9, 0.99, 0.999)
 # Accuracy of the quantile sketch: rank error about 1/accuracy of the count.
@@ -30,6 +30,28 @@ def reject_rate_by_hour(labelled: DataFrame) -> DataFrame:
     )
 
 
+def reconcile_stats(typed: DataFrame, messages: DataFrame) -> DataFrame:
+    """window_start, event_type, raw_count, reported_count, difference: events against statistics messages, hour by hour.
+
+    ``messages`` are decoded statistics messages. Each was sent just after its
+    2-second window, so it belongs to the hour two seconds before its arrival.
+    """
+
+    def by_type(hours: DataFrame, raw: bool) -> DataFrame:
+        found = lambda t, wanted: F.col(t) if wanted else F.lit(0).cast("bigint")
+        rows = [F.struct(F.lit(t).alias("event_type"), found(t, raw).alias("raw_count"), found(t, not raw).alias("reported_count")) for t in KNOWN_TYPES]
+        return hours.select(F.col("w.start").alias("window_start"), F.inline(F.array(*rows)))
+
+    sent = typed.where(F.col("event_type").isin(*KNOWN_TYPES)).groupBy(tumbling(F.col("arrival_ts"), "1 hour").alias("w"))
+    sent = sent.agg(*[F.count_if(F.col("event_type") == t).alias(t) for t in KNOWN_TYPES])
+    closed = F.col("arrival_ts") - F.expr("INTERVAL 2 SECONDS")
+    reported = messages.where(F.col("status") == "ok").groupBy(tumbling(closed, "1 hour").alias("w")).agg(*[F.sum(t).alias(t) for t in KNOWN_TYPES])
+    both = by_type(sent, True).unionByName(by_type(reported, False)).groupBy("window_start", "event_type")
+    return both.agg(F.sum("raw_count").alias("raw_count"), F.sum("reported_count").alias("reported_count")).withColumn(
+        "difference", F.col("reported_count") - F.col("raw_count")
+    )
+
+
 def sample_records(raw: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Keep each record with probability ``fraction``, decided by a hash of (seed, seq).
 

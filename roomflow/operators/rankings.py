@@ -77,6 +77,22 @@ def heavy_hitter_users(decoded: DataFrame, share: float = HEAVY_HITTER_SHARE) ->
     return counts.where(F.col("events_estimate") >= F.lit(share) * total)
 
 
+def heavy_hitter_share(decoded: DataFrame, percent: float = 100 * HEAVY_HITTER_SHARE, size: str = "1 hour") -> DataFrame:
+    """window_start, records, bot_records, bot_share: how much of each window comes from heavy hitters.
+
+    These are users who send at least ``percent`` of all records that name a
+    user. There are at most 100 / ``percent`` of them, so they are broadcast.
+    """
+    per_user = decoded.groupBy(F.window("arrival_ts", size).alias("w"), "user_id").agg(F.count("*").alias("n"))
+    named = per_user.where(F.col("user_id").isNotNull())
+    total = named.select(F.sum("n")).scalar()
+    heavy = named.groupBy("user_id").agg(F.sum("n").alias("sent")).where(F.col("sent") * 100 >= F.lit(percent) * total)
+    marked = per_user.join(F.broadcast(heavy), "user_id", "left")
+    sent = F.sum(F.when(F.col("sent").isNotNull(), F.col("n")).otherwise(0))
+    counts = marked.groupBy("w").agg(F.sum("n").alias("records"), sent.alias("bot_records"))
+    return counts.select(F.col("w.start").alias("window_start"), "records", "bot_records", (F.col("bot_records") / F.col("records")).alias("bot_share"))
+
+
 def gift_value_by_window(gifts: DataFrame, size: str = "1 minute") -> DataFrame:
     """window_start, window_end, gifts, value_sum, givers per arrival window.
 

@@ -46,3 +46,9 @@ def snapshot(df: DataFrame) -> DataFrame:
 def running_totals(counts: DataFrame, order_cols: list[str]) -> DataFrame:
     """The four totals after each row, rows taken in ``order_cols`` order."""
     return running_sum(counts, order_cols, list(KNOWN_TYPES))
+
+
+def rebuilt_totals(archived: DataFrame, live: DataFrame) -> DataFrame:
+    """event_type, archived, live, total: records per type in two parts of the history that do not overlap."""
+    parts = archived.select("event_type", F.lit(1).alias("a"), F.lit(0).alias("b")).unionByName(live.select("event_type", F.lit(0).alias("a"), F.lit(1).alias("b")))
+    return parts.groupBy("event_type").agg(F.sum("a").alias("archived"), F.sum("b").alias("live"), F.count("*").alias("total"))

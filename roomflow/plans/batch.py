@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomflow.functions import KNOWN_TYPES
-from roomflow.operators import audience, codecs, events, feeds, quality, rankings, totals, windows
-from roomflow.session import run_dir
-from roomflow.sinks.history import EventHistory
+from roomflow.functions import KNOWN_TYPES, js_trim
+from roomflow.operators import audience, codecs, engagement, events, feeds, payloads, quality, rankings, totals, windows
+from roomflow.session import run_dir, shared_dir
+from roomflow.sinks.history import EventHistory, identified
 from roomflow.sources import tables
 from roomflow.sources.tables import one_per_seq
 
@@ -237,6 +237,10 @@ def heavy_hitter_users(spark: SparkSession, base: str) -> DataFrame:
     return rankings.heavy_hitter_users(decoded_records(spark, base, "user_id"))
 
 
+def bot_share_by_hour(spark: SparkSession, base: str, percent: float = 1) -> DataFrame:
+    return rankings.heavy_hitter_share(decoded_records(spark, base, "arrival_ts", "user_id"), percent)
+
+
 # -- audience ---------------------------------------------------------------------
 
 
@@ -305,6 +309,32 @@ def session_engagement(spark: SparkSession, base: str) -> DataFrame:
     return audience.session_engagement(watch_sessions(spark, base), acts)
 
 
+def audience_minutes(spark: SparkSession, base: str, longest_silence: str = engagement.LONGEST_SILENCE) -> DataFrame:
+    """Viewers in each minute, from connections and page events together."""
+    acts = _browser_active(decoded_records(spark, base, "arrival_ts", "shape", "user_id"))
+    return engagement.audience_minutes(presence_records(spark, base), acts, longest_silence)
+
+
+def gift_funnel(spark: SparkSession, base: str) -> DataFrame:
+    return engagement.gift_funnel(_browser_active(decoded_records(spark, base, "arrival_ts", "shape", "user_id", "event_type")))
+
+
+def highlight_clips(spark: SparkSession, base: str, clips: int = engagement.CLIPS, distance: str = engagement.CLIP_DISTANCE) -> DataFrame:
+    acts = _browser_active(decoded_records(spark, base, "arrival_ts", "shape", "user_id", "event_type"))
+    return engagement.highlight_clips(acts, clips, distance)
+
+
+def comment_floods(spark: SparkSession, base: str, gap: str = engagement.FLOOD_GAP, least: int = engagement.FLOOD_COMMENTS) -> DataFrame:
+    """Runs of equal comments by one viewer; a comment that was merely sent again counts once."""
+    written = (F.col("shape") == "browser") & (F.col("event_type") == "comment") & F.col("user_id").isNotNull() & F.col("text").isNotNull()
+    sent = identified(raw_events(spark, base)).where(written)
+    once = sent.groupBy("event", "user_id", "text").agg(F.min(F.struct("arrival_ts", "seq")).alias("first"))
+    comments = once.select("first.seq", "first.arrival_ts", "user_id", js_trim(F.col("text")).alias("text")).where(F.length("text") > 0)
+    # Written once, so that payloads are parsed once though the comments are read twice.
+    shared_dir(spark)
+    return engagement.comment_floods(comments.checkpoint(), gap, least)
+
+
 def event_history(spark: SparkSession, base: str) -> DataFrame:
     """The typed event history by day, loaded in two stretches of arrival that overlap, the later one first."""
     raw = raw_events(spark, base)
@@ -322,6 +352,21 @@ def latest_comments(spark: SparkSession, base: str, n: int = feeds.LATEST_COMMEN
     return feeds.latest_comments(clean_comments(spark, base), n)
 
 
+def comment_language_mix(spark: SparkSession, base: str) -> DataFrame:
+    """Comments per hour and script."""
+    comments = feeds.clean_comments(events.browser_events(raw_events(spark, base)))
+    return feeds.comments_by_script(one_per_seq(comments.select("seq", "arrival_ts", feeds.comment_script(F.col("text")).alias("script"))))
+
+
+def payload_profile(spark: SparkSession, base: str) -> DataFrame:
+    return payloads.payload_profile(one_per_seq(payloads.payload_shapes(raw_events(spark, base))))
+
+
+def stats_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Statistics messages against the raw events they should count."""
+    return quality.reconcile_stats(typed_records(spark, base), stats_messages(spark, base))
+
+
 def stream_duration(spark: SparkSession, base: str) -> DataFrame:
     # min and max are unchanged by exact copies, and need no parsing: read the
     # table as stored.

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomflow.functions import KNOWN_TYPES
+from roomflow.operators import events, totals
 from roomflow.plans import batch
 from roomflow.session import run_dir
 from roomflow.sinks import jdbc, text_archive
@@ -143,6 +144,25 @@ def sink_rolling_text(spark: SparkSession, base: str) -> DataFrame:
     return stream_jobs.archive_text(spark, topic, state, text_archive.STANDARD, files_per_batch=files_for(spark, topic, BATCHES))
 
 
+def totals_rebuild_job(spark: SparkSession, base: str, cut: str = "2026-04-13 00:00:00+00:00") -> DataFrame:
+    """Lifetime counters per type, from the text archive before ``cut`` and from the topic after it.
+
+    ``cut`` is a full UTC hour, as the archive keeps its lines by the hour. The
+    archive also has the later hours and a topic may still hold earlier records;
+    neither is counted. The counters are written to a table.
+    """
+    state = run_dir(spark, "totals-rebuild")
+    topic = load_topic(tables.live_events(spark, base), state, "live-events")
+    lines = stream_jobs.archive_text(spark, topic, state, text_archive.STANDARD, files_per_batch=files_for(spark, topic, BATCHES))
+    since = F.lit(cut).cast("timestamp")
+    # A line has no id; equal lines are different records.
+    early = lines.where(F.col("bucket") < text_archive.bucket(since)).select(F.lit(None).alias("seq"), F.lit(None).alias("arrival_ts"), F.col("line").alias("value"))
+    late = read_topic_table(spark, topic).where(F.col("arrival_ts") >= since)
+    counters = totals.rebuilt_totals(events.extract_types(early), tables.one_per_seq(events.extract_types(late)))
+    counters.write.parquet(f"{state}/counters")
+    return spark.read.parquet(f"{state}/counters")
+
+
 def sink_jdbc_append(spark: SparkSession, base: str) -> DataFrame:
     state = run_dir(spark, "jdbc-append")
     url = derby_url(state)

@@ -29,7 +29,7 @@ DELIVERY_SCHEMA = "event BINARY, seq BIGINT, arrival_ts TIMESTAMP, sent_date DAT
 _FIRST_DAY, _LAST_DAY = "2000-01-01", "2100-01-01"
 
 
-def _identified(raw: DataFrame) -> DataFrame:
+def identified(raw: DataFrame) -> DataFrame:
     """Decoded records with their event: equal payloads with an event time are one event, any other record is its own.
 
     All records of an event have its time, so they share ``sent_date``.
@@ -54,7 +54,7 @@ class EventHistory:
     def load(self, raw: DataFrame) -> None:
         """Add raw records (``seq, arrival_ts, value``) in any order, repeats of earlier ones included."""
         scratch = run_dir(self.spark, "history-load")
-        part = self._kept(_identified(raw), f"{scratch}/part")
+        part = self._kept(identified(raw), f"{scratch}/part")
         known = self._in_days(self._table("deliveries", DELIVERY_SCHEMA), "sent_date", part)
         fresh = self._kept(part.join(known.select("sent_date", "seq"), ["sent_date", "seq"], "left_anti"), f"{scratch}/fresh")
         if fresh.isEmpty():
