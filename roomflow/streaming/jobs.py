@@ -26,6 +26,7 @@ from roomflow.sinks import console, jdbc, text_archive
 from roomflow.sinks.versioned import BATCH, ChangeTable, read_batches, read_last_batch, write_batch
 from roomflow.sources.topics import OVERLAY_SCHEMA, PRESENCE_SCHEMA, RAW_SCHEMA, end_position, newest_per_key, publish, read_topic, since
 from roomflow.streaming.runtime import one_per_seq_stream, run
+from roomflow.streaming.seen_ids import one_per_numbered_id
 
 STATS_WINDOW = "2 seconds"
 MINUTE_WINDOW = "1 minute"
@@ -53,6 +54,11 @@ def _raw_stream(spark: SparkSession, topic: str, files_per_batch: int | None) ->
     return one_per_seq_stream(read_topic(spark, topic, RAW_SCHEMA, files_per_batch))
 
 
+def _whole_records(spark: SparkSession, topic: str, files_per_batch: int | None) -> DataFrame:
+    """The raw stream for jobs that keep every record; their state shrinks as gaps between ids close."""
+    return one_per_numbered_id(read_topic(spark, topic, RAW_SCHEMA, files_per_batch))
+
+
 # -- statistics -------------------------------------------------------------------
 
 
@@ -299,7 +305,7 @@ def tail(spark: SparkSession, topic: str, state: str, label: str | None = None,
         console.tap(batch, label)
         batch.unpersist()
 
-    run(_raw_stream(spark, topic, files_per_batch), f"{state}/checkpoint", on_batch, every=every)
+    run(_whole_records(spark, topic, files_per_batch), f"{state}/checkpoint", on_batch, every=every)
     return read_batches(spark, out, RAW_SCHEMA).drop(BATCH)
 
 
@@ -319,7 +325,7 @@ def replay(spark: SparkSession, topic: str, state: str, files_per_batch: int | N
         records = records.select("seq", *[F.when(new, F.col(c)).alias(c) for c in ("arrival_ts", "value")], new.alias("new"))
     elif from_end:
         records = read_topic(spark, topic, RAW_SCHEMA, files_per_batch, from_end=state)
-    records = one_per_seq_stream(records)
+    records = one_per_numbered_id(records)
     if end is not None:
         records = records.where("new").drop("new")
     run(records, f"{state}/checkpoint", lambda b, i: write_batch(b, out, i))
@@ -394,7 +400,7 @@ def stamp_arrival_time(spark: SparkSession, topic: str, state: str, files_per_ba
     schema = T.StructType(
         [T.StructField("seq", T.LongType()), T.StructField("value", T.StringType()), T.StructField("proc_ts", T.TimestampType())]
     )
-    stream = _raw_stream(spark, topic, files_per_batch).select("seq", "value", F.current_timestamp().alias("proc_ts"))
+    stream = _whole_records(spark, topic, files_per_batch).select("seq", "value", F.current_timestamp().alias("proc_ts"))
     run(stream, f"{state}/checkpoint", lambda b, i: write_batch(b, out, i))
     return read_batches(spark, out, schema).drop(BATCH)
 
@@ -408,7 +414,7 @@ def archive_text(
 ) -> DataFrame:
     """Archive every non-blank record as a text line in hourly folders; returns the lines."""
     path = f"{state}/archive"
-    stream = events.drop_blank(_raw_stream(spark, topic, files_per_batch))
+    stream = events.drop_blank(_whole_records(spark, topic, files_per_batch))
     text_archive.archive(stream, path, f"{state}/checkpoint", policy)
     return text_archive.read_archive(spark, path)
 
@@ -535,8 +541,11 @@ def latest_comments(
 
 
 def reject_quarantine(spark: SparkSession, topic: str, state: str, files_per_batch: int | None = None, every: str | None = None) -> DataFrame:
-    """Divert every non-ok record with its status and payload to a quarantine table."""
+    """Divert every non-ok record with its status and payload to a quarantine table.
+
+    Copies are dropped among the rejects alone, so only their ids are kept.
+    """
     path = f"{state}/quarantine"
-    rejects = events.split_rejects(_raw_stream(spark, topic, files_per_batch)).where(F.col("status") != "ok")
-    run(rejects.select("seq", "arrival_ts", "status", "value"), f"{state}/checkpoint", lambda b, i: write_batch(b, path, i), every=every)
+    rejects = events.split_rejects(read_topic(spark, topic, RAW_SCHEMA, files_per_batch)).where(F.col("status") != "ok")
+    run(one_per_seq_stream(rejects.select("seq", "arrival_ts", "status", "value")), f"{state}/checkpoint", lambda b, i: write_batch(b, path, i), every=every)
     return read_batches(spark, path, REJECT_SCHEMA).drop(BATCH)
