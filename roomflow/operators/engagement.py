@@ -73,7 +73,8 @@ def comment_floods(comments: DataFrame, gap: str = FLOOD_GAP, least: int = FLOOD
     begins = F.col("prev_at").isNull() | (F.col("at") - F.col("prev_at") > _micros(gap))
     runs = last_marked(steps.select("pair", "at", "seq", begins.alias("begins")), "pair", ["at", "seq"], "begins", ["seq"])
     floods = runs.groupBy(F.col("last_seq").alias("seq")).agg(F.max("at").alias("end"), F.count("*").alias("comments")).where(F.col("comments") >= least)
-    return floods.join(comments, "seq").select(
+    # Parsed payloads look far smaller to the optimizer than they are, so it would broadcast every comment.
+    return floods.join(comments.hint("merge"), "seq").select(
         F.col("seq").alias("first_seq"), "user_id", "text", F.col("arrival_ts").alias("flood_start"), F.timestamp_micros("end").alias("flood_end"), "comments"
     )
 

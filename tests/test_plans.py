@@ -1,5 +1,7 @@
 """Plan shape: one parse per payload, pruned scans, no row-at-a-time Python."""
 
+from room_rows import at
+from roomflow.operators import engagement
 from roomflow.plans import batch
 
 
@@ -24,3 +26,12 @@ def test_scans_read_only_needed_columns(spark, sf001):
     assert "ReadSchema: struct<seq:bigint,arrival_ts:timestamp,user_id:string,action:string>" in plan
     plan = _plan(batch.stream_duration(spark, sf001))
     assert "ReadSchema: struct<arrival_ts:timestamp>" in plan
+
+
+def test_comments_are_not_broadcast(spark):
+    # Chat made up for the test.
+    comments = [(seq, at(seq), "ann", "hello") for seq in range(4)]
+    floods = engagement.comment_floods(spark.createDataFrame(comments, "seq BIGINT, arrival_ts TIMESTAMP, user_id STRING, text STRING"))
+    assert [(r["first_seq"], r["comments"]) for r in floods.collect()] == [(0, 4)]
+    texts = [line for line in _plan(floods).splitlines() if "Join" in line and "_part" not in line]
+    assert texts and not any("Broadcast" in line for line in texts)
