@@ -1,4 +1,4 @@
-"""Jobs over large topics: batches keep all cores busy and do not grow in number with the files."""
+"""Jobs over large topics: batches keep all cores busy, do not grow in number with the files, and are computed once."""
 
 import glob
 import tempfile
@@ -7,6 +7,7 @@ from room_rows import raw_rows
 from roomflow.plans import restarts
 from roomflow.session import shared_dir
 from roomflow.sources import topics
+from roomflow.streaming import jobs
 
 
 def likes(spark, n):
@@ -31,3 +32,19 @@ def test_large_topics_have_more_files(spark, monkeypatch):
     monkeypatch.setattr(topics, "_FILE_ROWS", 10)
     topic = topics.publish(likes(spark, 100).coalesce(1), tempfile.mkdtemp(prefix="topic-"), 2)
     assert len(glob.glob(f"{topic}/*.parquet")) == 10
+
+
+
+
+def test_statistics_drop_copies_without_payloads(spark, monkeypatch):
+    drop_copies, columns = jobs.one_per_seq_stream, []
+
+    def noted(stream):
+        columns.append(stream.columns)
+        return drop_copies(stream)
+
+    monkeypatch.setattr(jobs, "one_per_seq_stream", noted)
+    folder = tempfile.mkdtemp(prefix="stats-")
+    topics.publish(likes(spark, 3).union(likes(spark, 3)), f"{folder}/topic")
+    assert "".join(r["message"] for r in jobs.live_stats(spark, f"{folder}/topic", folder).collect()).count('"like":') == 2
+    assert columns[0] == ["seq", "arrival_ts", "event_type"]
