@@ -42,13 +42,25 @@ def _in_files(lines: DataFrame, max_bytes: int) -> DataFrame:
 
     A file goes over the limit by one line at most.
     """
-    sized = lines.withColumn("bytes", F.octet_length("value") + 1).withColumn("total", F.octet_length("value") + 1)
-    order = ["bucket", "arrival_ts", "seq"]
-    placed = running_sum(sized, order, ["total"]).withColumn("cut", F.floor((F.col("total") - F.col("bytes")) / max_bytes))
-    # One row per file, numbered across the batch.
-    files = placed.select("bucket", "cut").distinct().withColumn("file", F.row_number().over(Window.orderBy("bucket", "cut")) - 1)
-    n_files = files.count()
-    dealt = placed.join(files.hint("broadcast"), ["bucket", "cut"]).repartitionById(max(1, n_files), "file")
+    sized, order = lines.withColumn("bytes", F.octet_length("value") + 1), ["bucket", "arrival_ts", "seq"]
+    place = F.struct("arrival_ts", "seq")
+    # One row per hour, with the places where its files begin if it needs several.
+    hours = sized.groupBy("bucket").agg(F.sum("bytes").alias("bytes")).persist()
+    large = hours.where(F.col("bytes") > max_bytes).select("bucket")
+    starts = F.array().cast("array<struct<arrival_ts: timestamp, seq: bigint>>")
+    if large.isEmpty():
+        files = hours.select("bucket", starts.alias("starts"))
+    else:
+        rows = sized.join(F.broadcast(large), "bucket", "left_semi").select(*order, "bytes", F.col("bytes").alias("total"))
+        cut = F.floor((F.col("total") - F.col("bytes")) / max_bytes).alias("cut")
+        cuts = running_sum(rows, order, ["total"]).groupBy("bucket", cut).agg(F.min(place).alias("start"))
+        cuts = cuts.groupBy("bucket").agg(F.collect_list("start").alias("starts"))
+        files = hours.select("bucket").join(cuts, "bucket", "left").select("bucket", F.coalesce("starts", starts).alias("starts"))
+    n = F.greatest(F.size("starts"), F.lit(1))
+    files = files.select("bucket", "starts", (F.sum(n).over(Window.orderBy("bucket")) - n).alias("first"), n.alias("n")).persist()
+    n_files = files.agg(F.sum("n")).first()[0] or 1
+    within = F.greatest(F.size(F.filter("starts", lambda start: start <= place)), F.lit(1)) - 1
+    dealt = lines.join(F.broadcast(files), "bucket").withColumn("file", (F.col("first") + within).cast("int")).repartitionById(n_files, "file")
     return dealt.sortWithinPartitions("arrival_ts", "seq").select("value", "bucket")
 
 
@@ -59,9 +71,11 @@ def archive_batch(batch: DataFrame, path: str, batch_id: int, policy: RollingPol
     names made of the batch and their place in it. A batch that runs again
     gives the same files, so those that are there already stay untouched.
     """
-    lines = batch.select("seq", "arrival_ts", "value", bucket(F.col("arrival_ts")).alias("bucket"))
+    # Kept, as it is read for the sizes first and then for the files.
+    lines = batch.select("seq", "arrival_ts", "value", bucket(F.col("arrival_ts")).alias("bucket")).persist()
     staged = f"{run_dir(batch.sparkSession, 'archive')}/batch-{batch_id}"
     _in_files(lines, policy.max_bytes).write.partitionBy("bucket").text(staged)
+    lines.unpersist()
     jvm = batch.sparkSession.sparkContext._jvm
     folder = jvm.org.apache.hadoop.fs.Path(staged)
     fs = folder.getFileSystem(batch.sparkSession.sparkContext._jsc.hadoopConfiguration())

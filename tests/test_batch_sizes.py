@@ -6,10 +6,23 @@ import tempfile
 from room_rows import raw_rows
 from roomflow.plans import restarts
 from roomflow.session import shared_dir
+from roomflow.sinks import text_archive
 from roomflow.sources import topics
 from roomflow.streaming import jobs
 
 
+def counted(spark, df):
+    """The same rows, and an accumulator of how often they are computed."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    return df.mapInPandas(count, df.schema), seen
+
+
 def likes(spark, n):
     return raw_rows(spark, ['{"event_type":"like","user_id":"u1"}'] * n)
 
@@ -34,6 +47,11 @@ def test_large_topics_have_more_files(spark, monkeypatch):
     assert len(glob.glob(f"{topic}/*.parquet")) == 10
 
 
+def test_archive_computes_a_batch_once(spark):
+    batch, seen = counted(spark, likes(spark, 50))
+    text_archive.archive_batch(batch, folder := tempfile.mkdtemp(prefix="archive-"), 0)
+    assert text_archive.read_archive(spark, folder).count() == seen.value == 50
+
 
 
 def test_statistics_drop_copies_without_payloads(spark, monkeypatch):
