@@ -53,6 +53,20 @@ def test_archive_computes_a_batch_once(spark):
     assert text_archive.read_archive(spark, folder).count() == seen.value == 50
 
 
+def test_fan_out_computes_a_batch_once(spark, monkeypatch):
+    raw_stream, seen = jobs._raw_stream, []
+
+    def counted_stream(*args):
+        stream, n = counted(spark, raw_stream(*args))
+        seen.append(n)
+        return stream
+
+    monkeypatch.setattr(jobs, "_raw_stream", counted_stream)
+    folder = tempfile.mkdtemp(prefix="fan-out-")
+    topics.publish(likes(spark, 50), f"{folder}/topic")
+    assert jobs.fan_out(spark, f"{folder}/topic", folder).count() == 100
+    assert seen[0].value == 50
+
 
 def test_statistics_drop_copies_without_payloads(spark, monkeypatch):
     drop_copies, columns = jobs.one_per_seq_stream, []
