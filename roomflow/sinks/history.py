@@ -25,6 +25,7 @@ HISTORY_SCHEMA = (
     "text STRING, gift_id STRING, amount INT, sends BIGINT, event_date DATE"
 )
 DELIVERY_SCHEMA = "event BINARY, seq BIGINT, arrival_ts TIMESTAMP, sent_date DATE"
+_ID_BYTES = 16
 # Event times outside these years are mistakes; they share one folder.
 _FIRST_DAY, _LAST_DAY = "2000-01-01", "2100-01-01"
 
@@ -34,9 +35,19 @@ def identified(raw: DataFrame) -> DataFrame:
 
     All records of an event have its time, so they share ``sent_date``.
     """
-    payload = F.unhex(F.sha2(F.col("value").cast("binary"), 256)).alias("payload")
-    found = one_per_seq(events.decode(raw, payload)).withColumn("event_day", utc_day(F.coalesce("event_ts", "arrival_ts")))
-    own = F.unhex(F.sha2(F.concat(F.lit("record "), F.col("seq")).cast("binary"), 256))
+    return one_per_seq(_with_event(raw))
+
+
+def _id(text: Column) -> Column:
+    """The first half of the text's SHA-256: no two texts are known to share it, and it is moved and stored with every record."""
+    return F.substring(F.unhex(F.sha2(text.cast("binary"), 256)), 1, _ID_BYTES)
+
+
+def _with_event(raw: DataFrame) -> DataFrame:
+    """The rows of :func:`identified`, copies of a record included."""
+    payload = _id(F.col("value")).alias("payload")
+    found = events.decode(raw, payload).withColumn("event_day", utc_day(F.coalesce("event_ts", "arrival_ts")))
+    own = _id(F.concat(F.lit("record "), F.col("seq")))
     in_range = F.col("event_day").between(F.lit(_FIRST_DAY).cast("date"), F.lit(_LAST_DAY).cast("date"))
     return found.select(
         F.when(F.col("event_ts").isNull(), own).otherwise(F.col("payload")).alias("event"),
@@ -54,23 +65,30 @@ class EventHistory:
     def load(self, raw: DataFrame) -> None:
         """Add raw records (``seq, arrival_ts, value``) in any order, repeats of earlier ones included."""
         scratch = run_dir(self.spark, "history-load")
-        part = self._kept(identified(raw), f"{scratch}/part")
-        known = self._in_days(self._table("deliveries", DELIVERY_SCHEMA), "sent_date", part)
-        fresh = self._kept(part.join(known.select("sent_date", "seq"), ["sent_date", "seq"], "left_anti"), f"{scratch}/fresh")
+        first, last = raw.agg(F.min("arrival_ts"), F.max("arrival_ts")).select(F.unix_micros("min(arrival_ts)"), F.unix_micros("max(arrival_ts)")).first()
+        if first is None:
+            return
+        # Tables of earlier versions have ids of twice the length.
+        deliveries = self._table("deliveries", DELIVERY_SCHEMA).withColumn("event", F.substring("event", 1, _ID_BYTES))
+        # Copies of a record arrived together. Payloads are smaller than what is parsed from them, so copies go first.
+        known = deliveries.where(F.col("arrival_ts").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))).select("seq")
+        new = one_per_seq(raw.select("seq", "arrival_ts", "value").repartition("seq")).join(known, "seq", "left_anti")
+        fresh = self._kept(_with_event(new), f"{scratch}/fresh")
         if fresh.isEmpty():
             return
         columns = ["event", "seq", "arrival_ts", "sent_date"]
-        changed = fresh.select("event", "sent_date").distinct()
-        earlier = self._kept(known.join(changed, ["event", "sent_date"], "left_semi").select(*columns), f"{scratch}/earlier")
-        first = F.min(F.struct("arrival_ts", "seq")).alias("first")
-        standing = fresh.select(*columns).unionByName(earlier).groupBy("event").agg(first, F.count("*").alias("sends"))
-        # Copies of an event differ in their id and arrival alone, so a new one has all other columns.
-        content = fresh.groupBy("event").agg(F.min(F.struct(*EVENT_COLUMNS)).alias("e"))
-        rows = standing.join(content, "event").select("first.seq", "first.arrival_ts", "e.*", "sends", utc_day(F.col("first.arrival_ts")).alias("event_date"))
-        rows = self._kept(rows, f"{scratch}/rows")
-        days = rows.select("event_date").union(earlier.select(utc_day(F.col("arrival_ts")))).distinct()
+        earlier = self._in_days(deliveries, "sent_date", fresh).join(fresh.select("event"), "event", "left_semi")
+        earlier = self._kept(earlier.select(*columns), f"{scratch}/earlier")
+        # Copies of an event differ in their id and arrival alone, so any new one has all other columns.
+        sent, content = F.struct("arrival_ts", "seq").alias("sent"), F.struct(*EVENT_COLUMNS).alias("e")
+        sends = fresh.select("event", sent, content).unionByName(earlier.select("event", sent), allowMissingColumns=True)
+        rows = sends.groupBy("event").agg(F.min("sent").alias("first"), F.min("e").alias("e"), F.count("*").alias("sends"))
+        rows = rows.select("first.seq", "first.arrival_ts", "e.*", "sends", utc_day(F.col("first.arrival_ts")).alias("event_date"))
+        # An event stands on a day on which it was sent.
+        touched = fresh.select("seq", "arrival_ts").union(earlier.select("seq", "arrival_ts"))
+        days = touched.select(utc_day(F.col("arrival_ts")).alias("event_date")).distinct()
         stays = self._in_days(self._table("history", HISTORY_SCHEMA), "event_date", days)
-        stays = stays.where("seq IS NOT NULL").join(earlier.select("seq").union(rows.select("seq")), "seq", "left_anti")
+        stays = stays.where("seq IS NOT NULL").join(touched.select("seq"), "seq", "left_anti")
         # A row without an id for each day, so that a day which loses its last event is replaced too.
         marks = days.select(*[F.lit(None).alias(c) for c in rows.columns if c != "event_date"], "event_date")
         self._write(rows.unionByName(stays).unionByName(marks), "history", "event_date", "overwrite")
@@ -84,11 +102,11 @@ class EventHistory:
     def _table(self, name: str, schema: str) -> DataFrame:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
         if not path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path):
-            return self.spark.createDataFrame([], schema)
+            return self.spark.createDataFrame([], schema).limit(0)  # known to be empty, so joins with it cost nothing
         return self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
 
     def _kept(self, df: DataFrame, path: str) -> DataFrame:
-        df.write.parquet(path)
+        df.write.option("compression", "zstd").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     @staticmethod
@@ -98,5 +116,5 @@ class EventHistory:
 
     def _write(self, df: DataFrame, name: str, by: str, mode: str) -> None:
         """Write rows by day, a large day from several tasks; ``overwrite`` replaces the days that have rows."""
-        writer = df.hint("rebalance", by).write.mode(mode).partitionBy(by).option("partitionOverwriteMode", "dynamic")
+        writer = df.hint("rebalance", by).write.mode(mode).partitionBy(by).option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
         writer.parquet(f"{self.path}/{name}")

@@ -3,6 +3,7 @@
 import random
 import tempfile
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from room_rows import at
 from roomflow.operators import audience
 from roomflow.operators.ordered import last_marked
 from roomflow.plans import batch
+from roomflow.session import shared_dir
 from roomflow.sinks.history import EventHistory
 
 
@@ -59,6 +61,19 @@ def test_loading_again_writes_nothing(spark):
     assert EventHistory(spark, path).read().inputFiles() == files
 
 
+def test_load_sets_each_new_record_aside_once(spark):
+    """Made-up likes: ten records come twice, then again with ten new ones."""
+    schema, like = "seq BIGINT, arrival_ts TIMESTAMP, value STRING", '{{"eventType":"like","userId":"u","timestamp":{}}}'
+    rows = [(n, at(n), like.format(n)) for n in range(20)]
+    history, shared = EventHistory(spark, tempfile.mkdtemp(prefix="history-")), Path(shared_dir(spark))
+    for part in (rows[:10] * 2, rows):
+        before = set(shared.glob("history-load-*"))
+        history.load(spark.createDataFrame(part, schema))
+        folders = [str(f) for load in set(shared.glob("history-load-*")) - before for f in load.iterdir()]
+        assert sum(spark.read.parquet(f).count() for f in folders) == 10
+    assert history.read().count() == 20
+
+
 @pytest.mark.parametrize("partitions", [1, 9])
 def test_last_marked_row(spark, partitions):
     """Made-up rows: one key holds most of them and has few marked rows, so its value crosses many partitions."""
