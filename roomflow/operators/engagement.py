@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from roomflow.functions import utc_day
 from roomflow.functions.time import duration_seconds
-from roomflow.operators.ordered import last_marked, previous_in_group, running_sum
+from roomflow.operators.ordered import last_marked, previous_in_group, running_sum, shuffle_partitions
 
 MINUTE = 60_000_000  # microseconds
 
@@ -54,7 +54,9 @@ def audience_minutes(presence: DataFrame, events: DataFrame, longest_silence: st
     watched = steps.where((F.col("prev_leaves") == 0) & (end > start) & (end - start <= _micros(longest_silence)))
     pieces = watched.select("user_id", "prev_at", "at", F.explode(F.sequence(_minute(start), _minute(end - 1))).alias("minute"))
     inside = F.least(end, (F.col("minute") + 1) * MINUTE) - F.greatest(start, F.col("minute") * MINUTE)
-    per_viewer = pieces.groupBy("minute", "user_id").agg(F.sum(inside).alias("watched"))
+    # In as many partitions as set: the shuffled rows are so small that Spark would merge them into few tasks, which need many times their size.
+    spread = pieces.select("minute", "user_id", inside.alias("inside")).repartition(shuffle_partitions(both), "minute", "user_id")
+    per_viewer = spread.groupBy("minute", "user_id").agg(F.sum("inside").alias("watched"))
     per_minute = per_viewer.groupBy("minute").agg(F.count("*").alias("viewers"), F.sum("watched").alias("watched"))
     return per_minute.select(F.timestamp_seconds(F.col("minute") * 60).alias("window_start"), "viewers", (F.col("watched") / MINUTE).alias("avg_viewers"))
 

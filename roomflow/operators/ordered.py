@@ -36,14 +36,12 @@ def _materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return partitions
+def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _ranged(df: DataFrame, order_cols: list[str], partitions: int | None) -> DataFrame:
-    n = _partitions(df, partitions)
+    n = partitions or shuffle_partitions(df)
     return df.repartitionByRange(n, *order_cols).withColumn(_PART, F.spark_partition_id())
 
 

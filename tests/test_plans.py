@@ -35,3 +35,13 @@ def test_comments_are_not_broadcast(spark):
     assert [(r["first_seq"], r["comments"]) for r in floods.collect()] == [(0, 4)]
     texts = [line for line in _plan(floods).splitlines() if "Join" in line and "_part" not in line]
     assert texts and not any("Broadcast" in line for line in texts)
+
+
+def test_viewers_of_minutes_are_not_merged_into_few_tasks(spark):
+    # Viewers made up for the test.
+    acts = spark.createDataFrame([(seq, at(20 * seq), f"viewer {seq % 3}") for seq in range(60)], "seq BIGINT, arrival_ts TIMESTAMP, user_id STRING")
+    log = spark.createDataFrame([], "seq BIGINT, arrival_ts TIMESTAMP, user_id STRING, action STRING")
+    minutes = engagement.audience_minutes(log, acts)
+    assert minutes.count() == 20
+    exchanges = [line for line in _plan(minutes).splitlines() if "Exchange hashpartitioning(minute" in line and "user_id" in line]
+    assert exchanges and all("REPARTITION_BY_NUM" in line for line in exchanges)
