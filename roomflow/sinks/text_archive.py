@@ -17,6 +17,7 @@ from roomflow.functions.time import utc_text
 from roomflow.operators.ordered import running_sum
 from roomflow.session import run_dir
 from roomflow.streaming.runtime import run
+from roomflow.streaming.seen_ids import SeenIds
 
 
 @dataclass(frozen=True)
@@ -89,13 +90,18 @@ def archive_batch(batch: DataFrame, path: str, batch_id: int, policy: RollingPol
     fs.delete(folder, True)
 
 
-def archive(stream: DataFrame, path: str, checkpoint: str, policy: RollingPolicy = STANDARD, available_now: bool = True) -> StreamingQuery:
-    """Archive a stream of ``seq, arrival_ts, value`` rows as text lines.
+def archive(
+    stream: DataFrame, path: str, checkpoint: str, policy: RollingPolicy = STANDARD, available_now: bool = True, seen: SeenIds | None = None
+) -> StreamingQuery:
+    """Archive a stream of ``seq, arrival_ts, value`` rows as text lines, without the copies that ``seen`` tells.
 
     It reads what the stream holds and stops, or else runs until stopped, with
     a new batch whenever a file would reach its age.
     """
-    return run(stream, checkpoint, lambda b, i: archive_batch(b, path, i, policy), every=None if available_now else policy.max_age)
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        archive_batch(batch, path, batch_id, policy)
+
+    return run(stream, checkpoint, seen.once(on_batch) if seen else on_batch, every=None if available_now else policy.max_age)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:

@@ -53,6 +53,13 @@ def test_archive_computes_a_batch_once(spark):
     assert text_archive.read_archive(spark, folder).count() == seen.value == 50
 
 
+def test_archive_drops_copies_without_a_state_row_or_python(spark):
+    folder = tempfile.mkdtemp(prefix="archive-")
+    topic = topics.publish(likes(spark, 50).union(likes(spark, 60)), f"{folder}/topic")
+    assert jobs.archive_text(spark, topic, folder).count() == 60
+    assert glob.glob(f"{folder}/checkpoint/commits/*") and not glob.glob(f"{folder}/checkpoint/state/*")
+
+
 def test_fan_out_computes_a_batch_once(spark, monkeypatch):
     raw_stream, seen = jobs._raw_stream, []
 

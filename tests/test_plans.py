@@ -1,7 +1,7 @@
 """Plan shape: one parse per payload, pruned scans, no row-at-a-time Python."""
 
-from room_rows import at
-from roomflow.operators import engagement
+from room_rows import at, raw_rows
+from roomflow.operators import engagement, events
 from roomflow.plans import batch
 
 
@@ -15,6 +15,13 @@ def test_one_parse_per_payload(spark, sf001):
         assert plan.count("from_json") == 1, name
 
 
+def test_types_are_worked_out_once(spark):
+    """Once per key that may hold the type, though records without a type are filtered."""
+    typed = events.extract_types(raw_rows(spark, ['{"event_type":"like"}', '{"event_type":{"a":1}}', "{}"]))
+    assert [r["event_type"] for r in typed.collect()] == ["like", ""]
+    assert _plan(typed).split("== Initial Plan ==")[0].count("schemaOfVariant(") == 2
+
+
 def test_no_python_udf(spark, sf001):
     for name in ("tumbling_stats_map", "decode_events", "split_rejects", "top_active_users", "online_viewers"):
         plan = _plan(getattr(batch, name)(spark, sf001))
