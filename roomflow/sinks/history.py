event_history_job: read new records and their days fewer times

Symptom: a load read its input twice even into an empty history, and went through the new records up to eight times after writing them aside.
Evidence: on 2.2 million events the job read 26.8 million rows in 43 stages; the days of the new records were looked up in five separate scans.
Fix: the time range of the input is only worked out when stored records have to be compared with it, and one scan finds all days that a load touches.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1668 -> 1184 s, shuffle 4.79 -> 4.79 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 3.28 GB, longest task 52 -> 32 s, peak JVM execution memory of a task 822 -> 822 MB; at 6 GB of input CPU 7532 -> 5070 s, shuffle 29.00 -> 29.00 GB, spill 0.00 -> 0.00 GB, read 21.17 -> 19.97 GB, longest task 58 -> 36 s, peak JVM execution memory of a task 755 -> 755 MB; with hot keys, at 1 GB of input CPU 1649 -> 1196 s, shuffle 4.79 -> 4.79 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 3.28 GB, longest task 52 -> 32 s, peak JVM execution memory of a task 822 -> 822 MB.

@@ -65,19 +65,24 @@ class EventHistory:
     def load(self, raw: DataFrame) -> None:
         """Add raw records (``seq, arrival_ts, value``) in any order, repeats of earlier ones included."""
         scratch = run_dir(self.spark, "history-load")
-        first, last = raw.agg(F.min("arrival_ts"), F.max("arrival_ts")).select(F.unix_micros("min(arrival_ts)"), F.unix_micros("max(arrival_ts)")).first()
-        if first is None:
-            return
         # Tables of earlier versions have ids of twice the length.
         deliveries = self._table("deliveries", DELIVERY_SCHEMA).withColumn("event", F.substring("event", 1, _ID_BYTES))
         # Copies of a record arrived together. Payloads are smaller than what is parsed from them, so copies go first.
-        known = deliveries.where(F.col("arrival_ts").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))).select("seq")
-        new = one_per_seq(raw.select("seq", "arrival_ts", "value").repartition("seq")).join(known, "seq", "left_anti")
+        new = one_per_seq(raw.select("seq", "arrival_ts", "value").repartition("seq"))
+        if self._stored("deliveries"):
+            first, last = raw.agg(F.min("arrival_ts"), F.max("arrival_ts")).select(F.unix_micros("min(arrival_ts)"), F.unix_micros("max(arrival_ts)")).first()
+            if first is None:
+                return
+            known = deliveries.where(F.col("arrival_ts").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last)))).select("seq")
+            new = new.join(known, "seq", "left_anti")
         fresh = self._kept(_with_event(new), f"{scratch}/fresh")
-        if fresh.isEmpty():
+        # There are few days, so they are listed in the plans.
+        day = utc_day(F.col("arrival_ts"))
+        sent_days, days = fresh.agg(F.collect_set("sent_date"), F.collect_set(day)).first()
+        if not days:
             return
         columns = ["event", "seq", "arrival_ts", "sent_date"]
-        earlier = self._in_days(deliveries, "sent_date", fresh).join(fresh.select("event"), "event", "left_semi")
+        earlier = deliveries.where(F.col("sent_date").isin(sent_days)).join(fresh.select("event"), "event", "left_semi")
         earlier = self._kept(earlier.select(*columns), f"{scratch}/earlier")
         # Copies of an event differ in their id and arrival alone, so any new one has all other columns.
         sent, content = F.struct("arrival_ts", "seq").alias("sent"), F.struct(*EVENT_COLUMNS).alias("e")
@@ -85,12 +90,11 @@ class EventHistory:
         rows = sends.groupBy("event").agg(F.min("sent").alias("first"), F.min("e").alias("e"), F.count("*").alias("sends"))
         rows = rows.select("first.seq", "first.arrival_ts", "e.*", "sends", utc_day(F.col("first.arrival_ts")).alias("event_date"))
         # An event stands on a day on which it was sent.
-        touched = fresh.select("seq", "arrival_ts").union(earlier.select("seq", "arrival_ts"))
-        days = touched.select(utc_day(F.col("arrival_ts")).alias("event_date")).distinct()
-        stays = self._in_days(self._table("history", HISTORY_SCHEMA), "event_date", days)
-        stays = stays.where("seq IS NOT NULL").join(touched.select("seq"), "seq", "left_anti")
+        days = sorted({*days, *earlier.agg(F.collect_set(day)).first()[0]})
+        stays = self._table("history", HISTORY_SCHEMA).where(F.col("event_date").isin(days) & F.col("seq").isNotNull())
+        stays = stays.join(fresh.select("seq").union(earlier.select("seq")), "seq", "left_anti")
         # A row without an id for each day, so that a day which loses its last event is replaced too.
-        marks = days.select(*[F.lit(None).alias(c) for c in rows.columns if c != "event_date"], "event_date")
+        marks = self.spark.range(0, 1, 1, 1).select(*[F.lit(None).alias(c) for c in rows.columns if c != "event_date"], F.explode(F.lit(days)).alias("event_date"))
         self._write(rows.unionByName(stays).unionByName(marks), "history", "event_date", "overwrite")
         self._write(fresh.select(*columns), "deliveries", "sent_date", "append")
 
@@ -99,9 +103,12 @@ class EventHistory:
         history = self._table("history", HISTORY_SCHEMA).where("seq IS NOT NULL")
         return history.select("event_date", *[c for c in history.columns if c != "event_date"])
 
-    def _table(self, name: str, schema: str) -> DataFrame:
+    def _stored(self, name: str) -> bool:
         path = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
-        if not path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path):
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path)
+
+    def _table(self, name: str, schema: str) -> DataFrame:
+        if not self._stored(name):
             return self.spark.createDataFrame([], schema).limit(0)  # known to be empty, so joins with it cost nothing
         return self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
 
@@ -109,11 +116,6 @@ class EventHistory:
         df.write.option("compression", "zstd").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
-    @staticmethod
-    def _in_days(table: DataFrame, column: str, days: DataFrame) -> DataFrame:
-        """The folders of a table for the days in another; there are few days, so they are listed in the plan."""
-        return table.where(F.col(column).isin([r[0] for r in days.select(column).distinct().collect()]))
-
     def _write(self, df: DataFrame, name: str, by: str, mode: str) -> None:
         """Write rows by day, a large day from several tasks; ``overwrite`` replaces the days that have rows."""
         writer = df.hint("rebalance", by).write.mode(mode).partitionBy(by).option("partitionOverwriteMode", "dynamic").option("compression", "zstd")

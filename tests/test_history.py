@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from room_rows import at
+from room_rows import at, raw_rows
 from roomflow.operators import audience
 from roomflow.operators.ordered import last_marked
 from roomflow.plans import batch
@@ -74,6 +74,21 @@ def test_load_sets_each_new_record_aside_once(spark):
     assert history.read().count() == 20
 
 
+def test_first_load_reads_its_input_once(spark):
+    """Made-up likes, counted as they are read."""
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    rows = raw_rows(spark, [f'{{"eventType":"like","timestamp":{n}}}' for n in range(20)])
+    history = EventHistory(spark, tempfile.mkdtemp(prefix="history-"))
+    history.load(rows.mapInPandas(counted, rows.schema))
+    assert read.value == history.read().count() == 20
+
+
 @pytest.mark.parametrize("partitions", [1, 9])
 def test_last_marked_row(spark, partitions):
     """Made-up rows: one key holds most of them and has few marked rows, so its value crosses many partitions."""
