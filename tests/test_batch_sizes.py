@@ -75,6 +75,23 @@ def test_fan_out_computes_a_batch_once(spark, monkeypatch):
     assert seen[0].value == 50
 
 
+def test_fan_out_writes_both_branches_in_one_pass(spark, monkeypatch):
+    """Each part of a batch is asked for by one task, also with a record that has no type, no user or neither."""
+    write, parts = jobs.write_batch, []
+
+    def noted(df, *where):
+        parts.append((df.rdd.getNumPartitions(), int(spark.conf.get("spark.sql.shuffle.partitions"))))
+        write(df, *where)
+
+    monkeypatch.setattr(jobs, "write_batch", noted)
+    folder = tempfile.mkdtemp(prefix="fan-out-")
+    payloads = ['{"event_type":"like","user_id":"u1"}', '{"event_type":null,"user_id":7}', '{"event_type":""}', "{}", "no event", " ", None]
+    topics.publish(raw_rows(spark, payloads), f"{folder}/topic")  # made-up payloads
+    got = jobs.fan_out(spark, f"{folder}/topic", folder).collect()
+    assert sorted(map(tuple, got)) == [("type", 1, "like", 1), ("type", 3, "", 1), ("user", 1, "u1", 1), ("user", 2, "7", 1)]
+    assert parts and all(found <= most for found, most in parts)
+
+
 def test_statistics_drop_copies_without_payloads(spark, monkeypatch):
     drop_copies, columns = jobs.one_per_seq_stream, []
 
