@@ -104,3 +104,22 @@ def test_statistics_drop_copies_without_payloads(spark, monkeypatch):
     topics.publish(likes(spark, 3).union(likes(spark, 3)), f"{folder}/topic")
     assert "".join(r["message"] for r in jobs.live_stats(spark, f"{folder}/topic", folder).collect()).count('"like":') == 2
     assert columns[0] == ["seq", "arrival_ts", "event_type"]
+
+
+def test_statistics_look_up_only_changed_windows(spark, monkeypatch):
+    """Counts of other windows go before the counts are grouped, also when the changed windows are too many to broadcast."""
+    send, plans = jobs.publish, []
+
+    def noted(messages, *where):
+        plans.append(messages._jdf.queryExecution().executedPlan().toString())
+        return send(messages, *where)
+
+    monkeypatch.setattr(jobs, "publish", noted)
+    folder, most = tempfile.mkdtemp(prefix="stats-"), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        topics.publish(likes(spark, 4), f"{folder}/topic")
+        assert jobs.live_stats(spark, f"{folder}/topic", folder).count() == 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", most)
+    assert plans and all(p.rindex("max_by") < p.index("LeftSemi") for p in plans)
