event_history_job: take each field out of a payload once when decoding events

Symptom: most of the job's CPU time went into decoding payloads, as one field's JSON type and value were worked out again for every rule that looks at them.
Evidence: the two decoding stages took 111 of 176 CPU seconds on 2.2 million events; the plan asked for a JSON type in 22 places, and the filter for typed records worked out every type twice.
Fix: decode() picks the browser's or the simulator's field first, keeps it as a column and then applies the rules to it; types are worked out once, as in extract_types().
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1668 -> 1184 s, shuffle 4.79 -> 4.79 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 3.28 GB, longest task 52 -> 32 s, peak JVM execution memory of a task 822 -> 822 MB; at 6 GB of input CPU 7532 -> 5070 s, shuffle 29.00 -> 29.00 GB, spill 0.00 -> 0.00 GB, read 21.17 -> 19.97 GB, longest task 58 -> 36 s, peak JVM execution memory of a task 755 -> 755 MB; with hot keys, at 1 GB of input CPU 1649 -> 1196 s, shuffle 4.79 -> 4.79 GB, spill 0.00 -> 0.00 GB, read 3.47 -> 3.28 GB, longest task 52 -> 32 s, peak JVM execution memory of a task 822 -> 822 MB.

@@ -91,14 +91,16 @@ def as_id_text(v: Column) -> Column:
 
 def as_long(v: Column) -> Column:
     """The value only when it is a JSON integer that fits in 64 bits."""
-    k = kind(v)
-    return F.when(k.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.try_variant_get(v, "$", "bigint"))
+    return _whole(v, "bigint")
 
 
 def as_int32(v: Column) -> Column:
     """The value only when it is a JSON integer within 32 bits."""
-    n = as_long(v)
-    return F.when(n.between(-(2**31), 2**31 - 1), n.cast("int"))
+    return _whole(v, "int")
+
+
+def _whole(v: Column, size: str) -> Column:
+    return F.when(kind(v).isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.try_variant_get(v, "$", size))
 
 
 def field(v: Column, path: str) -> Column:

@@ -132,26 +132,41 @@ def decode(raw: DataFrame, *kept: Column) -> DataFrame:
     simulator fields from user_id, ts (s) and value. ``kept`` adds columns of
     the raw rows.
     """
-    df = parsed(drop_blank(raw))
-    data = _p("data")
-    browser = _p("eventType").isNotNull()
-    ms = as_long(_p("timestamp"))
-    secs = as_long(_p("ts"))
-    out = df.select(
+    df, browser, data = parsed(drop_blank(raw)), _p("eventType").isNotNull(), _p("data")
+
+    def chosen(of_browser: Column, of_simulator: Column) -> Column:
+        return F.when(browser, of_browser).otherwise(of_simulator)
+
+    # Exploded as in extract_types(), so that the filter does not work out every type again.
+    typed = df.select("*", F.explode(F.array(main_type())).alias("event_type")).where(F.col("event_type").isNotNull())
+    # The next step uses these more than once; as columns they are taken out of a payload only once.
+    fields = typed.select(
+        *kept,
         "seq",
         "arrival_ts",
-        F.when(browser, F.lit("browser")).otherwise(F.lit("flat")).alias("shape"),
-        F.when(browser, as_id_text(_p("userId"))).otherwise(as_id_text(_p("user_id"))).alias("user_id"),
-        main_type().alias("event_type"),
-        F.when(browser, F.when(F.abs(ms) <= _MAX_MILLIS, F.timestamp_millis(ms)))
-        .otherwise(F.when(F.abs(secs) <= _MAX_SECONDS, F.timestamp_seconds(secs)))
+        "event_type",
+        browser.alias("browser"),
+        chosen(_p("userId"), _p("user_id")).alias("user"),
+        as_long(chosen(_p("timestamp"), _p("ts"))).alias("time"),
+        F.when(browser, field(data, "$.text")).alias("text"),
+        F.when(browser, field(data, "$.giftId")).alias("gift"),
+        chosen(field(data, "$.value"), _p("value")).alias("number"),
+    )
+    time = F.col("time")
+    return fields.select(
+        "seq",
+        "arrival_ts",
+        F.when(F.col("browser"), F.lit("browser")).otherwise(F.lit("flat")).alias("shape"),
+        as_id_text(F.col("user")).alias("user_id"),
+        "event_type",
+        F.when(F.col("browser"), F.when(F.abs(time) <= _MAX_MILLIS, F.timestamp_millis(time)))
+        .otherwise(F.when(F.abs(time) <= _MAX_SECONDS, F.timestamp_seconds(time)))
         .alias("event_ts"),
-        F.when(browser, as_string(field(data, "$.text"))).alias("text"),
-        F.when(browser, as_string(field(data, "$.giftId"))).alias("gift_id"),
-        F.when(browser, as_int32(field(data, "$.value"))).otherwise(as_int32(_p("value"))).alias("amount"),
-        *kept,
+        as_string(F.col("text")).alias("text"),
+        as_string(F.col("gift")).alias("gift_id"),
+        as_int32(F.col("number")).alias("amount"),
+        *fields.columns[: len(kept)],
     )
-    return out.where(F.col("event_type").isNotNull())
 
 
 def browser_events(raw: DataFrame) -> DataFrame:

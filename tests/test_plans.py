@@ -22,6 +22,20 @@ def test_types_are_worked_out_once(spark):
     assert _plan(typed).split("== Initial Plan ==")[0].count("schemaOfVariant(") == 2
 
 
+def test_decoding_takes_each_field_out_once(spark):
+    """A field's JSON type is asked for a few times at most, and odd fields give NULL (made-up payloads)."""
+    numbers = [2**31 - 1, -(2**31), 2**31, -(2**31) - 1, 2**70, 1.5, '"7"', "null", "[1]", "true"]
+    browser = [f'{{"eventType":"send_gift","timestamp":{n},"data":{{"value":{n},"text":{n}}}}}' for n in numbers]
+    flat = [f'{{"event_type":"like","ts":{n},"value":{n}}}' for n in numbers]
+    decoded = events.decode(raw_rows(spark, browser + flat + ['{"eventType":null,"event_type":"like"}', '{"eventType":"like","data":3}']))
+    rows = {r["seq"]: r for r in decoded.collect()}
+    assert [rows[i]["amount"] for i in range(1, 23) if i != 21] == ([2**31 - 1, -(2**31)] + [None] * 8) * 2 + [None]
+    assert [i for i in range(1, 21) if rows[i]["event_ts"]] == [1, 2, 3, 4, 11, 12, 13, 14]
+    assert [rows[i]["text"] for i in range(1, 21) if rows[i]["text"]] == ["7"] and 21 not in rows
+    plan = _plan(decoded).split("== Initial Plan ==")[0]
+    assert plan.count("schemaOfVariant(") <= 10 and plan.count("try_variant_get(") <= 5
+
+
 def test_no_python_udf(spark, sf001):
     for name in ("tumbling_stats_map", "decode_events", "split_rejects", "top_active_users", "online_viewers"):
         plan = _plan(getattr(batch, name)(spark, sf001))
